@@ -140,7 +140,9 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
     if series_df is None:
         series_df = inputs.keyed_series(spark, data_dir)
     w = windows_for(series_df, inputs.specs(spark, data_dir), keys, selected_only, origins)
-    return models.fit_windows(w, keys)
+    tag = "_".join(keys) or "segment"
+    return tables.materialize(models.fit_windows(w, keys),
+                              f"models_{tag}_{'selected' if selected_only else 'all'}")
 
 
 def model_table_path(spark: SparkSession) -> str:
@@ -316,8 +318,8 @@ def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEYS, "measure", F.date_add("first_day", F.col("pos")).alias("day"), "residual")
 
 
-def residual_correlogram_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    res = _correlogram_arrays(models.residual_arrays(_ok_models(spark, data_dir), KEYS), "residuals")
+def residual_correlogram_frame(fitted: DataFrame) -> DataFrame:
+    res = _correlogram_arrays(models.residual_arrays(fitted, KEYS), "residuals")
     group = KEYS + ["measure"]
     acf = _explode_lags(res, group, "_acf", 0, "value").withColumn("kind", F.lit("acf"))
     pacf = _explode_lags(res, group, "_pacf", 1, "value").withColumn("kind", F.lit("pacf"))
@@ -326,7 +328,7 @@ def residual_correlogram_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACF and PACF of each fitted model's residuals with 95% bounds."""
-    return residual_correlogram_frame(spark, data_dir)
+    return residual_correlogram_frame(_ok_models(spark, data_dir))
 
 
 def coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +349,7 @@ def diagnose_model(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEYS, "measure", F.lit("coef").alias("kind"), "term", F.lit(None).cast("int").alias("lag"),
         "estimate", "std_error", "z", "p_value", F.lit(None).cast("double").alias("value"),
         F.lit(None).cast("double").alias("bound"))
-    corr = residual_correlogram_frame(spark, data_dir)
+    corr = residual_correlogram_frame(fitted)
     return coefs.unionByName(corr, allowMissingColumns=True).select(
         *KEYS, "measure", "kind", "term", "lag", "estimate", "std_error", "z", "p_value",
         "value", "bound")
@@ -360,7 +362,7 @@ def fit_ar1_ml(spark: SparkSession, data_dir: str) -> DataFrame:
         "measure", F.lit("AR(1)").alias("label"), "window_days", F.array(F.lit(1)).alias("lags"))
     w = models.series_windows(_forecast_series(inputs.keyed_series(spark, data_dir)), ar1, KEYS,
                               [CAL.cutoff])
-    fitted = models.fit_windows(w, KEYS, want_errors=False)
+    fitted = tables.materialize(models.fit_windows(w, KEYS, want_errors=False), "models_ar1")
     return fitted.select(*KEYS, "measure", "status", F.try_element_at("coefs", F.lit(1)).alias("phi"),
                          "mean", "sigma2", "loglik")
 
@@ -370,3 +372,62 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fitted_models(spark, data_dir, selected_only=False)
     return fitted.select(*KEYS, "measure", "label", "status", "lags", "coefs", "mean", "sigma2",
                          "loglik", "n")
+
+
+# ------------------------------------------------------------ least squares
+def _ols_models(spark: SparkSession, data_dir: str, origins=None) -> DataFrame:
+    from shiftcast.operators import ols
+    w = keyed_windows(spark, data_dir) if origins is None else windows_for(
+        inputs.keyed_series(spark, data_dir), inputs.specs(spark, data_dir), KEYS, True, origins)
+    return tables.materialize(ols.fit_ols(w), "ols_models" if origins is None else "ols_backtest")
+
+
+def fit_subset_ar_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of each selected fixed-lag candidate, closed form."""
+    m = models.model_columns(_ols_models(spark, data_dir))
+    return m.select(*KEYS, "measure", "status",
+                    F.when(F.col("status") == "ok", F.col("n_used")).alias("n_used"),
+                    "lag_1", "lag_2", "const", "coef_1", "coef_2", "mean")
+
+
+def _ols_forecasts(m: DataFrame) -> DataFrame:
+    fc = models.forecast_arrays(m, CAL.horizon, intercept="const", centre=None)
+    return fc.select(*KEYS, "measure", "origin", "status",
+                     F.posexplode("forecast").alias("pos", "forecast")).select(
+        *KEYS, "measure", "origin", "status", (F.col("pos") + 1).cast("int").alias("step"),
+        F.date_add("origin", F.col("pos") + 1).alias("day"), "forecast",
+        headcount("forecast").alias("headcount"))
+
+
+def ols_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day forecasts and headcounts from the least-squares fits."""
+    return _ols_forecasts(_ols_models(spark, data_dir)).select(
+        *KEYS, "measure", "step", "day", "forecast", "headcount")
+
+
+def month_end_origins(first, last):
+    import datetime as dt
+    out, y, m = [], first.year, first.month
+    while True:
+        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
+        end = nxt - dt.timedelta(days=1)
+        if end > last:
+            return out
+        out.append(end)
+        y, m = nxt.year, nxt.month
+
+
+def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares candidates refitted at nine month-end origins and scored on 7 days."""
+    import datetime as dt
+    origins = month_end_origins(dt.date(2021, 6, 30), dt.date(2022, 2, 28))
+    series_df = inputs.keyed_series(spark, data_dir)
+    m = _ols_models(spark, data_dir, origins)
+    fc = _ols_forecasts(m)
+    act = series_df.select(*KEYS, "measure", "day", F.col("value").alias("actual"))
+    pairs = fc.join(act, KEYS + ["measure", "day"], "left")
+    scored = evaluate.score(pairs, KEYS + ["measure", "origin"], "actual", "headcount",
+                            with_sse=False)
+    return (m.select(*KEYS, "measure", "origin", "status")
+            .join(scored, KEYS + ["measure", "origin"], "left")
+            .select(*KEYS, "measure", "origin", "status", "mae", "mape"))

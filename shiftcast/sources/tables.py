@@ -107,3 +107,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     rows = spark.read.text(path, wholetext=True).collect()
     return rows[0][0] if rows else ""
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the work table ``name`` and return the written copy.
+
+    Used after expensive steps (model fits) that later steps read more than
+    once: it cuts the lineage, so a lost executor does not refit, and keeps
+    the optimizer from inlining the fit expressions into every consumer.
+    """
+    spark = df.sparkSession
+    return save_and_reload(df, table_path(spark, f"work/{name}"))
