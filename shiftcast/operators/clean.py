@@ -45,11 +45,12 @@ def roster_columns(df: DataFrame) -> dict:
     return exprs
 
 
-def clean_roster(raw: DataFrame) -> DataFrame:
+def clean_roster(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed roster rows with both absence totals.
 
     The exact text ``NULL`` is 0 in the five absence columns; any other bad
     value is null and nulls the totals it belongs to. Repeated rows are kept.
+    Columns named in ``keep`` are carried through after the cleaned ones.
     """
     require_columns(raw, ROSTER_COLUMNS, "roster extract")
     df = raw.drop(*DROPPED_LEAVE_COLUMNS).withColumns(roster_columns(raw))
@@ -58,7 +59,7 @@ def clean_roster(raw: DataFrame) -> DataFrame:
         "total_absences": _checked_sum("no_shows", "early_leaves", "suspensions",
                                        "vacations", "trainings"),
     })
-    return df.select(*ROSTER_OUTPUT)
+    return df.select(*ROSTER_OUTPUT, *keep)
 
 
 def clean_reserve(raw: DataFrame) -> DataFrame:
