@@ -431,3 +431,27 @@ def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return (m.select(*KEYS, "measure", "origin", "status")
             .join(scored, KEYS + ["measure", "origin"], "left")
             .select(*KEYS, "measure", "origin", "status", "mae", "mape"))
+
+
+# ----------------------------------------------------------- standby gaps
+def standby_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, segment employee absences against standby headcount, and the shortfall."""
+    from shiftcast.plans.loading import standby_daily_frame
+    seg = segment_series_frame(spark, data_dir).where(F.col("measure") == "employee_absences")
+    sb = standby_daily_frame(spark, data_dir).where(F.col("day").isNotNull())
+    out = seg.join(sb, "day", "left").select(
+        "day", F.col("value").alias("employee_absences"),
+        F.coalesce("standby", F.lit(0)).cast("bigint").alias("standby"))
+    return out.withColumn("shortfall", F.greatest(F.lit(0).cast("bigint"),
+                                                  F.col("employee_absences") - F.col("standby")))
+
+
+def standby_gap_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecast day, forecast absence headcount against planned standby posts."""
+    from shiftcast.plans.loading import standby_daily_frame
+    fc = absence_forecast(spark, data_dir)
+    sb = standby_daily_frame(spark, data_dir).where(F.col("day").isNotNull())
+    out = fc.join(sb, "day", "left").select(
+        "step", "day", F.col("employee_absences_forecast").alias("forecast"),
+        F.coalesce("standby", F.lit(0)).cast("bigint").alias("standby"))
+    return out.withColumn("gap", F.col("forecast") - F.col("standby"))
