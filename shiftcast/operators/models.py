@@ -222,3 +222,37 @@ def fit_summary(models: DataFrame, keys: Sequence[str]) -> DataFrame:
         (m2ll + c * F.log(F.col("n").cast("double"))).alias("bic"))
 
 
+
+
+def map_windows(windows: DataFrame, keys: Sequence[str], kernel, out_schema: str,
+                carry: Sequence[str] = ("label", "origin")) -> DataFrame:
+    """Run ``kernel(values) -> dict`` on every window array in Python workers.
+
+    The windows are hash-repartitioned on the series key first so CPU-heavy
+    kernels spread over all executors; output columns are the key, measure,
+    ``carry`` columns and the kernel's fields (``out_schema``).
+    """
+    keys = list(keys)
+    spark = windows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    head = keys + ["measure"] + list(carry)
+    fields = [f.split()[0].strip("`") for f in out_schema.split(",")]
+    schema = ", ".join([f"`{k}` string" for k in keys] + ["measure string"]
+                       + [_carry_type(c) for c in carry] + [out_schema])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                res = kernel(np.asarray(rec["history"], dtype=float))
+                row = {c: rec[c] for c in head}
+                row.update({f: res.get(f) for f in fields})
+                out.append(row)
+            yield pd.DataFrame(out, columns=head + fields)
+
+    return windows.repartition(parts, *keys, "measure").select(*head, "history").mapInPandas(run, schema)
+
+
+def _carry_type(col: str) -> str:
+    return {"label": "label string", "origin": "origin date"}.get(col, f"`{col}` string")
