@@ -77,9 +77,9 @@ def absence_rates_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weekday_absence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily employee absences per weekday and series, training period."""
-    s = series.build_series(inputs.roster(spark, data_dir), CAL.train_start, CAL.cutoff,
+    s = series.build_series(inputs.roster(spark, data_dir), CAL.train_start, CAL.holdout_end,
                             (TOTAL_MEASURE,))
-    return olap.weekday_profile(s)
+    return olap.weekday_profile(s.where(F.col("day") <= F.lit(CAL.cutoff)))
 
 
 def top_absence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
