@@ -97,13 +97,24 @@ def _fit_partition(batches, want_errors: bool):
             "status", "coefs", "std_errors", "mean", "mean_se", "sigma2", "loglik", "n"])
 
 
+def spread_for_python(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Spread CPU-heavy rows over a fixed number of tasks.
+
+    The rows are few and small, so adaptive execution would coalesce the
+    preceding shuffle into one or two partitions and run every fit in one
+    task. A repartition by a hash *expression* with an explicit partition
+    count is neither removed as redundant nor coalesced.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, F.xxhash64(*cols))
+
+
 def fit_windows(windows: DataFrame, keys: Sequence[str], want_errors: bool = True) -> DataFrame:
     """Exact maximum-likelihood fit of every window row (``mapInPandas``)."""
     keys = list(keys)
-    spark = windows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = windows.repartition(parts, *keys, "measure", "label", "origin")
+    spread = spread_for_python(windows, keys + ["measure", "label", "origin"])
     return spread.mapInPandas(lambda it: _fit_partition(it, want_errors), _model_schema(keys))
 
 
@@ -174,7 +185,7 @@ def residual_arrays(models: DataFrame, keys: Sequence[str]) -> DataFrame:
             out["residuals"] = res
             yield out
 
-    return ok.mapInPandas(run, schema)
+    return spread_for_python(ok, keys + ["measure", "label", "origin"]).mapInPandas(run, schema)
 
 
 def coefficient_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -233,9 +244,6 @@ def map_windows(windows: DataFrame, keys: Sequence[str], kernel, out_schema: str
     ``carry`` columns and the kernel's fields (``out_schema``).
     """
     keys = list(keys)
-    spark = windows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
     head = keys + ["measure"] + list(carry)
     fields = [f.split()[0].strip("`") for f in out_schema.split(",")]
     schema = ", ".join([f"`{k}` string" for k in keys] + ["measure string"]
@@ -251,7 +259,8 @@ def map_windows(windows: DataFrame, keys: Sequence[str], kernel, out_schema: str
                 out.append(row)
             yield pd.DataFrame(out, columns=head + fields)
 
-    return windows.repartition(parts, *keys, "measure").select(*head, "history").mapInPandas(run, schema)
+    spread = spread_for_python(windows.select(*head, "history"), head)
+    return spread.mapInPandas(run, schema)
 
 
 def _carry_type(col: str) -> str:

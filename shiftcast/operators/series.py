@@ -33,14 +33,22 @@ def daily_measure_sums(rows: DataFrame, keys: Sequence[str], measures: Sequence[
 
 
 def gap_fill_long(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
-                  measures: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
-    """Dense long series: every key of ``daily`` x every day x every measure."""
+                  measures: Sequence[str], start: dt.date, end: dt.date,
+                  days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Dense long series: every key of ``daily`` x every day x every measure.
+
+    Keys are those with a row anywhere in [start, end]; ``days`` optionally
+    narrows the days materialized (for jobs that read only a window).
+    """
     keys = list(keys)
+    lo, hi = days if days else (start, end)
     if keys:
         grid = daily.select(*keys).distinct().select(
-            *keys, F.explode(F.sequence(F.lit(start), F.lit(end))).alias(SPAN_DAY))
+            *keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(SPAN_DAY))
     else:
-        grid = calendar(spark, start, end)
+        grid = calendar(spark, lo, hi)
+    if days:
+        daily = daily.where(F.col(SPAN_DAY).between(F.lit(lo), F.lit(hi)))
     dense = grid.join(daily, keys + [SPAN_DAY], "left")
     long = dense.unpivot(keys + [SPAN_DAY], list(measures), "measure", "value")
     return long.select(*keys, "measure", SPAN_DAY,
@@ -49,14 +57,19 @@ def gap_fill_long(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
 
 def build_series(roster: DataFrame, start: dt.date, end: dt.date,
                  measures: Sequence[str] = SERIES_MEASURES,
-                 keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Gap-filled series per key over [start, end] from cleaned roster rows."""
+                 keys: Sequence[str] = SERIES_KEYS,
+                 days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Gap-filled series per key over [start, end] from cleaned roster rows.
+
+    With ``days`` only that sub-span is materialized; the set of keys is
+    still decided by the whole span, so values are unchanged.
+    """
     spark = roster.sparkSession
     rows = roster.where(in_span(SPAN_DAY, start, end))
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     daily = daily_measure_sums(rows, keys, measures)
-    return gap_fill_long(spark, daily, keys, measures, start, end)
+    return gap_fill_long(spark, daily, keys, measures, start, end, days)
 
 
 def segment_series(roster: DataFrame, areas: DataFrame, segment: Segment, start: dt.date,

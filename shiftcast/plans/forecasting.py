@@ -56,7 +56,7 @@ def windows_for(series_df: DataFrame, specs: DataFrame, keys: Sequence[str],
 
 
 def keyed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows_for(inputs.keyed_series(spark, data_dir), inputs.specs(spark, data_dir), KEYS)
+    return windows_for(inputs.model_series(spark, data_dir), inputs.specs(spark, data_dir), KEYS)
 
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first horizon days after the cutoff as steps, with actuals."""
-    return series.holdout_steps(inputs.keyed_series(spark, data_dir), KEYS, CAL.holdout_start,
+    return series.holdout_steps(inputs.model_series(spark, data_dir), KEYS, CAL.holdout_start,
                                 CAL.horizon)
 
 
@@ -138,7 +138,7 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
                   selected_only: bool = True, origins=None) -> DataFrame:
     keys = KEYS if keys is None else keys
     if series_df is None:
-        series_df = inputs.keyed_series(spark, data_dir)
+        series_df = inputs.model_series(spark, data_dir)
     w = windows_for(series_df, inputs.specs(spark, data_dir), keys, selected_only, origins)
     tag = "_".join(keys) or "segment"
     return tables.materialize(models.fit_windows(w, keys),
@@ -215,7 +215,7 @@ def absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, shift and role: holdout actuals and forecast headcounts."""
-    return forecast_report(spark, data_dir, inputs.keyed_series(spark, data_dir), KEYS)
+    return forecast_report(spark, data_dir, inputs.model_series(spark, data_dir), KEYS)
 
 
 def city_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded forecasts from saved models joined to holdout actuals."""
     fc = forecast_from_saved_models(spark, data_dir)
-    act = series.holdout_steps(inputs.keyed_series(spark, data_dir), KEYS, CAL.holdout_start,
+    act = series.holdout_steps(inputs.model_series(spark, data_dir), KEYS, CAL.holdout_start,
                                CAL.horizon)
     return fc.join(act.select(*KEYS, "measure", "step", "actual"),
                    KEYS + ["measure", "step"], "left")
@@ -272,7 +272,7 @@ def horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded model forecast against the rounded window mean, per series."""
-    series_df = inputs.keyed_series(spark, data_dir)
+    series_df = inputs.model_series(spark, data_dir)
     fitted = fitted_models(spark, data_dir, KEYS, series_df)
     base = fitted.select(*KEYS, "measure", "origin", "history",
                          headcount(_window_mean()).alias("baseline"))
@@ -292,7 +292,7 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: window history, holdout actuals and forecasts in one long table."""
-    series_df = inputs.keyed_series(spark, data_dir)
+    series_df = inputs.model_series(spark, data_dir)
     fitted = fitted_models(spark, data_dir, KEYS, series_df)
     hist = fitted.select(*KEYS, "measure", "first_day", F.posexplode("history").alias("pos", "value"))
     hist = hist.select(*KEYS, "measure", F.date_add("first_day", F.col("pos")).alias("day"),
@@ -360,7 +360,7 @@ def fit_ar1_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = inputs.specs(spark, data_dir)
     ar1 = models.candidate_specs(specs).select(
         "measure", F.lit("AR(1)").alias("label"), "window_days", F.array(F.lit(1)).alias("lags"))
-    w = models.series_windows(_forecast_series(inputs.keyed_series(spark, data_dir)), ar1, KEYS,
+    w = models.series_windows(_forecast_series(inputs.model_series(spark, data_dir)), ar1, KEYS,
                               [CAL.cutoff])
     fitted = tables.materialize(models.fit_windows(w, KEYS, want_errors=False), "models_ar1")
     return fitted.select(*KEYS, "measure", "status", F.try_element_at("coefs", F.lit(1)).alias("phi"),
@@ -378,7 +378,8 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ols_models(spark: SparkSession, data_dir: str, origins=None) -> DataFrame:
     from shiftcast.operators import ols
     w = keyed_windows(spark, data_dir) if origins is None else windows_for(
-        inputs.keyed_series(spark, data_dir), inputs.specs(spark, data_dir), KEYS, True, origins)
+        inputs.model_series(spark, data_dir, first_origin=min(origins)), inputs.specs(spark, data_dir),
+        KEYS, True, origins)
     return tables.materialize(ols.fit_ols(w), "ols_models" if origins is None else "ols_backtest")
 
 
@@ -421,7 +422,7 @@ def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares candidates refitted at nine month-end origins and scored on 7 days."""
     import datetime as dt
     origins = month_end_origins(dt.date(2021, 6, 30), dt.date(2022, 2, 28))
-    series_df = inputs.keyed_series(spark, data_dir)
+    series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
     m = _ols_models(spark, data_dir, origins)
     fc = _ols_forecasts(m)
     act = series_df.select(*KEYS, "measure", "day", F.col("value").alias("actual"))

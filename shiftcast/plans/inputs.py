@@ -30,7 +30,21 @@ def specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_series(spark: SparkSession, data_dir: str, cal: Calendar = DEFAULT_CALENDAR,
-                 measures=SERIES_MEASURES) -> DataFrame:
+                 measures=SERIES_MEASURES, days=None) -> DataFrame:
     """Gap-filled series per area, shift and role over training + holdout."""
     return series.build_series(roster(spark, data_dir), cal.train_start, cal.holdout_end,
-                               measures)
+                               measures, days=days)
+
+
+def longest_window(spark: SparkSession, data_dir: str) -> int:
+    """Largest candidate window in the spec table (a handful of rows)."""
+    return int(specs(spark, data_dir).agg({"window_days": "max"}).collect()[0][0])
+
+
+def model_series(spark: SparkSession, data_dir: str, cal: Calendar = DEFAULT_CALENDAR,
+                 first_origin=None) -> DataFrame:
+    """Keyed series restricted to the days model jobs read: windows and holdout."""
+    import datetime as dt
+    origin = first_origin or cal.cutoff
+    lo = origin - dt.timedelta(days=longest_window(spark, data_dir) - 1)
+    return keyed_series(spark, data_dir, cal, days=(max(lo, cal.train_start), cal.holdout_end))
