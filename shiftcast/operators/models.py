@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.functions.metrics import headcount
 from shiftcast.operators import ar_kernel
+from shiftcast.session import ship_package
 
 MAX_SPEC_ROWS = 10_000
 
@@ -106,6 +107,7 @@ def spread_for_python(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     count is neither removed as redundant nor coalesced.
     """
     spark = df.sparkSession
+    ship_package(spark)
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(parts, F.xxhash64(*cols))
