@@ -19,15 +19,28 @@ DAILY_BASE_OUTPUT = ("day", "posts", "standby", "no_shows", "vacations", "early_
                      "trainings", "suspensions", "employee_absences", "total_absences")
 
 
+# Largest area list that is shipped to every task instead of shuffling the
+# extract by area (the hot area would otherwise land in one task).
+MAX_BROADCAST_AREAS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_AREAS) -> DataFrame:
+    """Broadcast ``df`` when a count proves it small; otherwise leave the join to the planner."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def segment_area_rows(areas: DataFrame, segment: Segment) -> DataFrame:
     """Listings of the segment's state and city (exact match), duplicates kept."""
-    return (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
+    rows = (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
             .select("area"))
+    return bounded_broadcast(rows)
 
 
 def segment_area_names(areas: DataFrame, segment: Segment) -> DataFrame:
     """Distinct segment area names, for membership tests."""
-    return segment_area_rows(areas, segment).distinct()
+    names = (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
+             .select("area").distinct())
+    return bounded_broadcast(names)
 
 
 def in_span(col: str, start: dt.date, end: dt.date):

@@ -86,7 +86,8 @@ def _fit_partition(batches, want_errors: bool):
         out = []
         for rec in pdf.to_dict("records"):
             x = np.asarray(rec["history"], dtype=float)
-            lags = [int(v) for v in rec["lags"]]
+            lags = sorted(int(v) for v in rec["lags"])
+            rec["lags"] = lags
             fit = ar_kernel.fit_subset_ar(x, lags, want_errors=want_errors)
             se = fit["std_errors"]
             rec.update(status=fit["status"], coefs=fit["coefs"],

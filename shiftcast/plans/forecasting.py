@@ -229,7 +229,10 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     long = rep.select(F.inline(F.array(*(
         F.struct(F.lit(m).alias("measure"), F.col(f"{m}_actual").alias("actual"),
                  F.col(f"{m}_forecast").alias("forecast")) for m in SERIES_MEASURES))))
-    return evaluate.score(long, ["measure"], with_sse=False).select("measure", "n", "mae", "mape")
+    scored = evaluate.score(long, ["measure"], with_sse=False)
+    every = spark.createDataFrame([(m,) for m in SERIES_MEASURES], "measure string")
+    return every.join(scored, "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).alias("n"), "mae", "mape")
 
 
 def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
