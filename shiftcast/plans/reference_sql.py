@@ -374,3 +374,54 @@ BY_JOB = {
     "roster_late_arrivals": ROSTER_LATE_ARRIVALS,
     "standby_coverage_history": STANDBY_COVERAGE_HISTORY,
 }
+
+ROSTER_DAILY_MEASURES = f"""
+SELECT area, shift, role, day, count(*) AS rows, {_SUMS}
+FROM ({CLEANED_ROSTER}) r
+WHERE day IS NOT NULL AND area IS NOT NULL AND shift IS NOT NULL AND role IS NOT NULL
+GROUP BY area, shift, role, day
+"""
+
+
+def _fractional(c: str) -> str:
+    s = f"trim({c}, {_WS})"
+    return (f"coalesce(regexp_full_match({s}, {_DEC}) AND "
+            f"abs(TRY_CAST({s} AS DOUBLE)) <> floor(abs(TRY_CAST({s} AS DOUBLE))), false)")
+
+
+ROSTER_QUARANTINE = f"""
+SELECT * FROM (
+  SELECT x.*, CASE
+    WHEN {_day('x.day')} IS NULL THEN 'bad_day'
+    WHEN coalesce(trim(x.area, ' '), '') = '' OR coalesce(trim(x.shift, ' '), '') = ''
+      OR coalesce(trim(x.role, ' '), '') = '' OR coalesce(trim(x.contract, ' '), '') = ''
+      THEN 'missing_key'
+    WHEN {_int_part('x.posts')} IS NULL OR {_fractional('x.posts')}
+      OR {_count('x.no_shows')} IS NULL OR {_fractional('x.no_shows')}
+      OR {_count('x.vacations')} IS NULL OR {_fractional('x.vacations')}
+      OR {_count('x.early_leaves')} IS NULL OR {_fractional('x.early_leaves')}
+      OR {_count('x.trainings')} IS NULL OR {_fractional('x.trainings')}
+      OR {_count('x.suspensions')} IS NULL OR {_fractional('x.suspensions')}
+      THEN 'bad_count' END AS reason
+  FROM roster_extract x) t
+WHERE reason IS NOT NULL
+"""
+
+
+def _profile_row(c: str) -> str:
+    parsed = _day(c) if c == "day" else _int_part(c)
+    frac = "0" if c == "day" else f"count(*) FILTER (WHERE {_fractional(c)})"
+    return (f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {c} = 'NULL') AS sentinels, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> 'NULL' AND {parsed} IS NULL) AS unparseable, "
+            f"CAST({frac} AS BIGINT) AS fractional FROM roster_extract")
+
+
+ROSTER_QUALITY_PROFILE = "\nUNION ALL\n".join(_profile_row(c) for c in (
+    "day", "posts", "no_shows", "vacations", "early_leaves", "trainings", "suspensions"))
+
+BY_JOB.update({
+    "roster_stream_daily_measures": ROSTER_DAILY_MEASURES,
+    "roster_quarantine": ROSTER_QUARANTINE,
+    "roster_quality_profile": ROSTER_QUALITY_PROFILE,
+})

@@ -42,6 +42,9 @@ JOBS = {
     "roster_stream_upsert": streams.roster_stream_upsert,
     "reserve_stream_standby": streams.reserve_stream_standby,
     "daily_base_incremental": runs.daily_base_incremental,
+    "roster_stream_daily_measures": streams.roster_stream_daily_measures,
+    "roster_quarantine": quality.roster_quarantine,
+    "roster_quality_profile": quality.roster_quality_profile,
 }
 
 
