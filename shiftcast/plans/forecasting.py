@@ -145,35 +145,36 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
                               f"models_{tag}_{'selected' if selected_only else 'all'}")
 
 
-def model_table_path(spark: SparkSession) -> str:
-    return tables.table_path(spark, "models")
+def model_table_path(spark: SparkSession, data_dir: str) -> str:
+    """The model table of one data source (one table per source folder)."""
+    import hashlib
+    return tables.table_path(spark, f"models/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
 
 
-def save_models(spark: SparkSession, fitted: DataFrame) -> DataFrame:
+def save_models(spark: SparkSession, data_dir: str, fitted: DataFrame) -> DataFrame:
     """Write models partitioned by measure; only refitted measures are replaced."""
-    path = model_table_path(spark)
+    path = model_table_path(spark, data_dir)
     tables.write_table(fitted, path, partition_by=["measure"], dynamic=True)
     return tables.read_table(spark, path)
 
 
 def fit_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every series' selected candidate by exact ML and save the model table."""
-    saved = save_models(spark, fitted_models(spark, data_dir))
+    saved = save_models(spark, data_dir, fitted_models(spark, data_dir))
     return models.model_columns(saved).select(*KEYS, "measure", *MODEL_COLUMNS)
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model table, fitting it first when it is missing."""
-    path = model_table_path(spark)
+    """The saved model table; it is fitted and saved only when none exists yet."""
+    path = model_table_path(spark, data_dir)
     if not tables.path_exists(spark, path):
-        save_models(spark, fitted_models(spark, data_dir))
+        save_models(spark, data_dir, fitted_models(spark, data_dir))
     return tables.read_table(spark, path)
 
 
 def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day unrounded forecasts from the saved model table, no refit."""
-    fit_selected_models(spark, data_dir)
-    saved = tables.read_table(spark, model_table_path(spark))
+    saved = saved_models(spark, data_dir)
     fc = models.forecast_rows(saved, KEYS, CAL.horizon)
     return fc.select(*KEYS, "measure", "step", "day", "forecast")
 

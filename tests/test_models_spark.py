@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from shiftcast.operators import ar_kernel, models, ols
 
 CUTOFF = dt.date(2021, 12, 31)
@@ -121,3 +123,17 @@ def test_no_python_row_udfs_in_forecast_plan(spark):
     m = fit(spark, make_series(spark, {"a": poisson(1)}))
     plan = models.forecast_rows(m, ["area"], 7)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_refitting_one_measure_replaces_only_its_partition(spark, tmp_path):
+    from shiftcast.sources import tables
+    path = str(tmp_path / "models")
+    a = fit(spark, make_series(spark, {"a": poisson(1)}, "no_shows"))
+    b = fit(spark, make_series(spark, {"a": poisson(2)}, "no_shows")).withColumn("measure", F.lit("suspensions"))
+    tables.write_table(a.unionByName(b), path, partition_by=["measure"], dynamic=True)
+    before = {r.measure: r.coefs for r in spark.read.parquet(path).collect()}
+    refit = fit(spark, make_series(spark, {"a": poisson(3)}, "no_shows"))
+    tables.write_table(refit, path, partition_by=["measure"], dynamic=True)
+    after = {r.measure: r.coefs for r in spark.read.parquet(path).collect()}
+    assert after["suspensions"] == before["suspensions"]
+    assert after["no_shows"] != before["no_shows"]
