@@ -284,6 +284,17 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
     else:
         c, fv = nelder_mead(prof, model.least_squares_start(), xtol=1e-8, ftol=1e-11)
         coefs, fbest = nelder_mead(prof, c, step=0.01, xtol=1e-9, ftol=1e-12)
+        # Guard against a local optimum: restart from the best point of a
+        # coarse grid over the coefficient box when it beats the first result.
+        axis = np.linspace(-0.9, 0.9, 7)
+        grid = np.array(np.meshgrid(*([axis] * k))).reshape(k, -1).T
+        vals = np.array([prof(g) for g in grid])
+        g = int(np.argmin(vals))
+        if vals[g] < fbest - 1e-8:
+            c2, f2 = nelder_mead(prof, grid[g], xtol=1e-8, ftol=1e-11)
+            c2, f2 = nelder_mead(prof, c2, step=0.01, xtol=1e-9, ftol=1e-12)
+            if f2 < fbest:
+                coefs, fbest = c2, f2
     if not math.isfinite(fbest):
         out["status"] = "not_converged"
         return out
