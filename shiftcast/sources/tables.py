@@ -49,6 +49,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     With ``dynamic=True`` only the partitions present in ``df`` are replaced,
     which is how a single measure's models or a month of rows are refreshed.
     """
+    if partition_by:
+        # Group rows by partition value before writing: adaptive execution
+        # coalesces small groups and splits large ones, so each partition
+        # folder gets a few right-sized files instead of one per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
