@@ -161,6 +161,30 @@ class SubsetAR:
         return start
 
 
+def single_lag_profile(x: np.ndarray, lag: int, coefs: np.ndarray) -> np.ndarray:
+    """-loglik (mean and variance profiled out) for x[t] - mu = c (x[t-lag] - mu) + e[t].
+
+    With one free lag j the first j values are independent with variance
+    1/(1 - c^2), so the exact likelihood has a closed form; ``coefs`` may be a
+    whole grid, evaluated at once.
+    """
+    c = np.atleast_1d(np.asarray(coefs, dtype=float))[:, None]
+    n = len(x)
+    scale = np.sqrt(np.clip(1.0 - c * c, 1e-300, None))
+    a = np.concatenate([x[None, :lag] * scale, x[None, lag:] - c * x[None, :n - lag]], axis=1)
+    b = np.concatenate([np.broadcast_to(scale, (len(c), lag)),
+                        np.broadcast_to(1.0 - c, (len(c), n - lag))], axis=1)
+    bb = np.einsum("ij,ij->i", b, b)
+    mu = np.einsum("ij,ij->i", a, b) / bb
+    r = a - mu[:, None] * b
+    sigma2 = np.einsum("ij,ij->i", r, r) / n
+    logdet = -lag * np.log(np.clip(1.0 - c[:, 0] ** 2, 1e-300, None))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        nll = 0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
+    nll[~(np.abs(c[:, 0]) < 1.0) | ~(sigma2 > 0)] = np.inf
+    return nll
+
+
 # ------------------------------------------------------------------ optimizers
 def golden_min(f, lo: float, hi: float, tol: float = 1e-10, max_iter: int = 200):
     g = (math.sqrt(5.0) - 1.0) / 2.0
@@ -271,12 +295,13 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
         return model.profile(np.atleast_1d(c))[0]
 
     if k == 1:
-        grid = np.linspace(-0.995, 0.995, 81)
-        vals = np.array([prof(g) for g in grid])
+        lag = int(lags[0])
+        grid = np.linspace(-0.9995, 0.9995, 2001)
+        vals = single_lag_profile(x, lag, grid)
         i = int(np.argmin(vals))
-        lo = grid[max(i - 1, 0)] if i > 0 else -0.99999
-        hi = grid[min(i + 1, len(grid) - 1)] if i < len(grid) - 1 else 0.99999
-        best, fbest = golden_min(lambda c: prof(np.array([c])), lo, hi)
+        lo = grid[i - 1] if i > 0 else -0.999999
+        hi = grid[i + 1] if i < len(grid) - 1 else 0.999999
+        best, fbest = golden_min(lambda c: float(single_lag_profile(x, lag, c)[0]), lo, hi)
         coefs = np.array([best])
     elif k == 0:
         coefs = np.zeros(0)

@@ -183,3 +183,11 @@ def test_auto_arima_recovers_arma_and_forecasts_constant():
     assert const["status"] == "constant" and const["forecast"] == [3.0] * 7
     rw = T.auto_arima(np.cumsum(rng.normal(size=90)))
     assert rw["d"] == 1 and len(rw["forecast"]) == 7
+
+
+@pytest.mark.parametrize("lag", [1, 8, 17])
+def test_single_lag_closed_form_equals_general_likelihood(lag):
+    x = simulate_ar([0] * (lag - 1) + [0.4], 90, seed=lag)
+    model = K.SubsetAR(x, [lag])
+    for c in (-0.7, 0.0, 0.35, 0.9):
+        assert K.single_lag_profile(x, lag, c)[0] == pytest.approx(model.profile(np.array([c]))[0])
