@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.operators.clean import ROSTER_OUTPUT, clean_roster
+from shiftcast.operators.clean import clean_roster
 
 NATURAL_KEY = ("day", "area", "shift", "role", "contract")
 TIE_BREAK_TEXTS = ("posts", "no_shows", "vacations", "early_leaves", "trainings",
@@ -47,6 +47,3 @@ def current_roster(raw: DataFrame) -> DataFrame:
 
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc("day", "month"))
-
-
-__all__ = ["ROSTER_OUTPUT", "current_roster", "latest", "versioned_roster", "with_month"]

@@ -6,6 +6,8 @@ the cutoff, horizon and segment from ``shiftcast.config``.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,9 @@ from shiftcast.config import (DEFAULT_CALENDAR, DEFAULT_SEGMENT, FORECAST_MEASUR
                               SERIES_KEYS, SERIES_MEASURES)
 from shiftcast.functions.correlogram import acf_array, bound, max_lag, pacf_array
 from shiftcast.functions.metrics import headcount
-from shiftcast.operators import evaluate, models, series
+from shiftcast.operators import evaluate, models, ols, series
 from shiftcast.plans import inputs
+from shiftcast.plans.loading import standby_daily_frame
 from shiftcast.sources import tables
 
 SEG, CAL = DEFAULT_SEGMENT, DEFAULT_CALENDAR
@@ -147,7 +150,6 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
 
 def model_table_path(spark: SparkSession, data_dir: str) -> str:
     """The model table of one data source (one table per source folder)."""
-    import hashlib
     return tables.table_path(spark, f"models/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
 
 
@@ -380,7 +382,6 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ least squares
 def _ols_models(spark: SparkSession, data_dir: str, origins=None) -> DataFrame:
-    from shiftcast.operators import ols
     w = keyed_windows(spark, data_dir) if origins is None else windows_for(
         inputs.model_series(spark, data_dir, first_origin=min(origins)), inputs.specs(spark, data_dir),
         KEYS, True, origins)
@@ -410,8 +411,8 @@ def ols_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEYS, "measure", "step", "day", "forecast", "headcount")
 
 
-def month_end_origins(first, last):
-    import datetime as dt
+def month_end_origins(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Last day of every month from ``first``'s month while it is not after ``last``."""
     out, y, m = [], first.year, first.month
     while True:
         nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
@@ -424,7 +425,6 @@ def month_end_origins(first, last):
 
 def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares candidates refitted at nine month-end origins and scored on 7 days."""
-    import datetime as dt
     origins = month_end_origins(dt.date(2021, 6, 30), dt.date(2022, 2, 28))
     series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
     m = _ols_models(spark, data_dir, origins)
@@ -441,7 +441,6 @@ def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- standby gaps
 def standby_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, segment employee absences against standby headcount, and the shortfall."""
-    from shiftcast.plans.loading import standby_daily_frame
     seg = segment_series_frame(spark, data_dir).where(F.col("measure") == "employee_absences")
     sb = standby_daily_frame(spark, data_dir).where(F.col("day").isNotNull())
     out = seg.join(sb, "day", "left").select(
@@ -453,7 +452,6 @@ def standby_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standby_gap_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast day, forecast absence headcount against planned standby posts."""
-    from shiftcast.plans.loading import standby_daily_frame
     fc = absence_forecast(spark, data_dir)
     sb = standby_daily_frame(spark, data_dir).where(F.col("day").isNotNull())
     out = fc.join(sb, "day", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shiftcast.config import DEFAULT_CALENDAR, DEFAULT_SEGMENT, SERIES_MEASURES
 from shiftcast.operators import clean, marts, models, series
 from shiftcast.plans import forecasting, inputs
+from shiftcast.plans.loading import DAILY_BASE_SCHEMA
 from shiftcast.sources import extracts, tables
 
 SEG, CAL = DEFAULT_SEGMENT, DEFAULT_CALENDAR
@@ -177,10 +178,5 @@ def daily_base_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
                 None):
         refresh_daily_base(spark, data_dir, table, state, cut)
     if not tables.path_exists(spark, table):
-        return spark.createDataFrame([], loading_schema())
+        return spark.createDataFrame([], DAILY_BASE_SCHEMA)
     return spark.read.parquet(table).select(*marts.DAILY_BASE_OUTPUT)
-
-
-def loading_schema():
-    from shiftcast.plans.loading import DAILY_BASE_SCHEMA
-    return DAILY_BASE_SCHEMA
