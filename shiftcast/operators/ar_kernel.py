@@ -52,6 +52,20 @@ def is_stationary(phi: np.ndarray) -> bool:
     return True
 
 
+def stationary_many(phi: np.ndarray) -> np.ndarray:
+    """Row-wise Schur-Cohn step-down test for a (G, p) array of AR coefficients."""
+    a = np.array(phi, dtype=float)
+    ok = np.all(np.isfinite(a), axis=1)
+    for k in range(a.shape[1], 0, -1):
+        r = a[:, k - 1]
+        ok &= np.abs(r) < 1.0
+        if k > 1:
+            head = a[:, :k - 1]
+            denom = np.where(ok, 1.0 - r * r, 1.0)
+            a = (head + r[:, None] * head[:, ::-1]) / denom[:, None]
+    return ok
+
+
 def lag_operators(lags: np.ndarray, p: int) -> np.ndarray:
     """For each free lag j, the (p+1)x(p+1) matrix E_j with gamma-equation
     coefficients: (I - sum_j phi_j E_j) gamma = e_0."""
@@ -127,6 +141,44 @@ class SubsetAR:
         nll = 0.5 * (self.n * (LOG_2PI + math.log(sigma2)) + logdet + self.n)
         return nll, mu, sigma2
 
+    def profile_many(self, coef_grid: np.ndarray) -> np.ndarray:
+        """-loglik at the GLS mean for each row of ``coef_grid`` (batched linear algebra)."""
+        x, n, p = self.x, self.n, self.p
+        c = np.atleast_2d(np.asarray(coef_grid, dtype=float))
+        g = len(c)
+        phi = np.zeros((g, p))
+        phi[:, self.lags - 1] = c
+        ok = stationary_many(phi)
+        out = np.full(g, np.inf)
+        if not ok.any():
+            return out
+        c, phi = c[ok], phi[ok]
+        a_mat = np.eye(p + 1)[None, :, :] - np.tensordot(c, self._ops, axes=1)
+        rhs = np.zeros((len(c), p + 1, 1))
+        rhs[:, 0, 0] = 1.0
+        gamma = np.linalg.solve(a_mat, rhs)[:, :, 0]
+        v = gamma[:, self._toeplitz]
+        try:
+            chol = np.linalg.cholesky(v)
+        except np.linalg.LinAlgError:
+            return np.array([self.profile(row)[0] for row in np.atleast_2d(coef_grid)])
+        head = np.linalg.solve(chol, np.broadcast_to(np.column_stack([x[:p], np.ones(p)]),
+                                                     (len(c), p, 2)))
+        lagged = np.stack([x[p - lag:n - lag] for lag in self.lags])
+        tail_a = x[None, p:] - c @ lagged
+        tail_b = np.broadcast_to((1.0 - c.sum(axis=1))[:, None], tail_a.shape)
+        a = np.concatenate([head[:, :, 0], tail_a], axis=1)
+        b = np.concatenate([head[:, :, 1], tail_b], axis=1)
+        mu = np.einsum("ij,ij->i", a, b) / np.einsum("ij,ij->i", b, b)
+        r = a - mu[:, None] * b
+        sigma2 = np.einsum("ij,ij->i", r, r) / n
+        logdet = 2.0 * np.log(np.diagonal(chol, axis1=1, axis2=2)).sum(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            vals = 0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
+        vals[~(sigma2 > 0)] = np.inf
+        out[ok] = vals
+        return out
+
     def nll(self, theta: np.ndarray) -> float:
         """-loglik at (coefs..., mu) with the innovation variance concentrated out."""
         coefs, mu = theta[:-1], theta[-1]
@@ -248,6 +300,60 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.1, xtol: float = 1e-10,
     return pts[i], vals[i]
 
 
+def newton_polish(model: "SubsetAR", start: np.ndarray, h: float = 1e-4, max_iter: int = 30):
+    """Newton steps on the profile likelihood with a batched 3^k finite-difference stencil.
+
+    Returns (coefs, value) or None when the local Hessian is not positive
+    definite or no step improves, so the caller can fall back to a simplex.
+    """
+    k = len(start)
+    offsets = np.array(np.meshgrid(*([[-1.0, 0.0, 1.0]] * k), indexing="ij")).reshape(k, -1).T
+    centre_idx = int(np.argmin(np.abs(offsets).sum(axis=1)))
+    c = np.asarray(start, dtype=float)
+    f0 = float(model.profile_many(c[None, :])[0])
+    for _ in range(max_iter):
+        vals = model.profile_many(c + h * offsets)
+        if not np.all(np.isfinite(vals)):
+            return None
+        grid = vals.reshape([3] * k)
+        grad = np.zeros(k)
+        hess = np.zeros((k, k))
+        mid = tuple([1] * k)
+        for i in range(k):
+            up, dn = list(mid), list(mid)
+            up[i], dn[i] = 2, 0
+            grad[i] = (grid[tuple(up)] - grid[tuple(dn)]) / (2 * h)
+            hess[i, i] = (grid[tuple(up)] - 2 * vals[centre_idx] + grid[tuple(dn)]) / (h * h)
+            for j in range(i + 1, k):
+                idx = {}
+                for si in (0, 2):
+                    for sj in (0, 2):
+                        pos = list(mid)
+                        pos[i], pos[j] = si, sj
+                        idx[(si, sj)] = grid[tuple(pos)]
+                hess[i, j] = hess[j, i] = (idx[(2, 2)] - idx[(2, 0)] - idx[(0, 2)]
+                                           + idx[(0, 0)]) / (4 * h * h)
+        try:
+            np.linalg.cholesky(hess)
+        except np.linalg.LinAlgError:
+            return None
+        step = -np.linalg.solve(hess, grad)
+        t = 1.0
+        while t > 1e-8:
+            cand = c + t * step
+            fc = float(model.profile_many(cand[None, :])[0])
+            if fc <= f0:
+                break
+            t *= 0.5
+        else:
+            return None
+        moved = float(np.max(np.abs(t * step)))
+        c, f0 = cand, fc
+        if moved < 1e-9:
+            return c, f0
+    return c, f0
+
+
 def numeric_hessian(f, theta: np.ndarray) -> np.ndarray:
     k = len(theta)
     h = 1e-4 * np.maximum(1.0, np.abs(theta))
@@ -307,19 +413,17 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
         coefs = np.zeros(0)
         fbest = prof(coefs)
     else:
-        c, fv = nelder_mead(prof, model.least_squares_start(), xtol=1e-8, ftol=1e-11)
-        coefs, fbest = nelder_mead(prof, c, step=0.01, xtol=1e-9, ftol=1e-12)
-        # Guard against a local optimum: restart from the best point of a
-        # coarse grid over the coefficient box when it beats the first result.
-        axis = np.linspace(-0.9, 0.9, 7)
+        # Global search on a dense grid of the coefficient box, evaluated in one
+        # batched pass, then a simplex polish from the best grid point.
+        axis = np.linspace(-0.975, 0.975, 41 if k == 2 else 13)
         grid = np.array(np.meshgrid(*([axis] * k))).reshape(k, -1).T
-        vals = np.array([prof(g) for g in grid])
-        g = int(np.argmin(vals))
-        if vals[g] < fbest - 1e-8:
-            c2, f2 = nelder_mead(prof, grid[g], xtol=1e-8, ftol=1e-11)
-            c2, f2 = nelder_mead(prof, c2, step=0.01, xtol=1e-9, ftol=1e-12)
-            if f2 < fbest:
-                coefs, fbest = c2, f2
+        vals = model.profile_many(grid)
+        start = grid[int(np.argmin(vals))] if np.isfinite(vals).any() else model.least_squares_start()
+        polished = newton_polish(model, start)
+        if polished is None:
+            c, _ = nelder_mead(prof, start, step=0.02, xtol=1e-8, ftol=1e-11)
+            polished = nelder_mead(prof, c, step=0.005, xtol=1e-9, ftol=1e-12)
+        coefs, fbest = polished
     if not math.isfinite(fbest):
         out["status"] = "not_converged"
         return out
