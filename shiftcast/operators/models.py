@@ -2,10 +2,10 @@
 
 Plan shape:
 
-1. ``series_windows`` turns the long series into one row per series and
-   candidate, holding the fitting window as a day-ordered array. Each window
-   has at most ``window_days`` values (read from the candidate table), so the
-   ``collect_list`` is bounded by configuration, not by data volume.
+1. ``series_windows`` collects each series once into a day-ordered array
+   over the days some window reaches (bounded by the origins and the longest
+   ``window_days`` of the candidate table, not by data volume), then slices
+   one window per candidate and origin from it after the shuffle.
 2. ``fit_windows`` runs the NumPy likelihood kernel with ``mapInPandas``
    over an explicit hash repartition on the series key, so the CPU-heavy fits
    spread over all executors even when the input is only a few megabytes.
@@ -31,14 +31,6 @@ from shiftcast.session import ship_package
 MAX_SPEC_ROWS = 10_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_SPEC_ROWS) -> DataFrame:
-    """Broadcast a configuration table only after checking its size."""
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def candidate_specs(specs: DataFrame, selected_only: bool = True) -> DataFrame:
     """Fixed-lag candidates (optionally only the selected one per measure)."""
     cond = ~F.col("auto")
@@ -52,24 +44,44 @@ def series_windows(series: DataFrame, specs: DataFrame, keys: Sequence[str],
     """One row per key, measure, candidate and origin with the window array.
 
     The window of a candidate with ``window_days = w`` at origin ``o`` holds
-    the days (o - w, o], in day order.
+    the days (o - w, o], in day order. Each series is shuffled once, as one
+    day-ordered array over the days some window can reach (bounded by the
+    origins and the longest window, not by data volume); the windows of every
+    candidate and origin are then sliced from it after the shuffle, so rows
+    are never copied per candidate or origin before it.
     """
     keys = list(keys)
+    n_specs, longest = specs.agg(F.count(F.lit(1)), F.max("window_days")).first()
+    if not n_specs:
+        return _empty_windows(series, keys)
+    spec_side = F.broadcast(specs) if n_specs <= MAX_SPEC_ROWS else specs
+    lo = min(origins) - dt.timedelta(days=int(longest))
+    reach = (F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(max(origins)))
+    measures = spec_side.select("measure").distinct()
+    points = (series.where(reach).join(measures, "measure", "left_semi")
+              .groupBy(*keys, "measure")
+              .agg(F.array_sort(F.collect_list(
+                  F.struct("day", F.col("value").cast("double").alias("v")))).alias("_pts")))
     origin_arr = F.array(*(F.lit(o) for o in origins))
-    rows = series.join(checked_broadcast(specs), "measure", "inner")
-    in_window = F.filter(origin_arr, lambda o: (o >= F.col("day"))
-                         & (F.date_sub(o, F.col("window_days")) < F.col("day")))
-    rows = rows.select(*keys, "measure", "label", "window_days", "lags", "day", "value",
-                       F.explode(in_window).alias("origin"))
-    grouped = rows.groupBy(*keys, "measure", "label", "origin").agg(
-        F.first("window_days").alias("window_days"),
-        F.first("lags").alias("lags"),
-        F.array_sort(F.collect_list(F.struct("day", F.col("value").cast("double").alias("v"))))
-        .alias("_pts"))
-    return grouped.select(
+    rows = points.join(spec_side, "measure", "inner").select(
+        *keys, "measure", "label", "window_days", "lags", "_pts",
+        F.explode(origin_arr).alias("origin"))
+    rows = rows.withColumn("_win", F.filter(
+        "_pts", lambda p: (p["day"] <= F.col("origin"))
+        & (p["day"] > F.date_sub(F.col("origin"), F.col("window_days")))))
+    return rows.where(F.size("_win") > 0).select(
         *keys, "measure", "label", "origin", "window_days", "lags",
-        F.transform("_pts", lambda p: p["v"]).alias("history"),
-        F.col("_pts")[0]["day"].alias("first_day"))
+        F.transform("_win", lambda p: p["v"]).alias("history"),
+        F.col("_win")[0]["day"].alias("first_day"))
+
+
+def _empty_windows(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return series.where(F.lit(False)).select(
+        *keys, "measure", F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("date").alias("origin"), F.lit(None).cast("int").alias("window_days"),
+        F.lit(None).cast("array<int>").alias("lags"),
+        F.lit(None).cast("array<double>").alias("history"),
+        F.lit(None).cast("date").alias("first_day"))
 
 
 def _model_schema(keys: Sequence[str]) -> str:
