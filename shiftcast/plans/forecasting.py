@@ -51,6 +51,15 @@ def _forecast_series(df: DataFrame) -> DataFrame:
     return df.where(F.col("measure").isin(*FORECAST_MEASURES))
 
 
+def staged_series(series_df: DataFrame, name: str) -> DataFrame:
+    """Write a daily series once when a job reads it for both fits and actuals.
+
+    Without this, the fit (a separate written stage) and the holdout actuals
+    would each rescan and re-aggregate the raw roster.
+    """
+    return tables.materialize(series_df, f"series_{name}")
+
+
 def windows_for(series_df: DataFrame, specs: DataFrame, keys: Sequence[str],
                 selected_only: bool = True, origins=None) -> DataFrame:
     return models.series_windows(_forecast_series(series_df),
@@ -205,6 +214,7 @@ def _report(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> Da
 
 def forecast_report(spark: SparkSession, data_dir: str, series_df: DataFrame,
                     keys: Sequence[str]) -> DataFrame:
+    series_df = staged_series(series_df, "_".join(keys) or "segment")
     fitted = fitted_models(spark, data_dir, keys, series_df)
     fc = models.forecast_rows(fitted, keys, CAL.horizon)
     act = series.holdout_steps(series_df, keys, CAL.holdout_start, CAL.horizon)
@@ -278,7 +288,7 @@ def horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded model forecast against the rounded window mean, per series."""
-    series_df = inputs.model_series(spark, data_dir)
+    series_df = staged_series(inputs.model_series(spark, data_dir), "keyed")
     fitted = fitted_models(spark, data_dir, KEYS, series_df)
     base = fitted.select(*KEYS, "measure", "origin", "history",
                          headcount(_window_mean()).alias("baseline"))
@@ -298,7 +308,7 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: window history, holdout actuals and forecasts in one long table."""
-    series_df = inputs.model_series(spark, data_dir)
+    series_df = staged_series(inputs.model_series(spark, data_dir), "keyed")
     fitted = fitted_models(spark, data_dir, KEYS, series_df)
     hist = fitted.select(*KEYS, "measure", "first_day", F.posexplode("history").alias("pos", "value"))
     hist = hist.select(*KEYS, "measure", F.date_add("first_day", F.col("pos")).alias("day"),
@@ -381,10 +391,13 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ least squares
-def _ols_models(spark: SparkSession, data_dir: str, origins=None) -> DataFrame:
-    w = keyed_windows(spark, data_dir) if origins is None else windows_for(
-        inputs.model_series(spark, data_dir, first_origin=min(origins)), inputs.specs(spark, data_dir),
-        KEYS, True, origins)
+def _ols_models(spark: SparkSession, data_dir: str, origins=None, series_df=None) -> DataFrame:
+    if origins is None:
+        w = keyed_windows(spark, data_dir)
+    else:
+        if series_df is None:
+            series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
+        w = windows_for(series_df, inputs.specs(spark, data_dir), KEYS, True, origins)
     return tables.materialize(ols.fit_ols(w), "ols_models" if origins is None else "ols_backtest")
 
 
@@ -426,8 +439,9 @@ def month_end_origins(first: dt.date, last: dt.date) -> list[dt.date]:
 def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares candidates refitted at nine month-end origins and scored on 7 days."""
     origins = month_end_origins(dt.date(2021, 6, 30), dt.date(2022, 2, 28))
-    series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
-    m = _ols_models(spark, data_dir, origins)
+    series_df = staged_series(
+        inputs.model_series(spark, data_dir, first_origin=min(origins)), "backtest")
+    m = _ols_models(spark, data_dir, origins, series_df)
     fc = _ols_forecasts(m)
     act = series_df.select(*KEYS, "measure", "day", F.col("value").alias("actual"))
     pairs = fc.join(act, KEYS + ["measure", "day"], "left")
