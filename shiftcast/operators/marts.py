@@ -24,31 +24,64 @@ DAILY_BASE_OUTPUT = ("day", "posts", "standby", "no_shows", "vacations", "early_
 MAX_BROADCAST_AREAS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_AREAS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return checked_broadcast(df, max_rows)[0]
 
 
-def segment_area_rows(areas: DataFrame, segment: Segment) -> DataFrame:
-    """Listings of the segment's state and city (exact match), duplicates kept."""
-    rows = (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when a count proves ``df`` small, else ``(df, False)``."""
+    limit = MAX_BROADCAST_AREAS if max_rows is None else max_rows
+    if df.count() <= limit:
+        return F.broadcast(df), True
+    return df, False
+
+
+def _segment_listings(areas: DataFrame, segment: Segment) -> DataFrame:
+    return (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
             .select("area"))
-    return bounded_broadcast(rows)
 
 
 def segment_area_names(areas: DataFrame, segment: Segment) -> DataFrame:
     """Distinct segment area names, for membership tests."""
-    names = (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
-             .select("area").distinct())
-    return bounded_broadcast(names)
+    return bounded_broadcast(_segment_listings(areas, segment).distinct())
 
 
 def in_span(col: str, start: dt.date, end: dt.date):
     return F.col(col).between(F.lit(start), F.lit(end))
 
 
+def segment_sums(rows: DataFrame, areas: DataFrame, segment: Segment, group: list[str],
+                 columns: tuple[str, ...], each_listing: bool = False) -> DataFrame:
+    """Sum ``columns`` per ``group`` over the rows of the segment's areas.
+
+    With ``each_listing`` an area listed twice counts twice (an inner join
+    with the listings); otherwise membership counts once. A small area list
+    is broadcast and filters the rows inside the scan stage. A list too large
+    to broadcast is never joined with raw rows: the rows are first summed per
+    area and group (map-side combining flattens a hot area to one row per task
+    and group), and only those sums are shuffled against the list.
+    """
+    listings = _segment_listings(areas, segment)
+    if not each_listing:
+        listings = listings.distinct()
+    side, small = checked_broadcast(listings)
+    how = "inner" if each_listing else "left_semi"
+    if small:
+        kept = rows.join(side, "area", how)
+    else:
+        kept = rows.groupBy("area", *group).agg(*(F.sum(c).alias(c) for c in columns)) \
+            .join(side, "area", how)
+    return kept.groupBy(*group).agg(*(F.sum(c).cast("bigint").alias(c) for c in columns))
+
+
 def segment_roster(roster: DataFrame, areas: DataFrame, segment: Segment) -> DataFrame:
-    """Roster rows of the segment: its role, shift and areas (listing twice counts once)."""
+    """Roster rows of the segment: its role, shift and areas (listing twice counts once).
+
+    The rows themselves are the output, so they cannot be combined first; the
+    area list is broadcast after a size check, and beyond that adaptive
+    execution splits the hot area's partition of the semi-join.
+    """
     rows = roster.where((F.col("role") == segment.role) & (F.col("shift") == segment.shift))
     return rows.join(segment_area_names(areas, segment), "area", "left_semi").select(*roster.columns)
 
@@ -56,12 +89,12 @@ def segment_roster(roster: DataFrame, areas: DataFrame, segment: Segment) -> Dat
 def standby_daily(reserve: DataFrame, areas: DataFrame, segment: Segment) -> DataFrame:
     """Standby posts per day for the segment.
 
-    Inner join with the listings (not a semi-join): an area listed twice
-    counts its posts twice. A null day forms its own group.
+    Every listing of an area counts (an area listed twice counts its posts
+    twice). A null day forms its own group.
     """
     rows = reserve.where((F.col("role") == segment.role) & (F.col("shift") == segment.shift))
-    return (rows.join(segment_area_rows(areas, segment), "area", "inner")
-            .groupBy("day").agg(F.sum("posts").cast("bigint").alias("standby")))
+    sums = segment_sums(rows, areas, segment, ["day"], ("posts",), each_listing=True)
+    return sums.select("day", F.col("posts").alias("standby"))
 
 
 def daily_sums(roster: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -75,8 +108,9 @@ def daily_base(roster: DataFrame, areas: DataFrame, standby: DataFrame, segment:
 
     Days without a (non-null-day) standby row drop out, as in an inner join.
     """
-    rows = segment_roster(roster.where(in_span("day", start, end)), areas, segment)
-    sums = daily_sums(rows)
+    rows = roster.where(in_span("day", start, end) & (F.col("role") == segment.role)
+                        & (F.col("shift") == segment.shift))
+    sums = segment_sums(rows, areas, segment, ["day"], DAILY_SUM_COLUMNS)
     return (sums.join(standby.where(F.col("day").isNotNull()), "day", "inner")
             .select(*DAILY_BASE_OUTPUT))
 

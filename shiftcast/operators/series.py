@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.config import SERIES_KEYS, SERIES_MEASURES, Segment
-from shiftcast.operators.marts import in_span, segment_area_names
+from shiftcast.operators.marts import in_span, segment_sums
 
 SPAN_DAY = "day"
 
@@ -78,8 +78,7 @@ def segment_series(roster: DataFrame, areas: DataFrame, segment: Segment, start:
     spark = roster.sparkSession
     rows = roster.where(in_span(SPAN_DAY, start, end)
                         & (F.col("role") == segment.role) & (F.col("shift") == segment.shift))
-    rows = rows.join(segment_area_names(areas, segment), "area", "left_semi")
-    daily = daily_measure_sums(rows, [], measures)
+    daily = segment_sums(rows, areas, segment, [SPAN_DAY], tuple(measures))
     return gap_fill_long(spark, daily, [], measures, start, end)
 
 
