@@ -37,14 +37,15 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataF
     return df, False
 
 
-def _segment_listings(areas: DataFrame, segment: Segment) -> DataFrame:
+def segment_listings(areas: DataFrame, segment: Segment) -> DataFrame:
+    """Listings of the segment's state and city (exact match), duplicates kept."""
     return (areas.where((F.col("state") == segment.state) & (F.col("city") == segment.city))
             .select("area"))
 
 
 def segment_area_names(areas: DataFrame, segment: Segment) -> DataFrame:
     """Distinct segment area names, for membership tests."""
-    return bounded_broadcast(_segment_listings(areas, segment).distinct())
+    return bounded_broadcast(segment_listings(areas, segment).distinct())
 
 
 def in_span(col: str, start: dt.date, end: dt.date):
@@ -62,7 +63,7 @@ def segment_sums(rows: DataFrame, areas: DataFrame, segment: Segment, group: lis
     area and group (map-side combining flattens a hot area to one row per task
     and group), and only those sums are shuffled against the list.
     """
-    listings = _segment_listings(areas, segment)
+    listings = segment_listings(areas, segment)
     if not each_listing:
         listings = listings.distinct()
     side, small = checked_broadcast(listings)

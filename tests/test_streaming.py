@@ -94,3 +94,30 @@ def test_upsert_merge_is_order_independent(spark):
     a = {r.contract: r.no_shows for r in current.current_roster(raw).collect()}
     b = {r.contract: r.no_shows for r in current.current_roster(raw.orderBy("no_shows", ascending=False)).collect()}
     assert a == b == {"c1": 3}
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_stream_standby_matches_batch(spark, landing, data_root, monkeypatch, limit):
+    from shiftcast.config import DEFAULT_SEGMENT
+    from shiftcast.operators import clean, marts
+    from shiftcast.sources import extracts
+
+    if limit is not None:
+        monkeypatch.setattr(marts, "MAX_BROADCAST_AREAS", limit)
+    src, table, ckpt = landing
+    data_dir = f"{data_root}/sf0.001"
+    raw = extracts.reserve_extract(spark, data_dir)
+    areas = clean.clean_areas(extracts.area_sites(spark, data_dir))
+    first, rest = raw.randomSplit([0.5, 0.5], seed=7)
+    land(spark, src, "r1", first)
+
+    def source():
+        return jobs.stream_source(spark, src + "/*", raw.schema, max_files_per_trigger=1)
+
+    jobs.stream_standby(spark, source(), areas, DEFAULT_SEGMENT, table, ckpt)
+    land(spark, src, "r2", rest)
+    jobs.stream_standby(spark, source(), areas, DEFAULT_SEGMENT, table, ckpt)
+    got = {r.day: r.standby for r in spark.read.parquet(table).collect()}
+    want = {r.day: r.standby for r in marts.standby_daily(
+        clean.clean_reserve(raw), areas, DEFAULT_SEGMENT).collect()}
+    assert got == want
