@@ -213,28 +213,60 @@ class SubsetAR:
         return start
 
 
-def single_lag_profile(x: np.ndarray, lag: int, coefs: np.ndarray) -> np.ndarray:
-    """-loglik (mean and variance profiled out) for x[t] - mu = c (x[t-lag] - mu) + e[t].
+class SingleLag:
+    """Closed-form exact likelihood of x[t] - mu = c (x[t-lag] - mu) + e[t].
 
     With one free lag j the first j values are independent with variance
-    1/(1 - c^2), so the exact likelihood has a closed form; ``coefs`` may be a
-    whole grid, evaluated at once.
+    1/(1 - c^2). Whitened, the model is a = mu * b + e with
+    a = (s x[:j], x[j:] - c x[:-j]) and b = (s, ..., 1 - c, ...),
+    s = sqrt(1 - c^2), so every inner product is a quadratic in c over seven
+    sums of the window: a grid of coefficients costs O(n + grid). The window
+    is centred first (the likelihood does not change under a shift of the
+    data, only mu moves with it) to keep the differences well conditioned.
     """
-    c = np.atleast_1d(np.asarray(coefs, dtype=float))[:, None]
-    n = len(x)
-    scale = np.sqrt(np.clip(1.0 - c * c, 1e-300, None))
-    a = np.concatenate([x[None, :lag] * scale, x[None, lag:] - c * x[None, :n - lag]], axis=1)
-    b = np.concatenate([np.broadcast_to(scale, (len(c), lag)),
-                        np.broadcast_to(1.0 - c, (len(c), n - lag))], axis=1)
-    bb = np.einsum("ij,ij->i", b, b)
-    mu = np.einsum("ij,ij->i", a, b) / bb
-    r = a - mu[:, None] * b
-    sigma2 = np.einsum("ij,ij->i", r, r) / n
-    logdet = -lag * np.log(np.clip(1.0 - c[:, 0] ** 2, 1e-300, None))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        nll = 0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
-    nll[~(np.abs(c[:, 0]) < 1.0) | ~(sigma2 > 0)] = np.inf
-    return nll
+
+    def __init__(self, x: np.ndarray, lag: int):
+        x = np.asarray(x, dtype=float)
+        self.n, self.lag = len(x), int(lag)
+        self.shift = float(x.mean())
+        z = x - self.shift
+        head, cur, prev = z[:lag], z[lag:], z[:self.n - lag]
+        self.s_head, self.s_cur, self.s_prev = head.sum(), cur.sum(), prev.sum()
+        self.q_head, self.q_cur, self.q_prev = head @ head, cur @ cur, prev @ prev
+        self.cross = cur @ prev
+
+    def _products(self, c: np.ndarray):
+        scale2 = np.clip(1.0 - c * c, 1e-300, None)
+        rest = 1.0 - c
+        bb = self.lag * scale2 + (self.n - self.lag) * rest * rest
+        ab = scale2 * self.s_head + rest * (self.s_cur - c * self.s_prev)
+        aa = scale2 * self.q_head + self.q_cur - 2.0 * c * self.cross + c * c * self.q_prev
+        return aa, ab, bb, -self.lag * np.log(scale2)
+
+    def _nll(self, c: np.ndarray, rss: np.ndarray, logdet: np.ndarray) -> np.ndarray:
+        sigma2 = rss / self.n
+        with np.errstate(divide="ignore", invalid="ignore"):
+            nll = 0.5 * (self.n * (LOG_2PI + np.log(sigma2)) + logdet + self.n)
+        nll[~(np.abs(c) < 1.0) | ~(sigma2 > 0)] = np.inf
+        return nll
+
+    def profile(self, coefs) -> np.ndarray:
+        """-loglik with mean and variance profiled out, for each coefficient."""
+        c = np.atleast_1d(np.asarray(coefs, dtype=float))
+        aa, ab, bb, logdet = self._products(c)
+        return self._nll(c, aa - ab * ab / bb, logdet)
+
+    def nll(self, theta: np.ndarray) -> float:
+        """-loglik at (c, mu) with the innovation variance concentrated out."""
+        c = np.atleast_1d(float(theta[0]))
+        m = float(theta[1]) - self.shift
+        aa, ab, bb, logdet = self._products(c)
+        return float(self._nll(c, aa - 2.0 * m * ab + m * m * bb, logdet)[0])
+
+
+def single_lag_profile(x: np.ndarray, lag: int, coefs: np.ndarray) -> np.ndarray:
+    """-loglik (mean and variance profiled out) for one free lag, at each of ``coefs``."""
+    return SingleLag(x, lag).profile(coefs)
 
 
 # ------------------------------------------------------------------ optimizers
@@ -401,13 +433,13 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
         return model.profile(np.atleast_1d(c))[0]
 
     if k == 1:
-        lag = int(lags[0])
+        closed = SingleLag(x, int(lags[0]))
         grid = np.linspace(-0.9995, 0.9995, 2001)
-        vals = single_lag_profile(x, lag, grid)
+        vals = closed.profile(grid)
         i = int(np.argmin(vals))
         lo = grid[i - 1] if i > 0 else -0.999999
         hi = grid[i + 1] if i < len(grid) - 1 else 0.999999
-        best, fbest = golden_min(lambda c: float(single_lag_profile(x, lag, c)[0]), lo, hi)
+        best, fbest = golden_min(lambda c: float(closed.profile(c)[0]), lo, hi)
         coefs = np.array([best])
     elif k == 0:
         coefs = np.zeros(0)
@@ -433,7 +465,8 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
     if want_errors:
         theta = np.concatenate([coefs, [mu]])
         try:
-            cov = np.linalg.inv(numeric_hessian(model.nll, theta))
+            nll = SingleLag(x, int(lags[0])).nll if k == 1 else model.nll
+            cov = np.linalg.inv(numeric_hessian(nll, theta))
             d = np.diag(cov)
             out["std_errors"] = [float(math.sqrt(v)) if v > 0 else None for v in d]
         except np.linalg.LinAlgError:

@@ -191,3 +191,12 @@ def test_single_lag_closed_form_equals_general_likelihood(lag):
     model = K.SubsetAR(x, [lag])
     for c in (-0.7, 0.0, 0.35, 0.9):
         assert K.single_lag_profile(x, lag, c)[0] == pytest.approx(model.profile(np.array([c]))[0])
+
+
+@pytest.mark.parametrize("lag", [1, 8, 17])
+def test_single_lag_closed_form_likelihood_at_given_mean(lag):
+    x = simulate_ar([0] * (lag - 1) + [0.4], 90, seed=lag) + 1000.0
+    model, closed = K.SubsetAR(x, [lag]), K.SingleLag(x, lag)
+    for c, mu in ((-0.7, 999.0), (0.0, 1000.5), (0.35, 1001.0), (0.9, 998.0)):
+        theta = np.array([c, mu])
+        assert closed.nll(theta) == pytest.approx(model.nll(theta), rel=1e-10)
