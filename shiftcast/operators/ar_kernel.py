@@ -141,18 +141,20 @@ class SubsetAR:
         nll = 0.5 * (self.n * (LOG_2PI + math.log(sigma2)) + logdet + self.n)
         return nll, mu, sigma2
 
-    def profile_many(self, coef_grid: np.ndarray) -> np.ndarray:
-        """-loglik at the GLS mean for each row of ``coef_grid`` (batched linear algebra)."""
+    def _whitened_many(self, c: np.ndarray):
+        """Batched ``_components`` for the stationary rows of a coefficient grid.
+
+        Returns (ok, a, b, logdet) with a, b and logdet for the rows where
+        ``ok``; None when a batched Cholesky factorization fails.
+        """
         x, n, p = self.x, self.n, self.p
-        c = np.atleast_2d(np.asarray(coef_grid, dtype=float))
         g = len(c)
         phi = np.zeros((g, p))
         phi[:, self.lags - 1] = c
         ok = stationary_many(phi)
-        out = np.full(g, np.inf)
         if not ok.any():
-            return out
-        c, phi = c[ok], phi[ok]
+            return ok, None, None, None
+        c = c[ok]
         a_mat = np.eye(p + 1)[None, :, :] - np.tensordot(c, self._ops, axes=1)
         rhs = np.zeros((len(c), p + 1, 1))
         rhs[:, 0, 0] = 1.0
@@ -161,7 +163,7 @@ class SubsetAR:
         try:
             chol = np.linalg.cholesky(v)
         except np.linalg.LinAlgError:
-            return np.array([self.profile(row)[0] for row in np.atleast_2d(coef_grid)])
+            return None
         head = np.linalg.solve(chol, np.broadcast_to(np.column_stack([x[:p], np.ones(p)]),
                                                      (len(c), p, 2)))
         lagged = np.stack([x[p - lag:n - lag] for lag in self.lags])
@@ -169,14 +171,43 @@ class SubsetAR:
         tail_b = np.broadcast_to((1.0 - c.sum(axis=1))[:, None], tail_a.shape)
         a = np.concatenate([head[:, :, 0], tail_a], axis=1)
         b = np.concatenate([head[:, :, 1], tail_b], axis=1)
-        mu = np.einsum("ij,ij->i", a, b) / np.einsum("ij,ij->i", b, b)
-        r = a - mu[:, None] * b
-        sigma2 = np.einsum("ij,ij->i", r, r) / n
         logdet = 2.0 * np.log(np.diagonal(chol, axis1=1, axis2=2)).sum(axis=1)
+        return ok, a, b, logdet
+
+    def _concentrated(self, r: np.ndarray, logdet: np.ndarray) -> np.ndarray:
+        n = self.n
+        sigma2 = np.einsum("ij,ij->i", r, r) / n
         with np.errstate(divide="ignore", invalid="ignore"):
             vals = 0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
         vals[~(sigma2 > 0)] = np.inf
-        out[ok] = vals
+        return vals
+
+    def profile_many(self, coef_grid: np.ndarray) -> np.ndarray:
+        """-loglik at the GLS mean for each row of ``coef_grid`` (batched linear algebra)."""
+        c = np.atleast_2d(np.asarray(coef_grid, dtype=float))
+        out = np.full(len(c), np.inf)
+        parts = self._whitened_many(c)
+        if parts is None:
+            return np.array([self.profile(row)[0] for row in c])
+        ok, a, b, logdet = parts
+        if not ok.any():
+            return out
+        mu = np.einsum("ij,ij->i", a, b) / np.einsum("ij,ij->i", b, b)
+        out[ok] = self._concentrated(a - mu[:, None] * b, logdet)
+        return out
+
+    def nll_many(self, thetas: np.ndarray) -> np.ndarray:
+        """``nll`` at each row (coefs..., mu) of ``thetas`` in one batched pass."""
+        thetas = np.atleast_2d(np.asarray(thetas, dtype=float))
+        out = np.full(len(thetas), np.inf)
+        parts = self._whitened_many(thetas[:, :-1])
+        if parts is None:
+            return np.array([self.nll(row) for row in thetas])
+        ok, a, b, logdet = parts
+        if not ok.any():
+            return out
+        mu = thetas[ok, -1]
+        out[ok] = self._concentrated(a - mu[:, None] * b, logdet)
         return out
 
     def nll(self, theta: np.ndarray) -> float:
@@ -386,21 +417,33 @@ def newton_polish(model: "SubsetAR", start: np.ndarray, h: float = 1e-4, max_ite
     return c, f0
 
 
-def numeric_hessian(f, theta: np.ndarray) -> np.ndarray:
+def numeric_hessian(f, theta: np.ndarray, f_many=None) -> np.ndarray:
+    """Central-difference Hessian of ``f`` at ``theta``.
+
+    ``f_many``, when given, evaluates all the difference points in one
+    batched call instead of one call of ``f`` per point.
+    """
     k = len(theta)
     h = 1e-4 * np.maximum(1.0, np.abs(theta))
-    hess = np.zeros((k, k))
-    f0 = f(theta)
+    steps = [np.zeros(k)]
     for i in range(k):
         ei = np.zeros(k)
         ei[i] = h[i]
-        hess[i, i] = (f(theta + ei) - 2.0 * f0 + f(theta - ei)) / (h[i] ** 2)
+        steps += [ei, -ei]
         for j in range(i + 1, k):
             ej = np.zeros(k)
             ej[j] = h[j]
-            val = (f(theta + ei + ej) - f(theta + ei - ej) - f(theta - ei + ej)
-                   + f(theta - ei - ej)) / (4.0 * h[i] * h[j])
-            hess[i, j] = hess[j, i] = val
+            steps += [ei + ej, ei - ej, -ei + ej, -ei - ej]
+    points = theta[None, :] + np.array(steps)
+    vals = iter(f_many(points) if f_many is not None else [f(pt) for pt in points])
+    f0 = next(vals)
+    hess = np.zeros((k, k))
+    for i in range(k):
+        up, down = next(vals), next(vals)
+        hess[i, i] = (up - 2.0 * f0 + down) / (h[i] ** 2)
+        for j in range(i + 1, k):
+            pp, pm, mp, mm = next(vals), next(vals), next(vals), next(vals)
+            hess[i, j] = hess[j, i] = (pp - pm - mp + mm) / (4.0 * h[i] * h[j])
     return hess
 
 
@@ -465,8 +508,11 @@ def fit_subset_ar(x: np.ndarray, lags: list[int], want_errors: bool = True) -> d
     if want_errors:
         theta = np.concatenate([coefs, [mu]])
         try:
-            nll = SingleLag(x, int(lags[0])).nll if k == 1 else model.nll
-            cov = np.linalg.inv(numeric_hessian(nll, theta))
+            if k == 1:
+                hess = numeric_hessian(SingleLag(x, int(lags[0])).nll, theta)
+            else:
+                hess = numeric_hessian(model.nll, theta, model.nll_many)
+            cov = np.linalg.inv(hess)
             d = np.diag(cov)
             out["std_errors"] = [float(math.sqrt(v)) if v > 0 else None for v in d]
         except np.linalg.LinAlgError:
