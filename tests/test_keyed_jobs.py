@@ -72,7 +72,8 @@ def by_hand(data_dir):
             fc = [mu + f for f in fc]
         else:
             fc = [None] * 7
-        out[key] = {"lags": lags, "window": window, "actual": actual, "forecast": fc}
+        out[key] = {"lags": lags, "window": window, "actual": actual, "forecast": fc,
+                    "days": days, "window_days": w}
     assert out
     return out
 
@@ -166,3 +167,100 @@ def test_ols_forecast_matches_lstsq(spark, case):
             assert close(got[key][step], want[step - 1], tol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def yule_walker_pacf(x, max_lag):
+    """PACF by solving the Yule-Walker system afresh at every lag."""
+    z = x - x.mean()
+    denom = z @ z
+    r = np.array([z[: len(z) - k] @ z[k:] / denom for k in range(max_lag + 1)])
+    out = []
+    for k in range(1, max_lag + 1):
+        toeplitz = r[np.abs(np.subtract.outer(np.arange(k), np.arange(k)))]
+        out.append(float(np.linalg.solve(toeplitz, r[1:k + 1])[-1]))
+    return out
+
+
+def test_partial_autocorrelation_matches_yule_walker(spark, case):
+    data_dir, hand = case
+    got = defaultdict(dict)
+    for r in forecasting.partial_autocorrelation(spark, data_dir).collect():
+        got[tuple(r[c] for c in KEY) + (r.measure,)][r.lag] = (r.pacf, r.bound)
+    for key, h in hand.items():
+        x = h["window"]
+        n = len(x)
+        lags = min(int(math.floor(10 * math.log10(n))), n - 1)
+        assert sorted(got[key]) == list(range(1, lags + 1))
+        if np.all(x == x[0]):
+            assert all(v[0] is None for v in got[key].values())
+            continue
+        want = yule_walker_pacf(x, lags)
+        for k in range(1, lags + 1):
+            pacf, bound = got[key][k]
+            assert close(pacf, want[k - 1], tol=1e-8)
+            assert close(bound, 1.959964 / math.sqrt(n))
+
+
+def test_horizon_report_matches_hand(spark, case):
+    data_dir, hand = case
+    rows = forecasting.horizon_report(spark, data_dir).collect()
+    assert len(rows) == len(hand)
+    for r in rows:
+        h = hand[tuple(r[c] for c in KEY) + (r.measure,)]
+        if None in h["forecast"]:
+            continue
+        best, best_mape, metrics = 1, None, {}
+        for hz in range(1, 8):
+            a = np.array(h["actual"][:hz], float)
+            f = np.array(h["forecast"][:hz], float)
+            mape = float(np.mean([ape(x, y) for x, y in zip(a, f)]))
+            metrics[hz] = (float(((a - f) ** 2).sum()), float(np.abs(a - f).mean()), mape)
+            if math.isfinite(mape) and (best_mape is None or mape < best_mape):
+                best, best_mape = hz, mape
+        sse, mae, mape = metrics[best]
+        if r.best_horizon != best:
+            # Equal MAPEs up to rounding may pick a different horizon; the values must tie.
+            assert close(metrics[r.best_horizon][2], mape, tol=1e-9)
+            continue
+        assert close(r.mape, mape)
+        # Python's round() also sends halves to even; only values a hair from a half may differ.
+        for got, value in ((r.mae_rounded, mae), (r.sse_rounded, sse)):
+            if abs(abs(value - math.floor(value)) - 0.5) > 1e-6:
+                assert got == round(value)
+
+
+def month_ends():
+    out, y, m = [], 2021, 6
+    while (y, m) <= (2022, 2):
+        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
+        out.append(nxt - dt.timedelta(days=1))
+        y, m = nxt.year, nxt.month
+    return out
+
+
+def test_ols_rolling_backtest_matches_lstsq(spark, case):
+    data_dir, hand = case
+    rows = forecasting.ols_rolling_backtest(spark, data_dir).collect()
+    origins = month_ends()
+    assert len(origins) == 9 and len(rows) == 9 * len(hand)
+    for r in rows:
+        h = hand[tuple(r[c] for c in KEY) + (r.measure,)]
+        lags, w, days = h["lags"], h["window_days"], h["days"]
+        x = np.array([days[r.origin - dt.timedelta(days=w - 1 - i)] for i in range(w)], float)
+        p = max(lags)
+        design = np.column_stack([np.ones(len(x) - p)] + [x[p - lag:len(x) - lag] for lag in lags])
+        if np.all(x == x[0]):
+            assert r.status == "constant"
+            fc = [x[0]] * 7
+        elif np.linalg.matrix_rank(design) < design.shape[1]:
+            assert r.status == "singular" and r.mae is None
+            continue
+        else:
+            beta, *_ = np.linalg.lstsq(design, x[p:], rcond=None)
+            fc = recursion(x, lags, beta[1:], beta[0])
+        if any(near_integer(f) for f in fc):
+            continue
+        a = [days[r.origin + dt.timedelta(days=k)] for k in range(1, 8)]
+        hc = [headcount(f) for f in fc]
+        assert close(r.mae, float(np.mean([abs(x_ - y) for x_, y in zip(a, hc)])))
+        assert close(r.mape, float(np.mean([ape(x_, y) for x_, y in zip(a, hc)])))
