@@ -73,7 +73,7 @@ def by_hand(data_dir):
         else:
             fc = [None] * 7
         out[key] = {"lags": lags, "window": window, "actual": actual, "forecast": fc,
-                    "days": days, "window_days": w}
+                    "days": days, "window_days": w, "fit": fit}
     assert out
     return out
 
@@ -264,3 +264,58 @@ def test_ols_rolling_backtest_matches_lstsq(spark, case):
         hc = [headcount(f) for f in fc]
         assert close(r.mae, float(np.mean([abs(x_ - y) for x_, y in zip(a, hc)])))
         assert close(r.mape, float(np.mean([ape(x_, y) for x_, y in zip(a, hc)])))
+
+
+def test_fit_summary_criteria(spark, case):
+    data_dir, hand = case
+    rows = forecasting.model_fit_summary(spark, data_dir).collect()
+    ok = {k for k, h in hand.items() if h["fit"]["status"] == "ok"}
+    assert {tuple(r[c] for c in KEY) + (r.measure,) for r in rows} == ok
+    for r in rows:
+        h = hand[tuple(r[c] for c in KEY) + (r.measure,)]
+        c, n = len(h["lags"]) + 1, len(h["window"])
+        assert (r.p, r.d, r.q, r.n) == (max(h["lags"]), 0, 0, n)
+        assert close(r.loglik, h["fit"]["loglik"], tol=1e-7)
+        assert close(r.sigma2, h["fit"]["sigma2"], tol=1e-5)
+        assert close(r.aic, -2 * r.loglik + 2 * c, tol=1e-12)
+        assert close(r.aicc, r.aic + 2 * c * (c + 1) / (n - c - 1), tol=1e-12)
+        assert close(r.bic, -2 * r.loglik + c * math.log(n), tol=1e-12)
+
+
+def test_coefficient_tests_identities(spark, case):
+    data_dir, hand = case
+    rows = forecasting.coefficient_tests(spark, data_dir).collect()
+    seen = defaultdict(set)
+    for r in rows:
+        key = tuple(r[c] for c in KEY) + (r.measure,)
+        fit = hand[key]["fit"]
+        seen[key].add(r.term)
+        if r.term == "intercept":
+            assert abs(r.estimate - fit["mean"]) <= 1e-3 * max(1.0, abs(fit["mean"]))
+        else:
+            lag = int(r.term[2:])
+            i = hand[key]["lags"].index(lag)
+            assert abs(r.estimate - fit["coefs"][i]) <= 1e-3
+        if r.std_error is not None and r.std_error > 0:
+            assert close(r.z, r.estimate / r.std_error, tol=1e-12)
+            # The p-value uses a column-arithmetic erfc with fractional error below 1.2e-7.
+            want = math.erfc(abs(r.z) / math.sqrt(2.0))
+            assert abs(r.p_value - want) <= 1.2e-7 * want + 1e-15
+    for key, terms in seen.items():
+        assert terms == {f"ar{lag}" for lag in hand[key]["lags"]} | {"intercept"}
+
+
+def test_residuals_after_the_largest_lag(spark, case):
+    data_dir, hand = case
+    got = defaultdict(dict)
+    for r in forecasting.model_residuals(spark, data_dir).collect():
+        got[tuple(r[c] for c in KEY) + (r.measure,)][r.day] = r.residual
+    for key, res in got.items():
+        h = hand[key]
+        lags, x, fit = h["lags"], h["window"], h["fit"]
+        first = CUTOFF - dt.timedelta(days=len(x) - 1)
+        assert sorted(res) == [first + dt.timedelta(days=i) for i in range(len(x))]
+        mu, coefs = fit["mean"], fit["coefs"]
+        for t in range(max(lags), len(x)):
+            e = x[t] - mu - sum(c * (x[t - lag] - mu) for lag, c in zip(lags, coefs))
+            assert close(res[first + dt.timedelta(days=t)], e, tol=1e-5)
