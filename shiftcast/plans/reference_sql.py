@@ -337,8 +337,58 @@ SELECT f.area, f.shift, f.role, f.measure,
 FROM fit f JOIN st USING (area, shift, role, measure)
 """
 
+FIT_SUBSET_AR_OLS = f"""
+WITH w AS (SELECT * FROM ({_WINDOWS}) x WHERE measure IN ('no_shows', 'early_leaves', 'suspensions')),
+lg AS (SELECT w.*, sp.lags[1] AS l1, sp.lags[2] AS l2, len(sp.lags) AS k,
+              greatest(sp.lags[1], coalesce(sp.lags[2], 0)) AS p
+       FROM w JOIN model_specs sp ON sp.measure = w.measure AND sp.selected AND NOT sp.auto),
+obs AS (SELECT a.area, a.shift, a.role, a.measure, a.l1, a.l2, a.k,
+               CAST(a.value AS HUGEINT) AS y, CAST(b.value AS HUGEINT) AS x1,
+               CAST(coalesce(c.value, 0) AS HUGEINT) AS x2
+        FROM lg a
+        JOIN lg b ON b.area = a.area AND b.shift = a.shift AND b.role = a.role
+                 AND b.measure = a.measure AND b.position = a.position - a.l1
+        LEFT JOIN lg c ON c.area = a.area AND c.shift = a.shift AND c.role = a.role
+                      AND c.measure = a.measure AND c.position = a.position - a.l2
+        WHERE a.position > a.p),
+st AS (SELECT area, shift, role, measure, min(value) = max(value) AS constant,
+              min(value) AS v0 FROM w GROUP BY ALL),
+sums AS (SELECT area, shift, role, measure, any_value(l1) AS l1, any_value(l2) AS l2,
+                any_value(k) AS k, CAST(count(*) AS HUGEINT) AS n, sum(y) AS sy,
+                sum(x1) AS s1, sum(x2) AS s2, sum(x1 * x1) AS s11, sum(x2 * x2) AS s22,
+                sum(x1 * x2) AS s12, sum(x1 * y) AS s1y, sum(x2 * y) AS s2y
+         FROM obs GROUP BY ALL),
+cen AS (SELECT *, n * s11 - s1 * s1 AS c11, n * s22 - s2 * s2 AS c22, n * s12 - s1 * s2 AS c12,
+               n * s1y - s1 * sy AS c1y, n * s2y - s2 * sy AS c2y FROM sums),
+sol AS (SELECT *, CASE WHEN l2 IS NOT NULL THEN c11 * c22 - c12 * c12 ELSE c11 END AS det
+        FROM cen),
+est AS (SELECT s.*, st.constant, st.v0,
+               CASE WHEN st.constant THEN 'constant'
+                    WHEN s.n <= s.k OR s.det = 0 THEN 'singular' ELSE 'ok' END AS status
+        FROM sol s JOIN st USING (area, shift, role, measure)),
+coef AS (SELECT *,
+                CASE WHEN status = 'ok' THEN
+                     CASE WHEN l2 IS NOT NULL THEN CAST(c22 * c1y - c12 * c2y AS DOUBLE) / CAST(det AS DOUBLE)
+                          ELSE CAST(c1y AS DOUBLE) / CAST(det AS DOUBLE) END END AS b1,
+                CASE WHEN status = 'ok' AND l2 IS NOT NULL
+                     THEN CAST(c11 * c2y - c12 * c1y AS DOUBLE) / CAST(det AS DOUBLE) END AS b2
+         FROM est),
+fin AS (SELECT *, CASE WHEN status = 'ok'
+                       THEN (CAST(sy AS DOUBLE) - b1 * CAST(s1 AS DOUBLE)
+                             - coalesce(b2, 0.0) * CAST(s2 AS DOUBLE)) / CAST(n AS DOUBLE) END AS c
+        FROM coef)
+SELECT area, shift, role, measure, status,
+       CASE WHEN status = 'ok' THEN CAST(n AS INTEGER) END AS n_used,
+       l1 AS lag_1, l2 AS lag_2, c AS const, b1 AS coef_1, b2 AS coef_2,
+       CASE WHEN constant THEN CAST(v0 AS DOUBLE)
+            WHEN status = 'ok' AND b1 + coalesce(b2, 0.0) <> 1 THEN c / (1 - (b1 + coalesce(b2, 0.0)))
+       END AS mean
+FROM fin
+"""
+
 # Reference SQL per job name; jobs without an exact SQL statement are absent.
 BY_JOB = {
+    "fit_subset_ar_ols": FIT_SUBSET_AR_OLS,
     "load_roster": CLEANED_ROSTER,
     "load_reserve": CLEANED_RESERVE,
     "load_area_sites": CLEANED_AREAS,

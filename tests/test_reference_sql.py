@@ -61,3 +61,10 @@ def test_one_lag_ols_matches_sql(spark, sf_small):
     df = forecasting.fit_subset_ar_ols(spark, sf_small).where(
         F.col("measure").isin("early_leaves", "suspensions"))
     assert_same(df, duck(sf_small), reference_sql.FIT_SUBSET_AR_OLS_ONE_LAG, float_tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_least_squares_fits_match_sql(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    df = forecasting.fit_subset_ar_ols(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql.FIT_SUBSET_AR_OLS, float_tol=1e-6)
