@@ -386,9 +386,35 @@ SELECT area, shift, role, measure, status,
 FROM fin
 """
 
+OLS_FORECAST = f"""
+WITH RECURSIVE fits AS ({FIT_SUBSET_AR_OLS}),
+hist AS (SELECT area, shift, role, measure, list(CAST(value AS DOUBLE) ORDER BY day) AS h
+         FROM ({_WINDOWS}) w GROUP BY ALL),
+base AS (SELECT f.*, hist.h FROM fits f JOIN hist USING (area, shift, role, measure)),
+rec AS (SELECT area, shift, role, measure, 0 AS step, h AS y FROM base WHERE status = 'ok'
+        UNION ALL
+        SELECT r.area, r.shift, r.role, r.measure, r.step + 1,
+               list_append(r.y, b.const + (b.coef_1 * r.y[len(r.y) + 1 - b.lag_1]
+                                           + coalesce(b.coef_2 * r.y[len(r.y) + 1 - b.lag_2], 0.0)))
+        FROM rec r JOIN base b ON b.area = r.area AND b.shift = r.shift AND b.role = r.role
+                              AND b.measure = r.measure
+        WHERE r.step < 7),
+fc AS (SELECT r.area, r.shift, r.role, r.measure, s.step, r.y[len(r.y) - 7 + s.step] AS forecast
+       FROM rec r, range(1, 8) s(step) WHERE r.step = 7
+       UNION ALL
+       SELECT b.area, b.shift, b.role, b.measure, s.step,
+              CASE WHEN b.status = 'constant' THEN b.mean END AS forecast
+       FROM base b, range(1, 8) s(step) WHERE b.status <> 'ok')
+SELECT area, shift, role, measure, CAST(step AS INTEGER) AS step,
+       DATE '2021-12-31' + CAST(step AS INTEGER) AS day, forecast,
+       CASE WHEN isfinite(forecast) THEN CAST(ceil(round(forecast, 9)) AS BIGINT) END AS headcount
+FROM fc
+"""
+
 # Reference SQL per job name; jobs without an exact SQL statement are absent.
 BY_JOB = {
     "fit_subset_ar_ols": FIT_SUBSET_AR_OLS,
+    "ols_forecast": OLS_FORECAST,
     "load_roster": CLEANED_ROSTER,
     "load_reserve": CLEANED_RESERVE,
     "load_area_sites": CLEANED_AREAS,

@@ -68,3 +68,10 @@ def test_least_squares_fits_match_sql(spark, data_root, which):
     data_dir = f"{data_root}/{which}"
     df = forecasting.fit_subset_ar_ols(spark, data_dir)
     assert_same(df, duck(data_dir), reference_sql.FIT_SUBSET_AR_OLS, float_tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_least_squares_forecasts_match_sql(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    df = forecasting.ols_forecast(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql.OLS_FORECAST, float_tol=1e-6)
