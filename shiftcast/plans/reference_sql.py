@@ -337,23 +337,30 @@ SELECT f.area, f.shift, f.role, f.measure,
 FROM fit f JOIN st USING (area, shift, role, measure)
 """
 
-FIT_SUBSET_AR_OLS = f"""
-WITH w AS (SELECT * FROM ({_WINDOWS}) x WHERE measure IN ('no_shows', 'early_leaves', 'suspensions')),
+_SERIES_KEY = ("area", "shift", "role", "measure", "origin")
+
+
+def _same(left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{k} = {right}.{k}" for k in _SERIES_KEY)
+
+
+def _ols_fits(windows: str) -> str:
+    """Least-squares fits of the selected candidates on windows with an origin column."""
+    return f"""
+WITH w AS (SELECT * FROM ({windows}) x WHERE measure IN ('no_shows', 'early_leaves', 'suspensions')),
 lg AS (SELECT w.*, sp.lags[1] AS l1, sp.lags[2] AS l2, len(sp.lags) AS k,
               greatest(sp.lags[1], coalesce(sp.lags[2], 0)) AS p
        FROM w JOIN model_specs sp ON sp.measure = w.measure AND sp.selected AND NOT sp.auto),
-obs AS (SELECT a.area, a.shift, a.role, a.measure, a.l1, a.l2, a.k,
+obs AS (SELECT a.area, a.shift, a.role, a.measure, a.origin, a.l1, a.l2, a.k,
                CAST(a.value AS HUGEINT) AS y, CAST(b.value AS HUGEINT) AS x1,
                CAST(coalesce(c.value, 0) AS HUGEINT) AS x2
         FROM lg a
-        JOIN lg b ON b.area = a.area AND b.shift = a.shift AND b.role = a.role
-                 AND b.measure = a.measure AND b.position = a.position - a.l1
-        LEFT JOIN lg c ON c.area = a.area AND c.shift = a.shift AND c.role = a.role
-                      AND c.measure = a.measure AND c.position = a.position - a.l2
+        JOIN lg b ON {_same("b", "a")} AND b.position = a.position - a.l1
+        LEFT JOIN lg c ON {_same("c", "a")} AND c.position = a.position - a.l2
         WHERE a.position > a.p),
-st AS (SELECT area, shift, role, measure, min(value) = max(value) AS constant,
+st AS (SELECT area, shift, role, measure, origin, min(value) = max(value) AS constant,
               min(value) AS v0 FROM w GROUP BY ALL),
-sums AS (SELECT area, shift, role, measure, any_value(l1) AS l1, any_value(l2) AS l2,
+sums AS (SELECT area, shift, role, measure, origin, any_value(l1) AS l1, any_value(l2) AS l2,
                 any_value(k) AS k, CAST(count(*) AS HUGEINT) AS n, sum(y) AS sy,
                 sum(x1) AS s1, sum(x2) AS s2, sum(x1 * x1) AS s11, sum(x2 * x2) AS s22,
                 sum(x1 * x2) AS s12, sum(x1 * y) AS s1y, sum(x2 * y) AS s2y
@@ -365,7 +372,7 @@ sol AS (SELECT *, CASE WHEN l2 IS NOT NULL THEN c11 * c22 - c12 * c12 ELSE c11 E
 est AS (SELECT s.*, st.constant, st.v0,
                CASE WHEN st.constant THEN 'constant'
                     WHEN s.n <= s.k OR s.det = 0 THEN 'singular' ELSE 'ok' END AS status
-        FROM sol s JOIN st USING (area, shift, role, measure)),
+        FROM sol s JOIN st USING (area, shift, role, measure, origin)),
 coef AS (SELECT *,
                 CASE WHEN status = 'ok' THEN
                      CASE WHEN l2 IS NOT NULL THEN CAST(c22 * c1y - c12 * c2y AS DOUBLE) / CAST(det AS DOUBLE)
@@ -377,7 +384,7 @@ fin AS (SELECT *, CASE WHEN status = 'ok'
                        THEN (CAST(sy AS DOUBLE) - b1 * CAST(s1 AS DOUBLE)
                              - coalesce(b2, 0.0) * CAST(s2 AS DOUBLE)) / CAST(n AS DOUBLE) END AS c
         FROM coef)
-SELECT area, shift, role, measure, status,
+SELECT area, shift, role, measure, origin, status,
        CASE WHEN status = 'ok' THEN CAST(n AS INTEGER) END AS n_used,
        l1 AS lag_1, l2 AS lag_2, c AS const, b1 AS coef_1, b2 AS coef_2,
        CASE WHEN constant THEN CAST(v0 AS DOUBLE)
@@ -386,35 +393,78 @@ SELECT area, shift, role, measure, status,
 FROM fin
 """
 
-OLS_FORECAST = f"""
-WITH RECURSIVE fits AS ({FIT_SUBSET_AR_OLS}),
-hist AS (SELECT area, shift, role, measure, list(CAST(value AS DOUBLE) ORDER BY day) AS h
-         FROM ({_WINDOWS}) w GROUP BY ALL),
-base AS (SELECT f.*, hist.h FROM fits f JOIN hist USING (area, shift, role, measure)),
-rec AS (SELECT area, shift, role, measure, 0 AS step, h AS y FROM base WHERE status = 'ok'
+
+def _ols_forecasts(windows: str) -> str:
+    """Seven-day recursions of the least-squares fits, with headcounts."""
+    return f"""
+WITH RECURSIVE fits AS ({_ols_fits(windows)}),
+hist AS (SELECT area, shift, role, measure, origin, list(CAST(value AS DOUBLE) ORDER BY day) AS h
+         FROM ({windows}) w GROUP BY ALL),
+base AS (SELECT f.*, hist.h FROM fits f JOIN hist USING (area, shift, role, measure, origin)),
+rec AS (SELECT area, shift, role, measure, origin, 0 AS step, h AS y FROM base WHERE status = 'ok'
         UNION ALL
-        SELECT r.area, r.shift, r.role, r.measure, r.step + 1,
+        SELECT r.area, r.shift, r.role, r.measure, r.origin, r.step + 1,
                list_append(r.y, b.const + (b.coef_1 * r.y[len(r.y) + 1 - b.lag_1]
                                            + coalesce(b.coef_2 * r.y[len(r.y) + 1 - b.lag_2], 0.0)))
-        FROM rec r JOIN base b ON b.area = r.area AND b.shift = r.shift AND b.role = r.role
-                              AND b.measure = r.measure
+        FROM rec r JOIN base b ON {_same("b", "r")}
         WHERE r.step < 7),
-fc AS (SELECT r.area, r.shift, r.role, r.measure, s.step, r.y[len(r.y) - 7 + s.step] AS forecast
+fc AS (SELECT r.area, r.shift, r.role, r.measure, r.origin, s.step,
+              r.y[len(r.y) - 7 + s.step] AS forecast
        FROM rec r, range(1, 8) s(step) WHERE r.step = 7
        UNION ALL
-       SELECT b.area, b.shift, b.role, b.measure, s.step,
+       SELECT b.area, b.shift, b.role, b.measure, b.origin, s.step,
               CASE WHEN b.status = 'constant' THEN b.mean END AS forecast
        FROM base b, range(1, 8) s(step) WHERE b.status <> 'ok')
-SELECT area, shift, role, measure, CAST(step AS INTEGER) AS step,
-       DATE '2021-12-31' + CAST(step AS INTEGER) AS day, forecast,
-       CASE WHEN isfinite(forecast) THEN CAST(ceil(round(forecast, 9)) AS BIGINT) END AS headcount
-FROM fc
+SELECT fc.area, fc.shift, fc.role, fc.measure, fc.origin, b.status, CAST(fc.step AS INTEGER) AS step,
+       fc.origin + CAST(fc.step AS INTEGER) AS day, fc.forecast,
+       CASE WHEN isfinite(fc.forecast) THEN CAST(ceil(round(fc.forecast, 9)) AS BIGINT) END AS headcount
+FROM fc JOIN base b ON {_same("b", "fc")}
+"""
+
+
+_CUTOFF_WINDOWS = f"SELECT w.*, DATE '2021-12-31' AS origin FROM ({_WINDOWS}) w"
+
+FIT_SUBSET_AR_OLS = f"""
+SELECT area, shift, role, measure, status, n_used, lag_1, lag_2, const, coef_1, coef_2, mean
+FROM ({_ols_fits(_CUTOFF_WINDOWS)}) f
+"""
+
+OLS_FORECAST = f"""
+SELECT area, shift, role, measure, step, day, forecast, headcount
+FROM ({_ols_forecasts(_CUTOFF_WINDOWS)}) f
+"""
+
+# Windows of the selected candidates ending at each month end from 2021-06-30 to 2022-02-28.
+_BACKTEST_WINDOWS = f"""
+SELECT s.*, o.origin, sp.window_days,
+       CAST(sp.window_days - (o.origin - s.day) AS INTEGER) AS position
+FROM ({KEYED_SERIES}) s
+JOIN (SELECT measure, window_days FROM model_specs WHERE selected AND NOT auto) sp
+  ON sp.measure = s.measure
+JOIN (SELECT CAST(last_day(DATE '2021-06-01' + to_months(CAST(i AS INTEGER))) AS DATE) AS origin
+      FROM range(0, 9) t(i)) o
+  ON s.day <= o.origin AND s.day > o.origin - sp.window_days
+"""
+
+OLS_ROLLING_BACKTEST = f"""
+WITH f AS ({_ols_forecasts(_BACKTEST_WINDOWS)}),
+pairs AS (SELECT f.*, CAST(a.value AS DOUBLE) AS actual, CAST(f.headcount AS DOUBLE) AS hc
+          FROM f LEFT JOIN ({KEYED_SERIES}) a
+            ON a.area = f.area AND a.shift = f.shift AND a.role = f.role
+           AND a.measure = f.measure AND a.day = f.day)
+SELECT area, shift, role, measure, origin, any_value(status) AS status,
+       avg(abs(actual - hc)) FILTER (WHERE actual IS NOT NULL AND hc IS NOT NULL) AS mae,
+       avg(CASE WHEN actual = 0 THEN CASE WHEN hc <> 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END
+                ELSE abs(actual - hc) / abs(actual) END)
+         FILTER (WHERE actual IS NOT NULL AND hc IS NOT NULL) AS mape
+FROM pairs GROUP BY area, shift, role, measure, origin
 """
 
 # Reference SQL per job name; jobs without an exact SQL statement are absent.
 BY_JOB = {
     "fit_subset_ar_ols": FIT_SUBSET_AR_OLS,
     "ols_forecast": OLS_FORECAST,
+    "ols_rolling_backtest": OLS_ROLLING_BACKTEST,
     "load_roster": CLEANED_ROSTER,
     "load_reserve": CLEANED_RESERVE,
     "load_area_sites": CLEANED_AREAS,

@@ -75,3 +75,10 @@ def test_least_squares_forecasts_match_sql(spark, data_root, which):
     data_dir = f"{data_root}/{which}"
     df = forecasting.ols_forecast(spark, data_dir)
     assert_same(df, duck(data_dir), reference_sql.OLS_FORECAST, float_tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_least_squares_backtest_matches_sql(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    df = forecasting.ols_rolling_backtest(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql.OLS_ROLLING_BACKTEST, float_tol=1e-6)
