@@ -227,6 +227,36 @@ FROM lags l JOIN den d USING (area, shift, role, measure)
 LEFT JOIN num USING (area, shift, role, measure, lag)
 """
 
+# Durbin-Levinson recursion over each window's ACF list (lag 0 at list index 1).
+_PACF_NUM = ("(r.r[d.k + 2] - coalesce(list_sum(list_transform(d.phi, "
+             "lambda p, j: p * r.r[d.k + 2 - j])), 0))")
+_PACF_DEN = "(1 - coalesce(list_sum(list_transform(d.phi, lambda p, j: p * r.r[j + 1])), 0))"
+_PACF_STEP = f"(CASE WHEN {_PACF_DEN} = 0 THEN NULL ELSE {_PACF_NUM} / {_PACF_DEN} END)"
+
+PARTIAL_AUTOCORRELATION = f"""
+WITH RECURSIVE acf AS ({AUTOCORRELATION}),
+r AS (SELECT area, shift, role, measure, list(acf ORDER BY lag) AS r, max(lag) AS lmax,
+             any_value(bound) AS bound, bool_or(acf IS NULL) AS constant
+      FROM acf GROUP BY area, shift, role, measure),
+dl AS (SELECT area, shift, role, measure, 0 AS k, CAST([] AS DOUBLE[]) AS phi,
+              CAST(NULL AS DOUBLE) AS pkk
+       FROM r WHERE NOT constant
+       UNION ALL
+       SELECT d.area, d.shift, d.role, d.measure, d.k + 1,
+              list_append(list_transform(d.phi, lambda p, i: p - {_PACF_STEP} * d.phi[d.k + 1 - i]),
+                          {_PACF_STEP}),
+              {_PACF_STEP}
+       FROM dl d JOIN r ON r.area = d.area AND r.shift = d.shift AND r.role = d.role
+                       AND r.measure = d.measure
+       WHERE d.k < r.lmax),
+lags AS (SELECT area, shift, role, measure, bound, constant, unnest(range(1, lmax + 1)) AS lag
+         FROM r)
+SELECT l.area, l.shift, l.role, l.measure, CAST(l.lag AS INTEGER) AS lag,
+       CASE WHEN l.constant THEN NULL ELSE dl.pkk END AS pacf, l.bound
+FROM lags l LEFT JOIN dl ON dl.area = l.area AND dl.shift = l.shift AND dl.role = l.role
+                        AND dl.measure = l.measure AND dl.k = l.lag
+"""
+
 ROSTER_EXACT_DEDUP = "SELECT DISTINCT * FROM roster_extract"
 
 _VERSION_ORDER = ("loaded_at DESC, batch_id DESC, " + ", ".join(
@@ -464,6 +494,7 @@ FROM pairs GROUP BY area, shift, role, measure, origin
 BY_JOB = {
     "fit_subset_ar_ols": FIT_SUBSET_AR_OLS,
     "ols_forecast": OLS_FORECAST,
+    "partial_autocorrelation": PARTIAL_AUTOCORRELATION,
     "ols_rolling_backtest": OLS_ROLLING_BACKTEST,
     "load_roster": CLEANED_ROSTER,
     "load_reserve": CLEANED_RESERVE,

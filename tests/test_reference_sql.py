@@ -28,6 +28,7 @@ JOBS = {
     "mean_baseline": forecasting.mean_baseline,
     "series_summary": forecasting.series_summary,
     "autocorrelation": forecasting.autocorrelation,
+    "partial_autocorrelation": forecasting.partial_autocorrelation,
     "roster_exact_dedup": quality.roster_exact_dedup,
     "roster_upsert_latest": quality.roster_upsert_latest,
     "reserve_dedup_by_id": quality.reserve_dedup_by_id,
