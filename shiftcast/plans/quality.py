@@ -34,9 +34,14 @@ def roster_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing raw rows with the first failed check; passing rows go to the roster table."""
+    """Failing raw rows with the first failed check; passing rows go to the roster table.
+
+    The check is a deterministic projection, so the two writes each scan the
+    extract (one file listing, taken once) rather than first writing a full
+    copy of it: two reads cost less than a write and two reads of the copy.
+    """
     raw = extracts.roster_extract(spark, data_dir)
-    split = tables.materialize(quality.split_quarantine(raw), "roster_validation")
+    split = quality.split_quarantine(raw)
     bad = split.where(F.col("reason").isNotNull())
     tables.write_table(bad, tables.table_path(spark, "roster_quarantine"))
     good = clean.clean_roster(split.where(F.col("reason").isNull()).drop("reason"))
