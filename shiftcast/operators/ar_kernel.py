@@ -100,6 +100,13 @@ class SubsetAR:
         self.p = int(self.lags.max()) if len(self.lags) else 0
         self._ops = lag_operators(self.lags, self.p) if self.p else None
         self._toeplitz = np.abs(np.subtract.outer(np.arange(self.p), np.arange(self.p)))
+        self._shift = float(self.x.mean()) if self.n else 0.0
+        self._z = self.x - self._shift
+        if self.n > self.p:
+            z, n, p = self._z, self.n, self.p
+            cols = np.stack([z[p:]] + [z[p - lag:n - lag] for lag in self.lags])
+            self._gram = cols @ cols.T
+            self._sums = cols.sum(axis=1)
 
     def _components(self, coefs: np.ndarray):
         """Whitened data a and whitened mean regressor b, plus log det."""
@@ -141,19 +148,24 @@ class SubsetAR:
         nll = 0.5 * (self.n * (LOG_2PI + math.log(sigma2)) + logdet + self.n)
         return nll, mu, sigma2
 
-    def _whitened_many(self, c: np.ndarray):
-        """Batched ``_components`` for the stationary rows of a coefficient grid.
+    def _products_many(self, c: np.ndarray):
+        """Whitened inner products a.a, a.b, b.b and log det for a coefficient grid.
 
-        Returns (ok, a, b, logdet) with a, b and logdet for the rows where
-        ``ok``; None when a batched Cholesky factorization fails.
+        The data are centred first (the likelihood does not change under a
+        shift, only mu moves with it). The first p values are whitened by a
+        batched Cholesky factor; the remaining n - p residuals are linear in
+        the coefficients, so their inner products come from the Gram matrix
+        and sums of the lagged windows, computed once per series: a grid costs
+        O(grid * p^3) instead of O(grid * n). Returns (ok, aa, ab, bb, logdet)
+        for the stationary rows, or None when a batched factorization fails.
         """
-        x, n, p = self.x, self.n, self.p
+        z, n, p = self._z, self.n, self.p
         g = len(c)
         phi = np.zeros((g, p))
         phi[:, self.lags - 1] = c
         ok = stationary_many(phi)
         if not ok.any():
-            return ok, None, None, None
+            return ok, None, None, None, None
         c = c[ok]
         a_mat = np.eye(p + 1)[None, :, :] - np.tensordot(c, self._ops, axes=1)
         rhs = np.zeros((len(c), p + 1, 1))
@@ -164,19 +176,20 @@ class SubsetAR:
             chol = np.linalg.cholesky(v)
         except np.linalg.LinAlgError:
             return None
-        head = np.linalg.solve(chol, np.broadcast_to(np.column_stack([x[:p], np.ones(p)]),
+        head = np.linalg.solve(chol, np.broadcast_to(np.column_stack([z[:p], np.ones(p)]),
                                                      (len(c), p, 2)))
-        lagged = np.stack([x[p - lag:n - lag] for lag in self.lags])
-        tail_a = x[None, p:] - c @ lagged
-        tail_b = np.broadcast_to((1.0 - c.sum(axis=1))[:, None], tail_a.shape)
-        a = np.concatenate([head[:, :, 0], tail_a], axis=1)
-        b = np.concatenate([head[:, :, 1], tail_b], axis=1)
+        w = np.concatenate([np.ones((len(c), 1)), -c], axis=1)
+        rest = 1.0 - c.sum(axis=1)
+        aa = np.einsum("ij,ij->i", head[:, :, 0], head[:, :, 0]) + np.einsum(
+            "ij,jk,ik->i", w, self._gram, w)
+        ab = np.einsum("ij,ij->i", head[:, :, 0], head[:, :, 1]) + rest * (w @ self._sums)
+        bb = np.einsum("ij,ij->i", head[:, :, 1], head[:, :, 1]) + (n - p) * rest * rest
         logdet = 2.0 * np.log(np.diagonal(chol, axis1=1, axis2=2)).sum(axis=1)
-        return ok, a, b, logdet
+        return ok, aa, ab, bb, logdet
 
-    def _concentrated(self, r: np.ndarray, logdet: np.ndarray) -> np.ndarray:
+    def _concentrated(self, rss: np.ndarray, logdet: np.ndarray) -> np.ndarray:
         n = self.n
-        sigma2 = np.einsum("ij,ij->i", r, r) / n
+        sigma2 = rss / n
         with np.errstate(divide="ignore", invalid="ignore"):
             vals = 0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
         vals[~(sigma2 > 0)] = np.inf
@@ -186,28 +199,27 @@ class SubsetAR:
         """-loglik at the GLS mean for each row of ``coef_grid`` (batched linear algebra)."""
         c = np.atleast_2d(np.asarray(coef_grid, dtype=float))
         out = np.full(len(c), np.inf)
-        parts = self._whitened_many(c)
+        parts = self._products_many(c)
         if parts is None:
             return np.array([self.profile(row)[0] for row in c])
-        ok, a, b, logdet = parts
+        ok, aa, ab, bb, logdet = parts
         if not ok.any():
             return out
-        mu = np.einsum("ij,ij->i", a, b) / np.einsum("ij,ij->i", b, b)
-        out[ok] = self._concentrated(a - mu[:, None] * b, logdet)
+        out[ok] = self._concentrated(aa - ab * ab / bb, logdet)
         return out
 
     def nll_many(self, thetas: np.ndarray) -> np.ndarray:
         """``nll`` at each row (coefs..., mu) of ``thetas`` in one batched pass."""
         thetas = np.atleast_2d(np.asarray(thetas, dtype=float))
         out = np.full(len(thetas), np.inf)
-        parts = self._whitened_many(thetas[:, :-1])
+        parts = self._products_many(thetas[:, :-1])
         if parts is None:
             return np.array([self.nll(row) for row in thetas])
-        ok, a, b, logdet = parts
+        ok, aa, ab, bb, logdet = parts
         if not ok.any():
             return out
-        mu = thetas[ok, -1]
-        out[ok] = self._concentrated(a - mu[:, None] * b, logdet)
+        m = thetas[ok, -1] - self._shift
+        out[ok] = self._concentrated(aa - 2.0 * m * ab + m * m * bb, logdet)
         return out
 
     def nll(self, theta: np.ndarray) -> float:
