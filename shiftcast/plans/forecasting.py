@@ -147,14 +147,22 @@ MODEL_COLUMNS = ("label", "status", "lag_1", "lag_2", "mean", "coef_1", "coef_2"
 
 
 def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
-                  selected_only: bool = True, origins=None) -> DataFrame:
+                  selected_only: bool = True, origins=None, written: bool = True) -> DataFrame:
+    """Exact-likelihood fits of the candidates on every series.
+
+    The fits are written and read back (``written``) so that consumers reading
+    them several times never refit; a caller that writes them itself passes
+    ``written=False`` and gets the unwritten plan.
+    """
     keys = KEYS if keys is None else keys
     if series_df is None:
         series_df = inputs.model_series(spark, data_dir)
     w = windows_for(series_df, inputs.specs(spark, data_dir), keys, selected_only, origins)
+    fits = models.fit_windows(w, keys)
+    if not written:
+        return fits
     tag = "_".join(keys) or "segment"
-    return tables.materialize(models.fit_windows(w, keys),
-                              f"models_{tag}_{'selected' if selected_only else 'all'}")
+    return tables.materialize(fits, f"models_{tag}_{'selected' if selected_only else 'all'}")
 
 
 def model_table_path(spark: SparkSession, data_dir: str) -> str:
@@ -171,7 +179,7 @@ def save_models(spark: SparkSession, data_dir: str, fitted: DataFrame) -> DataFr
 
 def fit_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every series' selected candidate by exact ML and save the model table."""
-    saved = save_models(spark, data_dir, fitted_models(spark, data_dir))
+    saved = save_models(spark, data_dir, fitted_models(spark, data_dir, written=False))
     return models.model_columns(saved).select(*KEYS, "measure", *MODEL_COLUMNS)
 
 
@@ -179,7 +187,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model table; it is fitted and saved only when none exists yet."""
     path = model_table_path(spark, data_dir)
     if not tables.path_exists(spark, path):
-        save_models(spark, data_dir, fitted_models(spark, data_dir))
+        save_models(spark, data_dir, fitted_models(spark, data_dir, written=False))
     return tables.read_table(spark, path)
 
 
