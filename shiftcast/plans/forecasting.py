@@ -399,19 +399,28 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ least squares
-def _ols_models(spark: SparkSession, data_dir: str, origins=None, series_df=None) -> DataFrame:
+def _ols_models(spark: SparkSession, data_dir: str, origins=None, series_df=None,
+                written: bool = True) -> DataFrame:
+    """Least-squares fits, written and read back unless ``written`` is false.
+
+    Forecasts must read written fits: their recursion refers to the
+    coefficients at every step, and unwritten the optimizer would inline the
+    whole fit into each reference.
+    """
     if origins is None:
         w = keyed_windows(spark, data_dir)
     else:
         if series_df is None:
             series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
         w = windows_for(series_df, inputs.specs(spark, data_dir), KEYS, True, origins)
+    if not written:
+        return ols.fit_ols(w)
     return tables.materialize(ols.fit_ols(w), "ols_models" if origins is None else "ols_backtest")
 
 
 def fit_subset_ar_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of each selected fixed-lag candidate, closed form."""
-    m = models.model_columns(_ols_models(spark, data_dir))
+    m = models.model_columns(_ols_models(spark, data_dir, written=False))
     return m.select(*KEYS, "measure", "status",
                     F.when(F.col("status") == "ok", F.col("n_used")).alias("n_used"),
                     "lag_1", "lag_2", "const", "coef_1", "coef_2", "mean")
