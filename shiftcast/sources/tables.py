@@ -8,11 +8,14 @@ so a lost executor only recomputes from the last written table.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES_CONF = "spark.shiftcast.tables.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +31,12 @@ def shared_root(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/") + "/shiftcast"
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        # One machine: a temporary folder reaches every task.
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="shiftcast-")
+        return _LOCAL_ROOTS[app]
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or spark.shiftcast.tables.dir) "
         "to a folder all executors can read and write")
