@@ -21,8 +21,8 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 #: Byte tables: True where a byte separates words.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([b < 0x30 or 0x3A <= b <= 0x60 or 0x7B <= b <= 0x7F for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -78,7 +78,7 @@ def word_hashes(bounds: np.ndarray, data: np.ndarray, separators: np.ndarray, lo
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, word bounds by row, starts, ends): row r has words [wb[r], wb[r+1])."""
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     starts, ends = word_spans(bounds, data, separators)
     up, down = _powers_for(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
