@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.llm import exact_shards, ngram_join, pfair_mixing, quality_ratio, template_leaks
+from shiftcast.llm import (exact_shards, language_id, license_blocks, line_join, ngram_join, pfair_mixing, quality_ratio,
+                           run_index, template_leaks, web_archives)
+from shiftcast.sources import tables
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape figures, language-model-free quality score and verdict for every document."""
     return quality_ratio.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to cut from each document so that no passage of 100 bytes stands twice in the corpus."""
+    return run_index.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that are nearly the same as an earlier line of the corpus."""
+    return line_join.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages, stored in packaged WARC archives and read back: what each record holds or refers to."""
+    archives = web_archives.write_archives(_table(spark, data_dir, "pages"), tables.scratch_path(spark, "warc"))
+    return web_archives.read_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_blocks.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language that each document's text is in."""
+    return language_id.identify_languages(_table(spark, data_dir, "documents"))

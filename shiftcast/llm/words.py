@@ -6,7 +6,7 @@ about a megabyte, so memory stays small whatever a partition or batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     _, bounds, data = texts.buffers()
@@ -63,6 +63,14 @@ def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def run_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes between starts and ends, all ranges at once."""
+    up, down = _powers_for(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_spans(bounds: np.ndarray, data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; a word never crosses a row."""
     inside = np.zeros(len(data) + 2, bool)
@@ -80,10 +88,7 @@ def word_hashes(bounds: np.ndarray, data: np.ndarray, separators: np.ndarray, lo
     if lower:
         data = LOWER[data]
     starts, ends = word_spans(bounds, data, separators)
-    up, down = _powers_for(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = run_hasher(data)(starts, ends)
     return hashes, np.searchsorted(starts, bounds), starts, ends
 
 
