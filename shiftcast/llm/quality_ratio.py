@@ -19,7 +19,7 @@ BUCKETS = 1 << 14
 #: The trusted multinomial is counted on at most so many labelled documents.
 TRUSTED_DOCS = 100_000
 #: Texts whose mean log-ratio per n-gram is lower are rejected.
-MIN_SCORE = -0.05
+MIN_SCORE = -0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
