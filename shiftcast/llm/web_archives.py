@@ -1,13 +1,14 @@
 """Web pages in ZIP-packaged WARC archives, written and read in parallel.
 
-Each archive is a ZIP file with two stored members: the WARC records and an
-index of their places. The reader parses the ZIP directories (ZIP64 ones too)
+Each archive is a ZIP file with two stored members: the WARC records, each
+compressed by itself, and an index of their places. The reader parses the ZIP directories (ZIP64 ones too)
 from the end of the file, reads the index and then ranges of records, without
 unpacking anything.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import json
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from shiftcast.session import ship_package
 from shiftcast.sources import tables
 
-RECORDS, INDEX = "archive/pages.warc", "indexes/index.jsonl"
+RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.jsonl"
 #: Equal payloads of at least so many bytes are stored once.
 MIN_SHARED_BYTES = 1000
 #: An archive is closed when its records reach this size.
 ARCHIVE_BYTES = 256 << 20
+#: Records are packed quickly rather than tightly.
+GZIP_LEVEL = 2
 #: Neighbouring records are read together up to this size.
 READ_BYTES = 8 << 20
 
@@ -88,6 +91,7 @@ def _write_archives(folder: str):
                 page_id, refers_to = (None if pd.isna(x) else int(x) for x in (r.page_id, r.refers_to))
                 record = warc_record(page_id, r.url, (r.html or "").encode(), int(r.payload_bytes), r.payload_digest,
                                      refers_to)
+                record = gzip.compress(record, GZIP_LEVEL, mtime=0)
                 member.write(record)
                 index.append(json.dumps({"page": page_id, "offset": size, "length": len(record)}) + "\n")
                 size += len(record)
@@ -212,7 +216,7 @@ def _read_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with fs.open_input_file(inner) as file:
                 data = file.read_at(r.stop - r.start, r.start)
             at = [*json.loads(r.at), len(data)]
-            rows = pd.DataFrame([parse_record(data[a:b]) for a, b in zip(at, at[1:])])
+            rows = pd.DataFrame([parse_record(gzip.decompress(data[a:b])) for a, b in zip(at, at[1:])])
             yield rows.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
