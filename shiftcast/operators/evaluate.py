@@ -49,9 +49,7 @@ def best_horizon(metrics: DataFrame, group: Sequence[str]) -> DataFrame:
     group = list(group)
     finite = (F.col("mape").isNotNull() & ~F.isnan("mape")
               & (F.col("mape") != F.lit(float("inf"))))
-    agg = metrics.groupBy(*group).agg(
-        F.min_by(F.col("horizon"),
-                 F.when(finite, F.struct(F.col("mape"), F.col("horizon")))).alias("best"))
-    picked = agg.select(*group, F.coalesce("best", F.lit(1)).cast("int").alias("best_horizon"))
-    return picked.join(metrics.withColumnRenamed("horizon", "best_horizon"),
-                       group + ["best_horizon"], "inner")
+    values = [c for c in metrics.columns if c not in group and c != "horizon"]
+    row = F.struct(F.col("horizon").cast("int").alias("best_horizon"), *values)
+    order = F.struct((~finite).alias("last"), F.when(finite, F.col("mape")).alias("by"), F.col("horizon").alias("h"))
+    return metrics.groupBy(*group).agg(F.min_by(row, order).alias("best")).select(*group, "best.*")

@@ -24,7 +24,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.functions.metrics import headcount
 from shiftcast.operators import ar_kernel
 from shiftcast.session import ship_package
 
@@ -32,11 +31,12 @@ MAX_SPEC_ROWS = 10_000
 
 
 def candidate_specs(specs: DataFrame, selected_only: bool = True) -> DataFrame:
-    """Fixed-lag candidates (optionally only the selected one per measure)."""
-    cond = ~F.col("auto")
-    if selected_only:
-        cond = cond & F.col("selected")
-    return specs.where(cond).select("measure", "label", "window_days", "lags")
+    """The selected candidate of each measure, or all that have fixed lags.
+
+    A selected automatic candidate has no lags; its fits have the status ``automatic``.
+    """
+    chosen = F.col("selected") if selected_only else ~F.col("auto")
+    return specs.where(chosen).select("measure", "label", "window_days", F.when(~F.col("auto"), F.col("lags")).alias("lags"))
 
 
 def series_windows(series: DataFrame, specs: DataFrame, keys: Sequence[str],
@@ -88,27 +88,37 @@ def _model_schema(keys: Sequence[str]) -> str:
     cols = [f"`{k}` string" for k in keys] + [
         "measure string", "label string", "origin date", "window_days int", "lags array<int>",
         "history array<double>", "first_day date", "status string", "coefs array<double>",
-        "std_errors array<double>", "mean double", "mean_se double", "sigma2 double",
+        "std_errors array<double>", "p_values array<double>", "mean double", "mean_se double", "mean_p double",
+        "sigma2 double",
         "loglik double", "n int"]
     return ", ".join(cols)
 
 
+_FIT_COLUMNS = ("status", "coefs", "std_errors", "p_values", "mean", "mean_se", "mean_p", "sigma2", "loglik", "n")
+
+
 def _fit_partition(batches, want_errors: bool):
     for pdf in batches:
         out = []
         for rec in pdf.to_dict("records"):
             x = np.asarray(rec["history"], dtype=float)
+            rec.update(dict.fromkeys(_FIT_COLUMNS))
+            if rec["lags"] is None:
+                out.append(rec | {"status": "automatic", "n": int(len(x))})
+                continue
             lags = sorted(int(v) for v in rec["lags"])
             rec["lags"] = lags
             fit = ar_kernel.fit_subset_ar(x, lags, want_errors=want_errors)
             se = fit["std_errors"]
+            if se is not None:
+                p = [ar_kernel.normal_two_sided_p(v / e) if e else None for v, e in zip([*fit["coefs"], fit["mean"]], se)]
+                rec.update(p_values=p[:-1], mean_p=p[-1])
             rec.update(status=fit["status"], coefs=fit["coefs"],
                        std_errors=None if se is None else se[:-1],
                        mean=fit["mean"], mean_se=None if se is None else se[-1],
                        sigma2=fit["sigma2"], loglik=fit["loglik"], n=int(len(x)))
             out.append(rec)
-        yield pd.DataFrame(out, columns=list(pdf.columns) + [
-            "status", "coefs", "std_errors", "mean", "mean_se", "sigma2", "loglik", "n"])
+        yield pd.DataFrame(out, columns=[*pdf.columns, *_FIT_COLUMNS])
 
 
 def spread_for_python(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -178,10 +188,6 @@ def forecast_rows(models: DataFrame, keys: Sequence[str], horizon: int,
         F.date_add("origin", F.col("pos") + 1).alias("day"), "forecast")
 
 
-def with_headcount(forecasts: DataFrame) -> DataFrame:
-    return forecasts.withColumn("headcount", headcount("forecast"))
-
-
 def residual_arrays(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Standardized one-step residual arrays of fitted (status ok) models."""
     keys = list(keys)
@@ -208,30 +214,15 @@ def coefficient_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     ok = models.where(F.col("status") == "ok")
     terms = F.concat(
-        F.transform(F.arrays_zip("lags", "coefs", "std_errors"),
+        F.transform(F.arrays_zip("lags", "coefs", "std_errors", "p_values"),
                     lambda t: F.struct(F.concat(F.lit("ar"), t["lags"].cast("string")).alias("term"),
                                        t["coefs"].alias("estimate"),
-                                       t["std_errors"].alias("std_error"))),
+                                       t["std_errors"].alias("std_error"), t["p_values"].alias("p_value"))),
         F.array(F.struct(F.lit("intercept").alias("term"), F.col("mean").alias("estimate"),
-                         F.col("mean_se").alias("std_error"))))
+                         F.col("mean_se").alias("std_error"), F.col("mean_p").alias("p_value"))))
     rows = ok.select(*keys, "measure", F.inline(terms))
     z = F.when(F.col("std_error") > 0, F.col("estimate") / F.col("std_error"))
-    return rows.withColumn("z", z).withColumn("p_value", two_sided_normal_p(F.col("z")))
-
-
-def two_sided_normal_p(z):
-    """2 * Phi(-|z|) with the complementary error function.
-
-    erfc(x) uses the Chebyshev-fitted form of Numerical Recipes (fractional
-    error below 1.2e-7 everywhere), written as native column arithmetic.
-    """
-    x = F.abs(z) / F.lit(np.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    poly = F.lit(0.17087277)
-    for c in (-0.82215223, 1.48851587, -1.13520398, 0.27886807, -0.18628806, 0.09678418,
-              0.37409196, 1.00002368, -1.26551223):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
+    return rows.withColumn("z", z)
 
 
 def fit_summary(models: DataFrame, keys: Sequence[str]) -> DataFrame:

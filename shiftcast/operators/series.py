@@ -2,9 +2,8 @@
 
 A series is identified by its key columns (any caller-chosen columns, possibly
 none) plus ``measure``; it has one row per day of a fixed span, missing days
-filled with 0. Gap filling generates each key's calendar with
-``explode(sequence(start, end))`` on the distinct keys and left-joins the
-daily sums, so no cross join is planned and the work scales with keys x days.
+filled with 0. Each daily sum also stands for the empty days up to the key's next
+one, so gaps are filled from a single pass over the rows, without a join.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftcast.config import SERIES_KEYS, SERIES_MEASURES, Segment
@@ -43,13 +42,17 @@ def gap_fill_long(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
     keys = list(keys)
     lo, hi = days if days else (start, end)
     if keys:
-        grid = daily.select(*keys).distinct().select(
-            *keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(SPAN_DAY))
+        ordered = Window.partitionBy(*keys).orderBy(SPAN_DAY)
+        begin = F.when(F.lag(SPAN_DAY).over(ordered).isNull(), F.lit(lo)).otherwise(F.col(SPAN_DAY))
+        end_ = F.coalesce(F.date_sub(F.lead(SPAN_DAY).over(ordered), 1), F.lit(hi))
+        spans = daily.select(*keys, *measures, F.col(SPAN_DAY).alias("_own"),
+                             F.greatest(begin, F.lit(lo)).alias("_begin"), F.least(end_, F.lit(hi)).alias("_end"))
+        own = F.col(SPAN_DAY) == F.col("_own")
+        dense = (spans.where(F.col("_begin") <= F.col("_end"))
+                 .withColumn(SPAN_DAY, F.explode(F.sequence("_begin", "_end")))
+                 .select(*keys, SPAN_DAY, *(F.when(own, F.col(m)).alias(m) for m in measures)))
     else:
-        grid = calendar(spark, lo, hi)
-    if days:
-        daily = daily.where(F.col(SPAN_DAY).between(F.lit(lo), F.lit(hi)))
-    dense = grid.join(daily, keys + [SPAN_DAY], "left")
+        dense = calendar(spark, lo, hi).join(daily, SPAN_DAY, "left")
     long = dense.unpivot(keys + [SPAN_DAY], list(measures), "measure", "value")
     return long.select(*keys, "measure", SPAN_DAY,
                        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))

@@ -7,7 +7,6 @@ the cutoff, horizon and segment from ``shiftcast.config``.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,14 +165,16 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
 
 
 def model_table_path(spark: SparkSession, data_dir: str) -> str:
-    """The model table of one data source (one table per source folder)."""
-    return tables.table_path(spark, f"models/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    """The model table of one data source as it is now: new rows lead to new fits."""
+    tag = tables.content_tag(spark, *(f"{data_dir.rstrip('/')}/{t}.parquet" for t in ("roster_extract", "model_specs")))
+    return tables.table_path(spark, f"models/{tag}")
 
 
 def save_models(spark: SparkSession, data_dir: str, fitted: DataFrame) -> DataFrame:
     """Write models partitioned by measure; only refitted measures are replaced."""
     path = model_table_path(spark, data_dir)
     tables.write_table(fitted, path, partition_by=["measure"], dynamic=True)
+    tables.write_text(spark, f"{path}.complete", "fitted")
     return tables.read_table(spark, path)
 
 
@@ -186,7 +187,7 @@ def fit_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model table; it is fitted and saved only when none exists yet."""
     path = model_table_path(spark, data_dir)
-    if not tables.path_exists(spark, path):
+    if not tables.path_exists(spark, f"{path}.complete"):
         save_models(spark, data_dir, fitted_models(spark, data_dir, written=False))
     return tables.read_table(spark, path)
 

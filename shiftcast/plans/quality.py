@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,30 @@ def roster_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_dedup(extracts.roster_extract(spark, data_dir))
 
 
-def current_roster_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current roster (partitioned by month) and return it."""
-    cur = current.with_month(current.current_roster(extracts.roster_extract(spark, data_dir)))
-    path = tables.table_path(spark, "current_roster")
-    tables.write_table(cur, path, partition_by=["month"])
-    return tables.read_table(spark, path)
+def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current roster with its month, worked out from the extract."""
+    return current.with_month(current.current_roster(extracts.roster_extract(spark, data_dir)))
 
 
-def roster_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current roster: the latest version of each contract-day."""
-    return current_roster_table(spark, data_dir).select(*clean.ROSTER_OUTPUT)
+def merge_current_roster(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Merge raw extract rows into the current-roster table at ``table`` and return it.
+
+    The latest version of each contract-day stays, whichever extract came first.
+    """
+    number, before = tables.latest_snapshot(spark, table)
+    rows = current.versioned_roster(raw)
+    if before is not None:
+        rows = before.select(*rows.columns).unionByName(rows)
+    return tables.publish_snapshot(current.latest(rows), table, number)
+
+
+def roster_upsert_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current roster: the latest version of each contract-day.
+
+    The extract is merged into ``table``; without it, each extract folder has its own.
+    """
+    table = table or tables.table_path(spark, f"current_roster-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    return merge_current_roster(spark, extracts.roster_extract(spark, data_dir), table).select(*clean.ROSTER_OUTPUT)
 
 
 def roster_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +91,7 @@ def orphan_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_rates_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly absence totals and employee-absence rate per area."""
-    return olap.rates_by_area_month(current_roster_table(spark, data_dir))
+    return olap.rates_by_area_month(current_rows(spark, data_dir))
 
 
 def weekday_absence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +104,14 @@ def weekday_absence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_absence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten areas with most no-shows in the 90 days up to the cutoff."""
     start = CAL.cutoff - dt.timedelta(days=89)
-    return olap.top_areas(current_roster_table(spark, data_dir), start, CAL.cutoff, 10)
+    return olap.top_areas(current_rows(spark, data_dir), start, CAL.cutoff, 10)
 
 
 def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of each area's daily no-shows."""
-    return olap.approx_daily_quantiles(current_roster_table(spark, data_dir))
+    return olap.approx_daily_quantiles(current_rows(spark, data_dir))
 
 
 def approx_distinct_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct contracts per area and month."""
-    return olap.approx_distinct_contracts(current_roster_table(spark, data_dir))
+    return olap.approx_distinct_contracts(current_rows(spark, data_dir))

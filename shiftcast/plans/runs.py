@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ def _tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
 
 
+def _content(spark: SparkSession, data_dir: str) -> str:
+    """Names the extracts as they are now, so that a run after new rows starts afresh."""
+    names = ("roster_extract", "reserve_extract", "area_sites", "payroll_extract", "model_specs")
+    return tables.content_tag(spark, *(f"{data_dir.rstrip('/')}/{n}.parquet" for n in names))
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,7 +71,7 @@ class StageRunner:
 
 def end_to_end_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extracts to the segment forecast, writing every intermediate table."""
-    r = StageRunner(spark, f"{tables.shared_root(spark)}/runs/forecast-{_tag(data_dir)}")
+    r = StageRunner(spark, f"{tables.shared_root(spark)}/runs/forecast-{_content(spark, data_dir)}")
     roster = r.run("roster", lambda: inputs.roster(spark, data_dir))
     reserve = r.run("reserve", lambda: inputs.reserve(spark, data_dir))
     areas = r.run("area_sites", lambda: inputs.areas(spark, data_dir))
@@ -118,30 +125,30 @@ def _affected_days(roster_new: DataFrame, reserve_new: DataFrame) -> list[dt.dat
 
 def refresh_daily_base(spark: SparkSession, data_dir: str, table: str, state: str,
                        up_to: dt.datetime | None = None) -> int:
-    """Process rows landed after the recorded mark (up to ``up_to``); return days refreshed.
+    """Process rows landed after each source's mark (up to ``up_to``); return days refreshed.
 
     Only days touched by new roster or reserve rows are recomputed, from all
     rows landed so far; their months are rewritten with the other days kept.
     """
-    mark_text = tables.read_text(spark, state)
-    mark = dt.datetime.fromisoformat(mark_text) if mark_text else None
+    marks = json.loads(tables.read_text(spark, state) or "{}")  # by source, in microseconds since 1970 UTC
     raw_roster = extracts.roster_extract(spark, data_dir)
     raw_reserve = extracts.reserve_extract(spark, data_dir)
 
-    def window(df: DataFrame) -> DataFrame:
+    def window(df: DataFrame, source: str) -> DataFrame:
         cond = F.lit(True)
-        if mark is not None:
-            cond = cond & (F.col("loaded_at") > F.lit(mark))
+        if source in marks:
+            cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(marks[source])))
         if up_to is not None:
             cond = cond & (F.col("loaded_at") <= F.lit(up_to))
         return df.where(cond)
 
     landed = (lambda df: df) if up_to is None else (
         lambda df: df.where(F.col("loaded_at") <= F.lit(up_to)))
-    new_roster, new_reserve = window(raw_roster), window(raw_reserve)
-    high = (new_roster.select("loaded_at").unionByName(new_reserve.select("loaded_at"))
-            .agg(F.max("loaded_at")).collect()[0][0])
-    if high is None:
+    new_roster, new_reserve = window(raw_roster, "roster"), window(raw_reserve, "reserve")
+    latest = {name: df.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+              for name, df in (("roster", new_roster), ("reserve", new_reserve))}
+    latest = {name: at for name, at in latest.items() if at is not None}
+    if not latest:
         return 0
     days = _affected_days(clean.clean_roster(new_roster), clean.clean_reserve(new_reserve))
     if days:
@@ -166,7 +173,7 @@ def refresh_daily_base(spark: SparkSession, data_dir: str, table: str, state: st
         else:
             tables.write_table(staged, table, partition_by=["month"])
         tables.delete_path(spark, stage)
-    tables.write_text(spark, state, high.isoformat())
+    tables.write_text(spark, state, json.dumps(marks | latest))
     return len(days)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from shiftcast.sources.extracts import MissingColumnsError
 
+#: Text keeps its outer blanks and tabs.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -21,7 +23,7 @@ def export_delimited(df: DataFrame, path: str, order_by: list[str], sep: str = "
     ordered = df.orderBy(*order_by)
     if single_file:
         ordered = ordered.coalesce(1)
-    (ordered.write.mode("overwrite").option("header", True).option("sep", sep)
+    (ordered.write.mode("overwrite").options(header=True, sep=sep, **KEEP_BLANKS)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
@@ -32,6 +34,6 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise MissingColumnsError(f"export at {path} lacks columns: {', '.join(missing)}")
-    return (spark.read.option("header", True).option("sep", sep).option("enforceSchema", False)
+    return (spark.read.options(header=True, sep=sep, **KEEP_BLANKS).option("enforceSchema", False)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
             .schema(schema).csv(path))

@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftcast.sources import tables
 
 ROSTER_COLUMNS = (
     "batch_id", "loaded_at", "day", "area", "shift", "role", "contract", "posts",
@@ -35,8 +38,24 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "input")
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet extract ``name`` from ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the extract ``name`` from ``data_dir``: Parquet, or else ``;``-separated text."""
+    path = f"{data_dir.rstrip('/')}/{name}"
+    if not tables.path_exists(spark, f"{path}.parquet") and tables.path_exists(spark, f"{path}.csv"):
+        return typed(read_delimited_extract(spark, f"{path}.csv"))
+    return spark.read.parquet(f"{path}.parquet")
+
+
+#: Columns that extracts carry as values rather than text.
+LOAD_METADATA = {"batch_id": "bigint", "reserve_id": "bigint", "loaded_at": "timestamp", "window_days": "int",
+                 "auto": "boolean", "selected": "boolean"}
+
+
+def typed(text: DataFrame) -> DataFrame:
+    """Give load metadata its type; lists of lags are comma-separated."""
+    out = text.withColumns({c: F.col(c).cast(t) for c, t in LOAD_METADATA.items() if c in text.columns})
+    if "lags" in text.columns:
+        out = out.withColumn("lags", F.split("lags", ",").cast("array<int>"))
+    return out
 
 
 def read_delimited_extract(spark: SparkSession, path: str, sep: str = ";",
@@ -47,7 +66,8 @@ def read_delimited_extract(spark: SparkSession, path: str, sep: str = ";",
     meaning for the count columns and is handled by the cleaning step.
     """
     return (spark.read.option("header", True).option("sep", sep)
-            .option("encoding", encoding).option("inferSchema", False).csv(path))
+            .options(encoding=encoding, inferSchema=False, ignoreLeadingWhiteSpace=False,
+                     ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def roster_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ so a lost executor only recomputes from the last written table.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -90,6 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -124,11 +131,44 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the work table ``name`` and return the written copy.
+    """Write ``df`` to a fresh folder and return the written copy.
 
+    Each call has its own folder, so a result that is still in use stays readable.
     Used after expensive steps (model fits) that later steps read more than
     once: it cuts the lineage, so a lost executor does not refit, and keeps
     the optimizer from inlining the fit expressions into every consumer.
     """
-    spark = df.sparkSession
-    return save_and_reload(df, table_path(spark, f"work/{name}"))
+    return save_and_reload(df, scratch_path(df.sparkSession, name))
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete snapshot of ``table``; (0, None) without one."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(f"{table}/snapshot-*/_SUCCESS")
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getParent().getName() for f in fs.globStatus(found) or []]
+    if not names:
+        return 0, None
+    newest = max(int(n.rpartition("-")[2]) for n in names)
+    return newest, spark.read.parquet(f"{table}/snapshot-{newest:09d}")
+
+
+def publish_snapshot(df: DataFrame, table: str, after: int) -> DataFrame:
+    """Write ``df`` as the snapshot that follows number ``after``.
+
+    Earlier snapshots stay as they are: readers keep what they read, and a writer
+    that stops half-way leaves the last complete snapshot in force.
+    """
+    return save_and_reload(df, f"{table}/snapshot-{after + 1:09d}")
+
+
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """A short name for what lies at ``paths`` now: it changes when files are added or replaced."""
+    seen = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            size = fs.getContentSummary(p)
+            seen.append((path, size.getLength(), size.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from shiftcast.operators import current
+from shiftcast.sources import tables
 from shiftcast.streaming import jobs
 from tests.test_cleaning import roster_rows
 
@@ -117,7 +118,7 @@ def test_stream_standby_matches_batch(spark, landing, data_root, monkeypatch, li
     jobs.stream_standby(spark, source(), areas, DEFAULT_SEGMENT, table, ckpt)
     land(spark, src, "r2", rest)
     jobs.stream_standby(spark, source(), areas, DEFAULT_SEGMENT, table, ckpt)
-    got = {r.day: r.standby for r in spark.read.parquet(table).collect()}
+    got = {r.day: r.standby for r in tables.latest_snapshot(spark, table)[1].collect()}
     want = {r.day: r.standby for r in marts.standby_daily(
         clean.clean_reserve(raw), areas, DEFAULT_SEGMENT).collect()}
     assert got == want
