@@ -41,6 +41,8 @@ _NO_ID = -(1 << 63)
 #: A place is a start in its text; rows that share their id have a hash of the text above it.
 _START_BITS = 40
 _START = (1 << _START_BITS) - 1
+#: Above a segment's number of windows: set when a window may stand twice in the segment itself.
+_PERIODIC = 1 << 7
 
 _SEGMENTS = "bucket int, anchors binary, hashes binary, ids binary, places binary, sizes binary"
 _SPANS = "id bigint, place bigint, windows int, anchor bigint, crowd bigint"
@@ -48,18 +50,19 @@ _TEXTS = "anchor bigint, id bigint, place bigint, windows int, bytes binary"
 _FIELDS = ("anchors", "hashes", "ids", "places", "sizes")
 
 
-def segments(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, hash, start, windows) of the segments of texts that lie side by side.
+def segments(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, hash, start, windows, periodic) of the segments of texts that lie side by side.
 
     A segment is a run of neighbouring windows of ``MIN_BYTES`` bytes with the same
-    least anchor. Each window of each text is in just one segment.
+    least anchor. Each window of each text is in just one segment. In a ``periodic``
+    one the anchor stands more than once; no window repeats inside any other.
     """
     n = len(data) - MIN_BYTES + 1
     if n <= 0:
-        return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
     run_hash = words.run_hasher(data)
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    least = run_hash(at, at + ANCHOR_BYTES)
+    least = strings = run_hash(at, at + ANCHOR_BYTES)
     reach, wanted = 1, MIN_BYTES - ANCHOR_BYTES + 1
     while 2 * reach <= wanted:
         least = np.minimum(least[:-reach], least[reach:])
@@ -80,7 +83,11 @@ def segments(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts, sizes = starts[ok], sizes[ok]
     if len(sizes) and sizes.max() > SEGMENT_WINDOWS:
         starts, sizes = split(starts, sizes, SEGMENT_WINDOWS)
-    return least[starts], run_hash(starts, starts + sizes + MIN_BYTES - 1), starts, sizes
+    anchors, found = least[starts], np.zeros(len(starts), np.uint8)
+    stops = starts + sizes + MIN_BYTES - ANCHOR_BYTES
+    for k in range(SEGMENT_WINDOWS + MIN_BYTES - ANCHOR_BYTES):
+        found += (starts + k < stops) & (strings[np.minimum(starts + k, stops - 1)] == anchors)
+    return anchors, run_hash(starts, starts + sizes + MIN_BYTES - 1), starts, sizes, found > 1
 
 
 def split(starts: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +138,9 @@ def _cut(buckets: int):
 
         for batch in batches:
             for row, bounds, data in words.pieces(batch.column("text")):
-                anchors, hashes, starts, sizes = segments(bounds, data)
+                anchors, hashes, starts, sizes, periodic = segments(bounds, data)
                 ids, places = _places(batch, row, bounds, starts)
-                held.append((anchors, hashes, ids, places, sizes.astype(np.uint8)))
+                held.append((anchors, hashes, ids, places, (sizes + periodic * _PERIODIC).astype(np.uint8)))
                 n_held += len(anchors)
                 if n_held >= BLOCK_SEGMENTS:
                     yield out()
@@ -160,11 +167,14 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             ids, places, sizes = (np.frombuffer(batch.column(f)[row].as_buffer(), _KINDS[f]) for f in _FIELDS[2:])
             none = np.zeros(len(ids), np.int64)
-            yield from _span_batches(ids, places, sizes, none, none)
+            yield from _span_batches(ids, places, sizes % _PERIODIC, none, none)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated segments (crowd 0), and those that share their anchor with ``crowd`` different ones."""
+    """Repeated segments (crowd 0), and those that are one of ``crowd`` different ones at their anchor.
+
+    The only one at its anchor is left out, unless a window may stand twice in it.
+    """
     held = {f: [] for f in _FIELDS}
     for batch in batches:
         for f in _FIELDS:
@@ -178,9 +188,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begin = np.flatnonzero(group)
     different = np.add.reduceat(first.astype(np.int64), begin)
     crowd = np.where(first, np.repeat(different, np.diff(begin, append=len(order))), 0)
-    keep = np.flatnonzero(crowd != 1)
+    keep = np.flatnonzero((crowd != 1) | (sizes[order] >= _PERIODIC))
     at = order[keep]
-    yield from _span_batches(ids[at], places[at], sizes[at], anchors[at], crowd[keep])
+    yield from _span_batches(ids[at], places[at], sizes[at] % _PERIODIC, anchors[at], crowd[keep])
 
 
 def fine_parts(run_hash, start: int, windows: int, anchor: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

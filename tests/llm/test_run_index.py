@@ -62,6 +62,15 @@ def test_equals_brute_force(spark, crowded):
     assert found(run_index.repeated_passages(docs, crowded)) == brute_force(rows)
 
 
+def test_texts_that_repeat_only_themselves(spark):
+    """Invented texts of one character, or of one short phrase, that no other text holds."""
+    rows = [(k, chr(0x21 + k) * (101 + k)) for k in range(63)]
+    rows += [(100 + k, f"<{k:02d} again> " * (11 + k)) for k in range(12)]
+    rows += [(200, "~" * 227)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(run_index.repeated_passages(docs)) == brute_force(rows)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = " ".join(f"word{k}" for k in range(60))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "x" * 99)], "doc_id long, text string")
