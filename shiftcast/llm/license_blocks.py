@@ -1,10 +1,10 @@
-"""License scans: an exact containment join of text blocks with license notices.
+"""License scans: a join of runs of words with license notices.
 
-A block (a line) matches a notice when it holds most of the notice's words. The
-words of the notices have one global order, rarest in the corpus first. A block
-that matches must hold one of the first few words of the notice, so only blocks
-with such a word are compared; length and position rule out more of them before
-the words are counted. Phrases of consecutive words are looked up as well.
+A run of words, over line breaks too, matches a notice when it is about as long and
+holds most of the notice's words in their order. The words of the notices have one
+global order, rarest in the corpus first. A run that matches must hold one of the
+first few words of the notice, so only the surroundings of such words are compared.
+Phrases of consecutive words are looked up as well.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ NOTICES = {
     "documentation files, to deal in the Software without restriction": "mit",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
 }
-#: A block must hold this part of a notice's distinct words.
+#: A block must hold this part of a notice's words, and be longer than the notice by no more than the same factor.
 MIN_CONTAINMENT = 0.8
 
 _RESULT = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
@@ -67,19 +67,66 @@ def _document_counts(wanted: np.ndarray):
     return run
 
 
-def _scan(notices: list[tuple[str, np.ndarray]], phrases: list[tuple[str, np.ndarray]], min_containment: float):
-    """``notices``: label and distinct words, rarest first."""
-    first_words, need = [], []
-    for _, order in notices:
-        need.append(int(np.ceil(min_containment * len(order) - 1e-9)))
-        first_words.append(order[:len(order) - need[-1] + 1])
-    starters = np.unique(np.concatenate(first_words))
+class _Notice:
+    """A notice to look for. ``rank`` tells how frequent a word is."""
+
+    def __init__(self, label: str, text: str, rank: Mapping[int, int], min_containment: float):
+        hashes = _word_hashes(text)
+        self.label, self.n = label, len(hashes)
+        self.least = int(np.ceil(min_containment * self.n - 1e-9))
+        self.longest = int(self.n / min_containment + 1e-9)
+        self.words = np.array(sorted(set(hashes.tolist()), key=rank.__getitem__), np.uint64)
+        #: A block may miss n - least words, so it holds one of these.
+        self.starters = self.words[:self.n - self.least + 1]
+        #: For each word the places where it stands, counted from the end, as bits.
+        self.bits: dict[int, int] = {}
+        for k, h in enumerate(hashes[::-1].tolist()):
+            self.bits[h] = self.bits.get(h, 0) | 1 << k
+
+    def held(self, block: list[int]) -> tuple[int, int]:
+        """(how many of the notice's words the block has in order, how many of its last words that takes)."""
+        full = (1 << self.n) - 1
+        open_, best, length = full, 0, 0
+        for k, h in enumerate(reversed(block), 1):
+            if h in self.bits:
+                # Each bit that is cleared makes the longest common subsequence one word longer.
+                step = open_ & self.bits[h]
+                open_ = ((open_ + step) | (open_ - step)) & full
+                if self.n - open_.bit_count() > best:
+                    best, length = self.n - open_.bit_count(), k
+        return best, length
+
+    def blocks(self, hashes: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
+        """(start, words held) of the matching blocks of a text that don't overlap. ``near``: where starters stand."""
+        around = np.arange(1 - self.longest, self.longest)
+        region = near[:, None] + around
+        found = np.where((region >= 0) & (region < len(hashes)), hashes[np.clip(region, 0, len(hashes) - 1)], 0)
+        distinct = sum((found == w).any(axis=1).astype(np.int64) for w in self.words)
+        near = near[distinct >= len(self.words) - (self.n - self.least)]
+        ends = np.unique(near[:, None] + np.arange(self.longest))
+        ends = ends[ends < len(hashes)]
+        out: list[tuple[int, int, int]] = []
+        for end in ends[np.isin(hashes[ends], self.words)].tolist():
+            block = hashes[max(0, end + 1 - self.longest):end + 1].tolist()
+            held, length = self.held(block)
+            if held < self.least:
+                continue
+            start = end + 1 - length
+            if not out or start > out[-1][2]:
+                out.append((start, held, end))
+            elif held > out[-1][1]:
+                out[-1] = (start, held, end)
+        return [(start, held) for start, held, _ in out]
+
+
+def _scan(notices: list[_Notice], phrases: list[tuple[str, np.ndarray]]):
+    starters = np.unique(np.concatenate([x.starters for x in notices]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in words.pieces(batch.column("text")):
                 n_rows = len(bounds) - 1
-                hashes, wb, starts, _ = words.word_hashes(bounds, data, _SEPARATORS)
+                hashes, wb, _, _ = words.word_hashes(bounds, data, _SEPARATORS)
                 row_of = np.repeat(np.arange(n_rows), np.diff(wb))
                 places: list[list[tuple[int, str]]] = [[] for _ in range(n_rows)]
                 for label, phrase in phrases:
@@ -93,29 +140,14 @@ def _scan(notices: list[tuple[str, np.ndarray]], phrases: list[tuple[str, np.nda
                     for at in np.flatnonzero(hit):
                         places[row_of[at]].append((int(at - wb[row_of[at]]), label))
 
-                # Blocks: lines. A word's block changes with its row or after a line break.
-                breaks = np.zeros(len(data) + 1, np.int64)
-                np.cumsum(data == 10, out=breaks[1:])
-                change = np.ones(len(hashes) + 1, bool)
-                change[1:-1] = (breaks[starts[1:]] > breaks[starts[:-1]]) | (row_of[1:] != row_of[:-1])
-                block_starts = np.flatnonzero(change)
                 blocks: list[list[dict]] = [[] for _ in range(n_rows)]
                 holders = np.flatnonzero(np.isin(hashes, starters))
-                for b in np.unique(np.searchsorted(block_starts, holders, "right") - 1):
-                    start, stop = block_starts[b], block_starts[b + 1]
-                    block = np.unique(hashes[start:stop])
-                    for (label, order), first, least in zip(notices, first_words, need):
-                        if len(block) < least:
-                            continue
-                        seen = np.flatnonzero(np.isin(first, block))
-                        # Words before the first common one are missing already.
-                        if not len(seen) or len(order) - seen[0] < least:
-                            continue
-                        held = int(np.isin(order, block).sum())
-                        if held >= least:
-                            r = row_of[start]
-                            blocks[r].append({"first_word": int(start - wb[r]), "label": label,
-                                              "containment": held / len(order)})
+                for notice in notices:
+                    near = holders[np.isin(hashes[holders], notice.starters)]
+                    for r in np.unique(row_of[near]):
+                        here = near[np.searchsorted(near, wb[r]):np.searchsorted(near, wb[r + 1])] - wb[r]
+                        blocks[r] += [{"first_word": start, "label": notice.label, "containment": held / notice.n}
+                                      for start, held in notice.blocks(hashes[wb[r]:wb[r + 1]], here)]
                 ids = batch.column("doc_id").slice(row, n_rows).to_pylist()
                 out = []
                 for r in range(n_rows):
@@ -126,7 +158,7 @@ def _scan(notices: list[tuple[str, np.ndarray]], phrases: list[tuple[str, np.nda
                     out.append({"doc_id": ids[r], "n_words": int(wb[r + 1] - wb[r]), "n_base": len(at),
                                 "first_word": min(at, default=None), "last_word": max(at, default=None),
                                 "base_labels": ",".join(base), "labels": ",".join(every), "score": score,
-                                "blocks": blocks[r]})
+                                "blocks": sorted(blocks[r], key=lambda x: x["first_word"])})
                 yield pa.RecordBatch.from_pylist(out, _SCHEMA)
     return run
 
@@ -144,19 +176,19 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, phrases
     Words are runs of letters, digits and non-ASCII characters, with A-Z
     lower-cased. ``n_base`` counts the places of ``phrases``; ``first_word`` and
     ``last_word`` are the smallest and largest word position where one starts,
-    else null. ``blocks`` lists every line that holds at least
-    ``min_containment`` of a notice's distinct words. ``labels`` joins the labels
-    of both. ``score`` is 1 with a phrase, else the best containment, else 0. Null
+    else null. ``blocks`` lists the runs of words that hold at least
+    ``min_containment`` of a notice's words in order and are about as long as the
+    notice; line breaks don't matter. ``labels`` joins the labels of both. ``score`` is 1 with a phrase, else the best containment, else 0. Null
     and empty texts have no words. Every row gets a result, repeated ones too.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hashed = [(label, np.unique(_word_hashes(text))) for text, label in notices.items()]
-    wanted = np.unique(np.concatenate([h for _, h in hashed]))
+    wanted = np.unique(np.concatenate([_word_hashes(text) for text in notices]))
     counted = texts.select("text").mapInArrow(_document_counts(wanted), "word bigint, n bigint")
     counts = np.zeros(len(wanted), np.int64)
     for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect():  # one row for each word of the notices
         counts[r["word"]] = r["n"]
-    ordered = [(label, h[np.argsort(counts[np.searchsorted(wanted, h)], kind="stable")]) for label, h in hashed]
+    rank = dict(zip(wanted.tolist(), counts.tolist()))
+    compared = [_Notice(label, text, rank, min_containment) for text, label in notices.items()]
     looked_up = [(label, _word_hashes(phrase)) for phrase, label in phrases.items()]
-    return texts.mapInArrow(_scan(ordered, looked_up, min_containment), _RESULT)
+    return texts.mapInArrow(_scan(compared, looked_up), _RESULT)

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+import textwrap
 import zipfile
 from collections import Counter, defaultdict
 
@@ -125,6 +126,18 @@ def test_license_phrases_and_notices(spark):
     assert found[4].labels == "bsd" and found[8].labels == ""
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    notices = list(license_blocks.NOTICES.items())
+    wrapped = ["Some code.\n\n" + textwrap.fill(text, 72, initial_indent=" * ", subsequent_indent=" * ") + "\n */\nMore of it."
+               for text, _ in notices]
+    # The words of a notice that are strewn over a long line don't make one.
+    strewn = " and so on for a long while ".join(["released", "under", "the", "mit", "license"])
+    rows = list(enumerate([*wrapped, strewn, "\n".join(wrapped[1:2] * 3)]))
+    found = {r.doc_id: r for r in license_blocks.scan_licenses(frame(spark, rows)).collect()}
+    assert [found[k].labels for k in range(len(notices))] == [label for _, label in notices]
+    assert found[len(notices)].labels == "" and len(found[len(notices) + 1].blocks) == 3
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "12 34 !", None), (-3, "", "fr"), (None, "the and of that", "en")], docs.schema)
