@@ -28,13 +28,20 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met": "bsd",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "Licensed under CC BY 4.0": "cc-by",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "This work is licensed under the GNU General Public License, version 3": "gpl",
+    "Released under the BSD License": "bsd",
     "Released under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files, to deal in the Software without restriction": "mit",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
 }
+#: Words that tell licenses apart. A block must hold those of the notice, whatever else it may miss.
+TELLING = "apache bsd cc commons gnu mit mozilla nc noncommercial".split()
+#: Words that restrict a license. A notice without any doesn't match a block with one.
+RESTRICTIONS = "nc noncommercial sa sharealike nd noderivatives noderivs".split()
 #: A block must hold this part of a notice's words, and be longer than the notice by no more than the same factor.
 MIN_CONTAINMENT = 0.8
 
@@ -78,6 +85,9 @@ class _Notice:
         self.words = np.array(sorted(set(hashes.tolist()), key=rank.__getitem__), np.uint64)
         #: A block may miss n - least words, so it holds one of these.
         self.starters = self.words[:self.n - self.least + 1]
+        self.needed = {words.text_hash(w) for w in TELLING} & set(hashes.tolist())
+        restrictions = {words.text_hash(w) for w in RESTRICTIONS}
+        self.barred = set() if restrictions & set(hashes.tolist()) else restrictions
         #: For each word the places where it stands, counted from the end, as bits.
         self.bits: dict[int, int] = {}
         for k, h in enumerate(hashes[::-1].tolist()):
@@ -109,7 +119,7 @@ class _Notice:
         for end in ends[np.isin(hashes[ends], self.words)].tolist():
             block = hashes[max(0, end + 1 - self.longest):end + 1].tolist()
             held, length = self.held(block)
-            if held < self.least:
+            if held < self.least or not self.needed <= set(block[-length:]) or self.barred & set(block[-length:]):
                 continue
             start = end + 1 - length
             if not out or start > out[-1][2]:
@@ -178,7 +188,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, phrases
     ``last_word`` are the smallest and largest word position where one starts,
     else null. ``blocks`` lists the runs of words that hold at least
     ``min_containment`` of a notice's words in order and are about as long as the
-    notice; line breaks don't matter. ``labels`` joins the labels of both. ``score`` is 1 with a phrase, else the best containment, else 0. Null
+    notice, with its words of ``TELLING``; line breaks don't matter. ``labels``
+    joins the labels of both. ``score`` is 1 with a phrase, else the best containment, else 0. Null
     and empty texts have no words. Every row gets a result, repeated ones too.
     """
     ship_package(docs.sparkSession)

@@ -138,6 +138,16 @@ def test_license_notices_wrapped_over_lines(spark):
     assert found[len(notices)].labels == "" and len(found[len(notices) + 1].blocks) == 3
 
 
+def test_licenses_that_differ_by_a_word(spark):
+    expected = {
+        "Released under the Apache License": "apache", "Released under the BSD License": "bsd", "Released under the Foo License": "",
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY-SA 4.0": "",
+        "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc"}
+    found = license_blocks.scan_licenses(frame(spark, list(enumerate(expected)))).collect()
+    assert {list(expected)[r.doc_id]: r.labels for r in found} == expected
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "12 34 !", None), (-3, "", "fr"), (None, "the and of that", "en")], docs.schema)
