@@ -1,9 +1,11 @@
-"""Benchmark decontamination by templates.
+"""Benchmark decontamination by templates and by plain words.
 
 Numbers, units and names become typed placeholders, so a question asked again
 with other values keeps its template. Windows of template words are hash-joined
 with those of the benchmark. A document is contaminated by an item when it holds
-most of the item's windows and fills its placeholders consistently.
+most of the item's windows and fills its placeholders consistently. Names show by
+capitals and sentence ends, which a copy may lack, so windows of the plain words are
+joined as well; most of these are enough, too.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from shiftcast.session import ship_package
 from shiftcast.sources import tables
 
 WINDOW_WORDS = 5
-#: Windows with fewer plain words say too little and are not compared.
+#: Template windows with fewer plain words say too little and are not compared.
 MIN_PLAIN_WORDS = 2
 #: Part of an item's distinct windows that a document must hold, and of slots that must agree.
 MIN_SHARE = 0.75
@@ -38,7 +40,7 @@ _DIGIT = np.isin(np.arange(256), range(0x30, 0x3A))
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?:\n"])
 _SEPARATORS = words.NOT_ALPHANUMERIC.copy()
 _SEPARATORS[65:91] = False
-_WINDOWS = "id bigint, window bigint, place int, slots array<bigint>"
+_WINDOWS = "id bigint, plain boolean, window bigint, place int, slots array<bigint>"
 
 
 def _counts(mask: np.ndarray) -> np.ndarray:
@@ -73,30 +75,49 @@ def template(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(number, _NUMBER, np.where(unit, _UNIT, out)), plain, word_bounds
 
 
+def merged(typed: np.ndarray, plain: np.ndarray, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, values) of template words, with neighbouring placeholders of one type as one.
+
+    So "Mary Ann" is one name and "37.5" one number. ``values`` are hashes of all their words.
+    """
+    new = np.ones(len(typed), bool)
+    new[1:] = (typed[1:] == plain[1:]) | (typed[1:] != typed[:-1])
+    new[word_bounds[:-1][word_bounds[:-1] < len(typed)]] = True
+    first = np.flatnonzero(new)
+    nth = np.arange(len(typed)) - np.repeat(first, np.diff(first, append=len(typed)))
+    return first, np.add.reduceat(words.mix(plain + nth.astype(np.uint64)), first) if len(first) else plain
+
+
 def _windows(known: np.ndarray | None):
-    """Template windows of each row's text: all of them, or only those whose hash is ``known``."""
+    """Windows of each row's template and plain words: all of them, or only those whose hash is ``known``."""
+    def found(ids: list, is_plain: bool, word: np.ndarray, slot: np.ndarray, values: np.ndarray, places: np.ndarray,
+              word_bounds: np.ndarray) -> pa.RecordBatch:
+        hashes = words.runs(word, WINDOW_WORDS)
+        n = len(hashes)
+        row_of = np.repeat(np.arange(len(word_bounds) - 1), np.diff(word_bounds))
+        ok = np.zeros(0, bool)
+        if n:
+            plain_words = _counts(~slot)
+            ok = plain_words[WINDOW_WORDS:] - plain_words[:-WINDOW_WORDS] >= MIN_PLAIN_WORDS
+            ok &= row_of[:n] == row_of[WINDOW_WORDS - 1:]
+        if n and known is not None:
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            ok &= known[at] == hashes
+        at = np.flatnonzero(ok)
+        slots = [values[k:k + WINDOW_WORDS][slot[k:k + WINDOW_WORDS]].view(np.int64) for k in at]
+        return pa.record_batch([
+            pa.array([ids[r] for r in row_of[at]], pa.int64()), pa.array(np.full(len(at), is_plain)),
+            pa.array(hashes[at].view(np.int64)), pa.array((places[at] - places[word_bounds[row_of[at]]]).astype(np.int32)),
+            pa.array(slots, pa.list_(pa.int64()))], ["id", "plain", "window", "place", "slots"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in words.pieces(batch.column("text")):
                 typed, plain, word_bounds = template(bounds, data)
-                hashes = words.runs(typed, WINDOW_WORDS)
-                slot = typed != plain
-                plain_words = _counts(~slot)
-                n = len(hashes)
-                ok = plain_words[WINDOW_WORDS:] - plain_words[:-WINDOW_WORDS] >= MIN_PLAIN_WORDS if n else np.zeros(0, bool)
-                row_of = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
-                if n:
-                    ok &= row_of[:n] == row_of[WINDOW_WORDS - 1:]
-                if n and known is not None:
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    ok &= known[at] == hashes
-                found = np.flatnonzero(ok)
                 ids = batch.column("id").slice(row, len(bounds) - 1).to_pylist()
-                slots = [plain[k:k + WINDOW_WORDS][slot[k:k + WINDOW_WORDS]].view(np.int64) for k in found]
-                yield pa.record_batch([
-                    pa.array([ids[r] for r in row_of[found]], pa.int64()), pa.array(hashes[found].view(np.int64)),
-                    pa.array((found - word_bounds[row_of[found]]).astype(np.int32)),
-                    pa.array(slots, pa.list_(pa.int64()))], ["id", "window", "place", "slots"])
+                first, values = merged(typed, plain, word_bounds)
+                yield found(ids, False, typed[first], (typed != plain)[first], values, first, np.searchsorted(first, word_bounds))
+                yield found(ids, True, plain, np.zeros(len(plain), bool), plain, np.arange(len(plain)), word_bounds)
     return run
 
 
@@ -104,9 +125,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Contaminated documents: doc_id, item_id, n_windows, n_found, share, slots_agree, first_word.
 
     One row per document and benchmark item that it holds: at least ``MIN_SHARE``
-    of the item's distinct windows are in the text, and as large a part of the
-    placeholders pairs each value of the item with one value of the document.
-    ``first_word`` is where the first common window starts. Null, empty and very
+    of the item's distinct template windows are in the text, and as large a part of
+    the placeholders pairs each value of the item with one value of the document; or
+    at least ``MIN_SHARE`` of its windows of plain words, without regard to case. The
+    figures are those of the larger share. ``first_word`` is where the first common
+    window starts. Null, empty and very
     short texts have no windows and match nothing, on either side. Rows with a
     null id are left out; repeated rows count once.
     """
@@ -121,15 +144,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         known = np.sort(distinct.toPandas()["window"].to_numpy(np.int64).view(np.uint64))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
     found = texts.mapInArrow(_windows(known), _WINDOWS)
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("window").alias("n_windows"))
-    one = items.groupBy(F.col("id").alias("item_id"), "window").agg(F.min("slots").alias("item_slots"))
-    both = (found.groupBy(F.col("id").alias("doc_id"), "window").agg(F.min("place").alias("place"), F.min("slots").alias("slots"))
-            .join(one, "window"))
+    sizes = items.groupBy(F.col("id").alias("item_id"), "plain").agg(F.countDistinct("window").alias("n_windows"))
+    one = items.groupBy(F.col("id").alias("item_id"), "plain", "window").agg(F.min("slots").alias("item_slots"))
+    both = (found.groupBy(F.col("id").alias("doc_id"), "plain", "window")
+            .agg(F.min("place").alias("place"), F.min("slots").alias("slots")).join(one, ["plain", "window"]))
     both = tables.save_and_reload(both, tables.scratch_path(spark, "windows"))
-    held = (both.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found"), F.min("place").alias("first_word"))
-            .join(sizes, "item_id").where(F.col("n_found") >= MIN_SHARE * F.col("n_windows")))
-
-    keys = ["doc_id", "item_id"]
+    keys = ["doc_id", "item_id", "plain"]
+    held = (both.groupBy(*keys).agg(F.count("*").alias("n_found"), F.min("place").alias("first_word"))
+            .join(sizes, ["item_id", "plain"]).where(F.col("n_found") >= MIN_SHARE * F.col("n_windows")))
     pairs = (both.select(*keys, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
              .groupBy(*keys, F.col("s.item_slots").alias("asked"), F.col("s.slots").alias("given")).count())
 
@@ -138,7 +160,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .groupBy(*keys).agg((F.sum("top") / F.sum("all")).alias(side)))
 
     agreed = agreeing("asked").join(agreeing("given"), keys).select(*keys, F.least("asked", "given").alias("agree"))
+    share = F.col("n_found") / F.col("n_windows")
+    figures = F.struct("n_windows", "n_found", share.alias("share"), "slots_agree", "first_word")
     return (held.join(agreed, keys, "left").withColumn("slots_agree", F.coalesce("agree", F.lit(1.0)))
             .where(F.col("slots_agree") >= MIN_SHARE)
-            .select("doc_id", "item_id", "n_windows", "n_found", (F.col("n_found") / F.col("n_windows")).alias("share"),
-                    "slots_agree", "first_word"))
+            .groupBy("doc_id", "item_id").agg(F.max_by(figures, F.struct(share, ~F.col("plain"))).alias("best"))
+            .select("doc_id", "item_id", "best.*"))

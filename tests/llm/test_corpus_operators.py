@@ -170,6 +170,16 @@ def test_questions_asked_again_with_other_values(spark):
     assert template_leaks.benchmark_leaks(frame(spark, []), benchmark.limit(0)).count() == 0
 
 
+def test_copies_without_capitals_or_punctuation(spark):
+    item = ("A train leaves the old station at 40 km per hour while Anna walks 12 miles along the river before noon. "
+            "Later Peter sees her. How far did Anna walk?")
+    rows = [(1, item.lower()), (2, item.upper()), (3, re.sub(r"[.?]", "", item)),
+            (4, item.replace("Anna", "Mary Ann").replace("40", "37.5")), (5, "Nothing of the kind is asked here. " * 5)]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    leaks = template_leaks.benchmark_leaks(frame(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in leaks) == [(k, 7, 0) for k in range(1, 5)]
+
+
 def test_shards_have_exact_sizes(spark):
     ids = [(k, None) for k in range(1000)] + [(None, None), (5, None), (5, None)]
     found = exact_shards.shuffled_shards(frame(spark, ids).select("doc_id", "n"), 7).collect()
