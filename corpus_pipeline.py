@@ -19,9 +19,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep one row: that with the smallest id.
+
+    Rows are told apart by all their columns, since ids may repeat or be null. A
+    null id comes after all others; exact repeats of a row are dropped.
+    """
+    # Hashes skip nulls, so these are hashed as flags.
+    keyed = docs.withColumn("_row", F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]))
+    if not keyed.groupBy("_row").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["_row"])
+    groups = ngram_join.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("k.doc_id").isNull().alias("no_id"), "k.doc_id", "k._row")).alias("first")
+    kept = (groups.alias("g").join(keyed.select("doc_id", "_row").alias("k"), F.col("g.doc_id") == F.col("k._row"))
+            .groupBy("g.component_id").agg(first).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,3 +12,12 @@ def test_stages_follow_each_other(spark, sf_small):
     ids = [r.doc_id for r in out.select("doc_id").collect()]
     assert 0.3 * docs.count() < len(ids) == len(set(ids))
     assert out.join(docs, ["doc_id", "text"], "left_semi").count() == len(ids)
+
+
+def test_one_copy_is_kept_whatever_the_ids(spark):
+    """Invented texts on repeated, shared and null ids."""
+    first, second, third = (" ".join(f"{w}{k}" for k in range(40)) for w in "abc")
+    rows = [(1, first), (1, first), (2, first + " more"), (3, first), (3, second), (None, first), (None, third), (None, third), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (3, second), (None, third), (4, None)], key=str)
