@@ -17,7 +17,7 @@ from shiftcast.sources import tables
 
 #: Jaccard similarity in percent from which on a later line is removed.
 PERCENT = 80
-#: Shorter lines, such as headings and brackets, stay.
+#: Shorter lines without a letter or digit, such as brackets, stay.
 MIN_CHARS = 20
 #: Words are hashed into so many counters to rank them by rarity. Any order gives the same result.
 COUNTERS = 1 << 18
@@ -31,7 +31,7 @@ def _lines(text: Column) -> Column:
 
 
 def _judged(line: Column) -> Column:
-    return F.length(F.btrim(line, F.lit(SPACE))) >= MIN_CHARS
+    return (F.length(F.btrim(line, F.lit(SPACE))) >= MIN_CHARS) | line.rlike(r"[\p{L}\p{N}]")
 
 
 def word_set(line: Column) -> Column:
@@ -93,7 +93,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``removed`` lists the numbers, from 0, of the lines whose set of words has a
     Jaccard similarity of at least ``PERCENT`` percent with an earlier line: one of a
     document with a smaller id, or further up. Lines count as they are in the input,
-    removed or not. Lines of fewer than ``MIN_CHARS`` characters stay.
+    removed or not. Lines of fewer than ``MIN_CHARS`` characters stay if they have no
+    letter or digit.
 
     Null and empty texts have one empty line. A null doc_id counts as smaller than any
     other. Rows that share an id are taken as one document with the lines of each, in

@@ -13,7 +13,7 @@ def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, list[int]]:
         out[doc_id] = []
         for k, line in enumerate((text or "").split("\n")):
             words = set(line.lower().split())
-            if len(line.strip()) < line_join.MIN_CHARS:
+            if len(line.strip()) < line_join.MIN_CHARS and not any(c.isalnum() for c in line):
                 continue
             if any(100 * len(words & w) >= line_join.PERCENT * len(words | w) for w in before):
                 out[doc_id].append(k)
@@ -49,6 +49,11 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in left.collect()} == expected
 
 
+def test_short_lines(spark):
+    docs = spark.createDataFrame([(1, "Read more\n}\n谢谢\n\n7"), (2, "}\nread more\n谢谢\n\nRead this\n7")], "doc_id long, text string")
+    assert {r.doc_id: sorted(r.removed) for r in line_join.repeated_lines(docs).collect()} == {1: [], 2: [1, 2, 5]}
+
+
 def test_repeated_rows_and_null_ids(spark):
     line = "one two three four five six seven"
     docs = spark.createDataFrame([(1, line), (1, line), (2, line), (None, "other words stand on this line")],
