@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.llm import (exact_shards, language_id, license_blocks, line_join, ngram_join, pfair_mixing, quality_ratio,
-                           run_index, template_leaks, web_archives)
+                           run_index, template_leaks, web_archives, word_bpe)
 from shiftcast.sources import tables
 
 
@@ -74,3 +76,17 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language that each document's text is in."""
     return language_id.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids and the text that they decode to, as counts and digests.
+
+    The folder of ``byte_bpe_50k.json`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoded = word_bpe.encode(_table(spark, data_dir, "documents"), definition)
+    return word_bpe.decode(encoded, word_bpe.pieces(spark, definition)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
