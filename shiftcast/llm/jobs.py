@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.llm import (exact_shards, language_id, license_blocks, line_join, ngram_join, pfair_mixing, quality_ratio,
-                           run_index, template_leaks, web_archives, word_bpe)
+                           run_index, template_leaks, token_alignment, web_archives, word_bpe)
 from shiftcast.sources import tables
 
 
@@ -78,13 +78,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(_table(spark, data_dir, "documents"))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's token ids and the text that they decode to, as counts and digests.
+def _tokenizer_file(folder: str | None, name: str) -> bytes:
+    """A tokenizer's file; the folder defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
-    The folder of ``byte_bpe_50k.json`` defaults to the environment variable TOKENIZER_DIR.
-    """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens of two tokenizers line up, and how common these links are in the corpus."""
+    return token_alignment.alignment_support(
+        _table(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json").decode(),
+        _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids and the text that they decode to, as counts and digests."""
+    definition = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json").decode()
     encoded = word_bpe.encode(_table(spark, data_dir, "documents"), definition)
     return word_bpe.decode(encoded, word_bpe.pieces(spark, definition)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from shiftcast.session import ship_package
 
 #: Parts of the word table. A task holds the distinct words of one part at a time.
-PARTS = 1024
+PARTS = 256
+#: Words that a task remembers of one part before it starts afresh.
+HELD_WORDS = 4_000_000
 #: Distinct words, and words in all, after which a task passes on what it has.
 BLOCK_WORDS = 500_000
 BLOCK_PLACES = 6_000_000
@@ -48,7 +50,8 @@ def split_words(text: str) -> list[str]:
     """
     if "\0" in text or _RARE_SPACE.search(text):
         return _BEFORE_SPACE.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+    words = text.replace(" ", "\0 ").split("\0")
+    return words if words[0] else words[1:]
 
 
 @lru_cache(maxsize=4)
@@ -64,20 +67,35 @@ def load_tokenizer(definition: str, plain: bool = False):
     return tokenizer
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """32-bit numbers, compressed; equal bytes of all numbers stand together."""
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=7).compress(data, asbytes=True)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+def _unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def packed(*values: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes, compressed; equal bytes of all numbers stand together."""
+    return _squeezed(np.concatenate(values).astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes())
+
+
+def unpacked(data: bytes, width: int = 4) -> np.ndarray:
+    """What ``packed`` was given."""
+    planes = np.frombuffer(_unsqueezed(data), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
+
+
+def spans(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of the ranges that start at ``first``, one range after the other."""
+    return np.arange(length.sum()) + np.repeat(first - (np.cumsum(length) - length), length)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as places in a word list (part -1), and the list itself, cut into parts."""
+    """Texts as places in a word list (part -1), and the list itself, cut into parts.
+
+    The most frequent words come first, since low places pack well.
+    """
     from pyspark import TaskContext
 
     block = TaskContext.get().partitionId() << 32
@@ -88,15 +106,17 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known.default_factory = known.__len__
 
     def out() -> Iterator[pa.RecordBatch]:
-        words = np.array(list(known), object)
-        part = np.array([zlib.crc32(w.encode()) % PARTS for w in known], np.int32)
-        order = np.argsort(part, kind="stable")
+        seen = np.concatenate(places)
+        order = np.argsort(-np.bincount(seen), kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        yield pa.record_batch([[block], [-1], [_packed(place[np.concatenate(places)])], [docs], [lengths]], schema)
-        cuts = np.searchsorted(part[order], np.arange(PARTS + 1))
+        words = np.array(list(known), object)[order]
+        part = np.array([zlib.crc32(w.encode()) % PARTS for w in words])
+        yield pa.record_batch([[block], [-1], [packed([len(part)], part, place[seen])], [docs], [lengths]], schema)
+        dealt = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[dealt], np.arange(PARTS + 1))
         full = np.flatnonzero(np.diff(cuts))
-        lists = [json.dumps(words[order[cuts[p]:cuts[p + 1]]].tolist(), ensure_ascii=False).encode() for p in full]
+        lists = [_squeezed(json.dumps(words[dealt[cuts[p]:cuts[p + 1]]].tolist(), ensure_ascii=False).encode()) for p in full]
         none = [None] * len(full)
         yield pa.record_batch([pa.array([block] * len(full)), pa.array(full.astype(np.int32)), pa.array(lists, pa.binary()),
                                pa.array(none, schema.types[3]), pa.array(none, schema.types[4])], schema)
@@ -125,18 +145,18 @@ def _encoded(definition: str):
         held = None
         for batch in batches:
             data = []
-            for part, packed in zip(batch.column("part").to_pylist(), batch.column("data")):
+            for part, listed in zip(batch.column("part").to_pylist(), batch.column("data")):
                 if part < 0:
-                    data.append(packed.as_py())
+                    data.append(listed.as_py())
                     continue
-                if part != held:
+                if part != held or len(ids) > HELD_WORDS:
                     ids, held = {}, part
-                words = json.loads(packed.as_py())
+                words = json.loads(_unsqueezed(listed.as_py()))
                 new = [w for w in words if w not in ids]
                 ids.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))))
                 found = [ids[w] for w in words]
                 counts = np.fromiter(map(len, found), np.int64, len(found))
-                data.append(_packed(np.concatenate([[len(found)], counts, *found])))
+                data.append(packed([len(found)], counts, *found))
             yield batch.set_column(2, "data", pa.array(data, pa.binary()))
     return run
 
@@ -146,7 +166,8 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places, texts, counts, ids, block = np.zeros(0, np.int64), None, [], [], None
 
     def out() -> Iterator[pa.RecordBatch]:
-        of_word, values = np.concatenate(counts), np.concatenate(ids).astype(np.int32)
+        none = np.zeros(0, np.int64)
+        of_word, values = np.concatenate([none, *counts]), np.concatenate([none, *ids]).astype(np.int32)
         first = np.cumsum(of_word) - of_word
         docs, lengths = texts
         bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -156,7 +177,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = max(row + 1, int(np.searchsorted(tokens, tokens[row] + BATCH_TOKENS, "right")) - 1)
             here = places[bounds[row]:bounds[stop]]
             n = of_word[here]
-            at = np.arange(n.sum()) + np.repeat(first[here] - (np.cumsum(n) - n), n)
+            at = spans(first[here], n)
             ends = pa.array((tokens[row:stop + 1] - tokens[row]).astype(np.int32))
             yield pa.record_batch([docs.slice(row, stop - row), pa.ListArray.from_arrays(ends, pa.array(values[at]))],
                                   ["doc_id", "ids"])
@@ -166,13 +187,17 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, (of, part, data) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("block", "part", "data")])):
             if of != block and texts:
                 yield from out()
-            numbers = _unpacked(data)
+            numbers = unpacked(data)
+            n_words, numbers = numbers[0], numbers[1:]
             if part < 0:
-                places, block, counts, ids = numbers, of, [], []
+                block, counts, ids = of, [], []
+                listed = np.empty(n_words, np.int64)
+                listed[np.argsort(numbers[:n_words], kind="stable")] = np.arange(n_words)
+                places = listed[numbers[n_words:]]
                 texts = [batch.column("docs")[k].values, batch.column("lengths")[k].values.to_numpy()]
             else:
-                counts.append(numbers[1:numbers[0] + 1])
-                ids.append(numbers[numbers[0] + 1:])
+                counts.append(numbers[:n_words])
+                ids.append(numbers[n_words:])
     if texts:
         yield from out()
 
@@ -201,7 +226,7 @@ def pieces(spark: SparkSession, definition: str) -> DataFrame:
     return spark.createDataFrame([(i, of.get(i, "")) for i in range(max(of) + 1)], "id int, piece string")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in pieces: printable ones for themselves, the others from U+0100 on."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in own]
@@ -218,7 +243,7 @@ def decode(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("id", "piece")))
     ordered = vocabulary.agg(F.transform(in_order, lambda x: x.piece).alias("pieces"))
     # translate() can't give byte 0, so its letter is replaced afterwards.
-    letters = {letter: byte for letter, byte in _byte_letters().items() if byte}
+    letters = {letter: byte for letter, byte in byte_letters().items() if byte}
     spelled = F.array_join(F.transform("ids", lambda i: F.get(F.col("_pieces"), i)), "")
     plain = F.replace(F.translate(spelled, "".join(letters), "".join(map(chr, letters.values()))), F.lit("\u0100"), F.lit("\0"))
     return (encoded.withColumn("_pieces", ordered.scalar())
