@@ -1,7 +1,7 @@
 """Byte-pair encoding of a whole corpus through a table of its distinct words.
 
-A byte-level BPE vocabulary never joins a word to the white space after it, so a
-text's ids are those of its words in a row. Tasks split their texts into words and
+Byte-level BPE never joins a word to the space after it, so a text's ids are those of
+its words in a row. Tasks split their texts into words and
 keep each text as a row of places in the task's word list. The lists are dealt over
 the cluster by a hash of the word, where every distinct word is encoded once, and the
 ids come back to the texts by place. Text is read back by joining ids to the pieces
@@ -39,6 +39,10 @@ BATCH_TOKENS = 1_000_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _RARE_SPACE = re.compile(f"[{_WHITE}] ")
 _BEFORE_SPACE = re.compile(f"(?<=[^{_WHITE}])(?= )")
+# Letters and digits that a full stop or comma after them never joins.
+_PLAIN = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+_RARE_MARK = re.compile(f"[{_WHITE}] |[^{_PLAIN}][.,]|^[.,]")
+_BEFORE_SPACE_OR_MARK = re.compile(f"(?<=[^{_WHITE}])(?= )|(?<=[{_PLAIN}])(?=[.,])")
 
 _LISTS = "block bigint, part int, data binary, docs array<bigint>, lengths array<int>"
 
@@ -54,6 +58,17 @@ def split_words(text: str) -> list[str]:
     return words if words[0] else words[1:]
 
 
+def split_words_and_marks(text: str) -> list[str]:
+    """As ``split_words``, and before a full stop or comma that follows a letter or digit.
+
+    The list of distinct words is shorter. Other tokenizers may join such marks to the word.
+    """
+    if "\0" in text or _RARE_MARK.search(text):
+        return _BEFORE_SPACE_OR_MARK.split(text)
+    words = text.replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
+    return words if words[0] else words[1:]
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(definition: str, plain: bool = False):
     """The tokenizer of a JSON definition; with ``plain``, special tokens in a text are ordinary text."""
@@ -123,7 +138,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            words = split_words(text.as_py() or "")
+            words = split_words_and_marks(text.as_py() or "")
             docs.append(doc_id)
             lengths.append(len(words))
             places.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))

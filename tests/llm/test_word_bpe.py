@@ -35,6 +35,7 @@ def test_ids_are_those_of_the_whole_text(spark, definition, monkeypatch):
         monkeypatch.setattr(word_bpe, "BATCH_TOKENS", tokens)
         assert sorted(map(tuple, word_bpe.encode(docs, definition).collect()), key=str) == expected
     assert word_bpe.encode(docs.limit(0), definition).collect() == []
+    assert [r.ids for r in word_bpe.encode(docs.where("text = ''"), definition).collect()] == [[]]
 
 
 def test_decoding_gives_the_text_back(spark, definition):
