@@ -15,6 +15,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,11 @@ PARTS = 128
 #: Tasks that share the counting, and later the look-ups, of one part.
 SHARES = 8
 #: Distinct words, and words in all, after which a task passes on what it has.
-BLOCK_WORDS = 300_000
-BLOCK_PLACES = 4_000_000
-#: Words that are aligned, and words of documents that are counted, at once.
-SLICE = 400_000
+BLOCK_WORDS = 200_000
+BLOCK_PLACES = 3_000_000
+#: Words that are encoded at once, and words of documents whose links are counted at once.
+ENCODED = 20_000
+COUNTED = 400_000
 
 _DOC = pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                   ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("n_words", pa.int64())])
@@ -61,16 +63,22 @@ class _Pair:
                         for i, p in enumerate(self.b.id_to_piece(i) for i in range(self.b.get_piece_size()))]
         self.size_b = np.array([len(x) for x in self.bytes_b])
         self.space = self.b.piece_to_id("▁")
+        ids = range(max(len(self.size_a), len(self.size_b)))
+        self.marked = np.array([[f"{i},", f"{i}|", f"{i};"] for i in ids], object)
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both; those of a word that the second can't spell are empty."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both, and how many each word has; a word that the second can't spell has none."""
         a = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
         # The second puts a space before each text by itself.
-        b = [ids if len(w) > 1 else [self.space] for w, ids in zip(words, self.b.encode([w[1:] for w in words], num_threads=1))]
-        for k, (word, ids) in enumerate(zip(words, b)):
-            if b"".join([self.bytes_b[i] for i in ids]) != word.encode():
-                a[k], b[k] = [], []
-        return a, b
+        b = self.b.encode([w[1:] for w in words], num_threads=1)
+        if " " in words:
+            b = [ids if len(w) > 1 else [self.space] for w, ids in zip(words, b)]
+        if b"".join([self.bytes_b[i] for i in chain.from_iterable(b)]) != "".join(words).encode():
+            for k, (word, ids) in enumerate(zip(words, b)):
+                if b"".join([self.bytes_b[i] for i in ids]) != word.encode():
+                    a[k], b[k] = [], []
+        return (*[np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b)],
+                *[np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b)])
 
 
 @lru_cache(maxsize=2)
@@ -79,34 +87,29 @@ def _loaded(byte_level: str, piece_model: bytes) -> _Pair:
 
 
 class _Words:
-    """Distinct words with their groups and links; word k has the links [ends[k - 1], ends[k])."""
+    """Words with their groups, written as ``1,2|7;3|8;``, their figures and their links."""
 
     def __init__(self, pair: _Pair, words: list[str]):
         self.groups: list[str] = []
         figures, pairs, times, n_pairs = [], [], [], []
-        for at in range(0, len(words), SLICE):
-            a_lists, b_lists = pair.encode(words[at:at + SLICE])
-            n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a_lists, b_lists))
-            a, b = (np.fromiter((i for x in lists for i in x), np.int64) for lists in (a_lists, b_lists))
+        for at in range(0, len(words), ENCODED):
+            a, b, n_a, n_b = pair.encode(words[at:at + ENCODED])
             # Words are as long in one as in the other, so all can be aligned as one text.
             end_a, end_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
             cuts = np.intersect1d(end_a, end_b, assume_unique=True)
             group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
             in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
-            word_of = np.repeat(np.arange(len(n_a)), n_a)[np.cumsum(in_a) - 1] if len(cuts) else np.zeros(0, np.int64)
+            word_of = np.repeat(np.arange(len(n_a)), n_a)[np.cumsum(in_a) - 1]
             n_groups = np.bincount(word_of, minlength=len(n_a))
             links = np.bincount(word_of, weights=in_a * in_b, minlength=len(n_a)).astype(np.int64)
             figures.append(np.stack([n_a, n_b, n_groups, links]))
-            texts_a, texts_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-            ends = zip(np.cumsum(in_a).tolist(), np.cumsum(in_b).tolist())
-            texts, i, j = [], 0, 0
-            for next_i, next_j in ends:
-                texts.append(f"{','.join(texts_a[i:next_i])}|{','.join(texts_b[j:next_j])}")
-                i, j = next_i, next_j
-            k = 0
-            for n in n_groups.tolist():
-                self.groups.append(";".join(texts[k:k + n]))
-                k += n
+            # All ids in the order of the written groups, each with the mark that follows it.
+            written = np.empty(len(a) + len(b), object)
+            last_a, last_b = np.append(group_a[1:] != group_a[:-1], True), np.append(group_b[1:] != group_b[:-1], True)
+            written[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = pair.marked[a, last_a[:len(a)].astype(int)]
+            written[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = pair.marked[b, 2 * last_b[:len(b)]]
+            written, ends = written.tolist(), np.cumsum(n_a + n_b).tolist()
+            self.groups += ["".join(written[i:j]) for i, j in zip([0, *ends], ends)]
             # An id that stands several times in a group is paired once, with the number of its links.
             left, times_a = np.unique(group_a << 32 | a, return_counts=True)
             right, times_b = np.unique(group_b << 32 | b, return_counts=True)
@@ -139,7 +142,7 @@ def _aligned(byte_level: str, piece_model: bytes):
             for k, (doc_id, places_of) in enumerate(zip(docs, places)):
                 if unspelled[places_of].any():
                     places[k] = places_of = places_of[:0]
-                sha = hashlib.sha256(";".join([words.groups[p] for p in places_of.tolist()]).encode()).hexdigest()
+                sha = hashlib.sha256("".join([words.groups[p] for p in places_of.tolist()])[:-1].encode()).hexdigest()
                 rows.append((doc_id, *words.figures[:, places_of].sum(axis=1).tolist(), sha if len(places_of) else "",
                              len(places_of)))
             # Pairs are numbered by part, in the order in which the answers will come.
@@ -155,7 +158,7 @@ def _aligned(byte_level: str, piece_model: bytes):
             doc_of = np.repeat(np.arange(len(places)), [len(p) for p in places])
             cuts, at = np.searchsorted(doc_of, np.arange(len(places) + 1)), 0
             while at < len(places):
-                stop = max(at + 1, int(np.searchsorted(cuts, cuts[at] + SLICE, "right")) - 1)
+                stop = max(at + 1, int(np.searchsorted(cuts, cuts[at] + COUNTED, "right")) - 1)
                 here = slice(cuts[at], cuts[stop])
                 once = np.unique(doc_of[here] << 32 | every[here])
                 n = words.n_pairs[once & 0xFFFFFFFF]
@@ -412,7 +415,7 @@ def aligned_groups(docs: DataFrame, byte_level: str, piece_model: bytes) -> Data
                 groups = []
                 if words and found.figures[0].all():
                     groups = [dict(zip("ab", ([int(i) for i in side.split(",")] for side in g.split("|"))))
-                              for w in found.groups for g in w.split(";")]
+                              for w in found.groups for g in w[:-1].split(";")]
                 yield pa.record_batch([pa.array([doc_id], pa.int64()), pa.array([groups], kind)], ["doc_id", "groups"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

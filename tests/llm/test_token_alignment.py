@@ -70,7 +70,8 @@ def test_figures_are_those_of_whole_texts(spark, files, monkeypatch):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_a int").repartition(3)
     for words, at_once in ((300_000, 400_000), (50, 20)):
         monkeypatch.setattr(token_alignment, "BLOCK_WORDS", words)
-        monkeypatch.setattr(token_alignment, "SLICE", at_once)
+        monkeypatch.setattr(token_alignment, "ENCODED", at_once)
+        monkeypatch.setattr(token_alignment, "COUNTED", at_once)
         assert sorted(map(tuple, token_alignment.alignment_support(docs, *files).collect()), key=str) == expected
     groups = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in token_alignment.aligned_groups(
         spark.createDataFrame(list(enumerate(texts[:300] + [None])), "doc_id long, text string"), *files).collect()}
