@@ -19,7 +19,7 @@ from shiftcast.functions.metrics import headcount
 from shiftcast.operators import evaluate, models, ols, series
 from shiftcast.plans import inputs
 from shiftcast.plans.loading import standby_daily_frame
-from shiftcast.sources import tables
+from shiftcast.sources import extracts, tables
 
 SEG, CAL = DEFAULT_SEGMENT, DEFAULT_CALENDAR
 KEYS = list(SERIES_KEYS)
@@ -166,7 +166,7 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
 
 def model_table_path(spark: SparkSession, data_dir: str) -> str:
     """The model table of one data source as it is now: new rows lead to new fits."""
-    tag = tables.content_tag(spark, *(f"{data_dir.rstrip('/')}/{t}.parquet" for t in ("roster_extract", "model_specs")))
+    tag = extracts.content_tag(spark, data_dir, ("roster_extract", "model_specs"))
     return tables.table_path(spark, f"models/{tag}")
 
 

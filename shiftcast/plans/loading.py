@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from shiftcast.config import DEFAULT_CALENDAR, DEFAULT_SEGMENT
-from shiftcast.operators import marts
+from shiftcast.operators import clean, marts
 from shiftcast.plans import inputs
-from shiftcast.sources import delimited, tables
+from shiftcast.sources import delimited, extracts, tables
 
 SEG, CAL = DEFAULT_SEGMENT, DEFAULT_CALENDAR
 
@@ -113,6 +113,26 @@ def export_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.orderBy("day")
 
 
+def load_delimited_extracts(spark: SparkSession, data_dir: str, database: str = "staffing") -> DataFrame:
+    """Load ``;``-separated extracts into named tables of ``database``; return the roster, read by name.
+
+    The tables ``roster``, ``reserve``, ``area_sites`` and ``area_mean_salary`` replace those of
+    earlier loads. All headers are checked before the first table is written.
+    """
+    def raw(name: str, columns: tuple[str, ...]) -> DataFrame:
+        text = extracts.read_delimited_extract(spark, f"{data_dir.rstrip('/')}/{name}.csv")
+        return extracts.typed(extracts.require_columns(text, columns, name))
+
+    loaded = {
+        "roster": clean.clean_roster(raw("roster_extract", extracts.ROSTER_COLUMNS)),
+        "reserve": clean.clean_reserve(raw("reserve_extract", extracts.RESERVE_COLUMNS)),
+        "area_sites": clean.clean_areas(raw("area_sites", extracts.AREA_COLUMNS)),
+        "area_mean_salary": marts.area_mean_salary(
+            clean.clean_payroll(raw("payroll_extract", extracts.PAYROLL_COLUMNS)), SEG),
+    }
+    return {name: tables.save_named(df, database, name) for name, df in loaded.items()}["roster"]
+
+
 def standby_by_key_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standby posts per area, shift, role and day, all keys."""
     return marts.standby_by_key_daily(inputs.reserve(spark, data_dir))

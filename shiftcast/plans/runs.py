@@ -32,7 +32,7 @@ def _tag(data_dir: str) -> str:
 def _content(spark: SparkSession, data_dir: str) -> str:
     """Names the extracts as they are now, so that a run after new rows starts afresh."""
     names = ("roster_extract", "reserve_extract", "area_sites", "payroll_extract", "model_specs")
-    return tables.content_tag(spark, *(f"{data_dir.rstrip('/')}/{n}.parquet" for n in names))
+    return extracts.content_tag(spark, data_dir, names)
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shiftcast.sources.extracts import MissingColumnsError
+from shiftcast.sources.extracts import DELIMITED_TEXT, MissingColumnsError
 
-#: Text keeps its outer blanks and tabs.
-KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -23,17 +21,17 @@ def export_delimited(df: DataFrame, path: str, order_by: list[str], sep: str = "
     ordered = df.orderBy(*order_by)
     if single_file:
         ordered = ordered.coalesce(1)
-    (ordered.write.mode("overwrite").options(header=True, sep=sep, **KEEP_BLANKS)
+    (ordered.write.mode("overwrite").options(header=True, sep=sep, **DELIMITED_TEXT)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
     """Read an export with a declared schema; fail if the header lacks a column."""
-    header = spark.read.option("header", False).option("sep", sep).csv(path).limit(1).collect()
+    header = spark.read.options(header=False, sep=sep, **DELIMITED_TEXT).csv(path).limit(1).collect()
     names = [] if not header else [c for c in header[0] if c is not None]
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise MissingColumnsError(f"export at {path} lacks columns: {', '.join(missing)}")
-    return (spark.read.options(header=True, sep=sep, **KEEP_BLANKS).option("enforceSchema", False)
+    return (spark.read.options(header=True, sep=sep, multiLine=True, **DELIMITED_TEXT).option("enforceSchema", False)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
             .schema(schema).csv(path))

@@ -37,12 +37,24 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "input")
     return df
 
 
+def location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder of the extract ``name``: ``.parquet``, or else ``.csv`` if only that exists."""
+    path = f"{data_dir.rstrip('/')}/{name}"
+    only_text = not tables.path_exists(spark, f"{path}.parquet") and tables.path_exists(spark, f"{path}.csv")
+    return f"{path}.csv" if only_text else f"{path}.parquet"
+
+
+def content_tag(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A short name for what these extracts hold now, whatever their format."""
+    return tables.content_tag(spark, *(location(spark, data_dir, n) for n in names))
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the extract ``name`` from ``data_dir``: Parquet, or else ``;``-separated text."""
-    path = f"{data_dir.rstrip('/')}/{name}"
-    if not tables.path_exists(spark, f"{path}.parquet") and tables.path_exists(spark, f"{path}.csv"):
-        return typed(read_delimited_extract(spark, f"{path}.csv"))
-    return spark.read.parquet(f"{path}.parquet")
+    path = location(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return typed(read_delimited_extract(spark, path))
+    return spark.read.parquet(path)
 
 
 #: Columns that extracts carry as values rather than text.
@@ -58,16 +70,27 @@ def typed(text: DataFrame) -> DataFrame:
     return out
 
 
+#: Text keeps its outer blanks and tabs; a quote inside quotes is doubled, so backslashes are plain text.
+DELIMITED_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+
 def read_delimited_extract(spark: SparkSession, path: str, sep: str = ";",
-                           encoding: str = "UTF-8") -> DataFrame:
+                           encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """Read a delimited export with header, every column as text.
 
     No sentinel is mapped to null here: the exact text ``NULL`` carries
-    meaning for the count columns and is handled by the cleaning step.
+    meaning for the count columns and is handled by the cleaning step. A field
+    without any characters is null, quoted or not. Part files whose headers differ
+    fail. Quoted values may hold line breaks, so one task reads each file; a large
+    export that has none is split among tasks with ``line_breaks=False``.
     """
-    return (spark.read.option("header", True).option("sep", sep)
-            .options(encoding=encoding, inferSchema=False, ignoreLeadingWhiteSpace=False,
-                     ignoreTrailingWhiteSpace=False).csv(path))
+    text = (spark.read.options(header=True, sep=sep, encoding=encoding, inferSchema=False, enforceSchema=False,
+                               multiLine=line_breaks, **DELIMITED_TEXT).csv(path))
+    return without_empty_texts(text)
+
+
+def without_empty_texts(text: DataFrame) -> DataFrame:
+    return text.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns))
 
 
 def roster_extract(spark: SparkSession, data_dir: str) -> DataFrame:

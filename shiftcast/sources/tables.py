@@ -84,6 +84,20 @@ def save_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = N
     return out.select(*df.columns)
 
 
+def save_named(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Replace the table ``database.name`` in the session's catalog and return it, read by name.
+
+    The database is created if it is missing. Each version has its own folder, so
+    results that read an earlier one stay readable.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_root(spark)}/databases/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
+    (df.write.mode("overwrite").option("path", f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+     .saveAsTable(f"`{database}`.`{name}`"))
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
