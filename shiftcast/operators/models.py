@@ -2,10 +2,10 @@
 
 Plan shape:
 
-1. ``series_windows`` collects each series once into a day-ordered array
-   over the days some window reaches (bounded by the origins and the longest
-   ``window_days`` of the candidate table, not by data volume), then slices
-   one window per candidate and origin from it after the shuffle.
+1. ``array_windows`` slices one window per candidate and origin from each
+   series' array, which holds the days that some window reaches (bounded by
+   the origins and the longest ``window_days`` of the candidate table, not by
+   data volume).
 2. ``fit_windows`` runs the NumPy likelihood kernel with ``mapInPandas``
    over an explicit hash repartition on the series key, so the CPU-heavy fits
    spread over all executors even when the input is only a few megabytes.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcast.operators import ar_kernel
+from shiftcast.operators.series import as_arrays
 from shiftcast.session import ship_package
 
 MAX_SPEC_ROWS = 10_000
@@ -39,40 +40,33 @@ def candidate_specs(specs: DataFrame, selected_only: bool = True) -> DataFrame:
     return specs.where(chosen).select("measure", "label", "window_days", F.when(~F.col("auto"), F.col("lags")).alias("lags"))
 
 
-def series_windows(series: DataFrame, specs: DataFrame, keys: Sequence[str],
-                   origins: Sequence[dt.date]) -> DataFrame:
+def array_windows(arrays: DataFrame, specs: DataFrame, keys: Sequence[str],
+                  origins: Sequence[dt.date]) -> DataFrame:
     """One row per key, measure, candidate and origin with the window array.
 
     The window of a candidate with ``window_days = w`` at origin ``o`` holds
-    the days (o - w, o], in day order. Each series is shuffled once, as one
-    day-ordered array over the days some window can reach (bounded by the
-    origins and the longest window, not by data volume); the windows of every
-    candidate and origin are then sliced from it after the shuffle, so rows
-    are never copied per candidate or origin before it.
+    the days (o - w, o], in day order. ``arrays`` has one array per series
+    (``series.dense_arrays``); every window is sliced from it, so no row is
+    copied or shuffled for a candidate or an origin.
     """
     keys = list(keys)
-    n_specs, longest = specs.agg(F.count(F.lit(1)), F.max("window_days")).first()
+    n_specs = specs.count()
     if not n_specs:
-        return _empty_windows(series, keys)
+        return _empty_windows(arrays, keys)
     spec_side = F.broadcast(specs) if n_specs <= MAX_SPEC_ROWS else specs
-    lo = min(origins) - dt.timedelta(days=int(longest))
-    reach = (F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(max(origins)))
-    measures = spec_side.select("measure").distinct()
-    points = (series.where(reach).join(measures, "measure", "left_semi")
-              .groupBy(*keys, "measure")
-              .agg(F.array_sort(F.collect_list(
-                  F.struct("day", F.col("value").cast("double").alias("v")))).alias("_pts")))
-    origin_arr = F.array(*(F.lit(o) for o in origins))
-    rows = points.join(spec_side, "measure", "inner").select(
-        *keys, "measure", "label", "window_days", "lags", "_pts",
-        F.explode(origin_arr).alias("origin"))
-    rows = rows.withColumn("_win", F.filter(
-        "_pts", lambda p: (p["day"] <= F.col("origin"))
-        & (p["day"] > F.date_sub(F.col("origin"), F.col("window_days")))))
-    return rows.where(F.size("_win") > 0).select(
+    rows = arrays.join(spec_side, "measure", "inner").withColumn("origin", F.explode(F.array(*map(F.lit, origins))))
+    until = F.least(F.datediff("origin", "first_day") + 1, F.size("values"))
+    since = F.greatest(F.datediff("origin", "first_day") + 1 - F.col("window_days"), F.lit(0))
+    return rows.where(until > since).select(
         *keys, "measure", "label", "origin", "window_days", "lags",
-        F.transform("_win", lambda p: p["v"]).alias("history"),
-        F.col("_win")[0]["day"].alias("first_day"))
+        F.transform(F.slice("values", since + 1, until - since), lambda v: v.cast("double")).alias("history"),
+        F.date_add("first_day", since).alias("first_day"))
+
+
+def series_windows(series: DataFrame, specs: DataFrame, keys: Sequence[str],
+                   origins: Sequence[dt.date]) -> DataFrame:
+    """``array_windows`` of a series in long form, which has every day of its span."""
+    return array_windows(as_arrays(series, keys), specs, keys, origins)
 
 
 def _empty_windows(series: DataFrame, keys: Sequence[str]) -> DataFrame:

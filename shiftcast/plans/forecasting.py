@@ -50,24 +50,28 @@ def _forecast_series(df: DataFrame) -> DataFrame:
     return df.where(F.col("measure").isin(*FORECAST_MEASURES))
 
 
-def staged_series(series_df: DataFrame, name: str) -> DataFrame:
-    """Write a daily series once when a job reads it for both fits and actuals.
+def staged_series(arrays: DataFrame, name: str) -> DataFrame:
+    """Write series arrays once when a job reads them for both fits and actuals.
 
     Without this, the fit (a separate written stage) and the holdout actuals
     would each rescan and re-aggregate the raw roster.
     """
-    return tables.materialize(series_df, f"series_{name}")
+    return tables.materialize(arrays, f"series_{name}")
 
 
-def windows_for(series_df: DataFrame, specs: DataFrame, keys: Sequence[str],
+def holdout_of(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The horizon's days of series arrays as steps with actuals."""
+    return series.holdout_steps(series.as_rows(arrays, keys), keys, CAL.holdout_start, CAL.horizon)
+
+
+def windows_for(arrays: DataFrame, specs: DataFrame, keys: Sequence[str],
                 selected_only: bool = True, origins=None) -> DataFrame:
-    return models.series_windows(_forecast_series(series_df),
-                                 models.candidate_specs(specs, selected_only), keys,
-                                 origins or [CAL.cutoff])
+    return models.array_windows(_forecast_series(arrays), models.candidate_specs(specs, selected_only), keys,
+                                origins or [CAL.cutoff])
 
 
 def keyed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows_for(inputs.model_series(spark, data_dir), inputs.specs(spark, data_dir), KEYS)
+    return windows_for(inputs.model_arrays(spark, data_dir, until=CAL.cutoff), inputs.specs(spark, data_dir), KEYS)
 
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +84,7 @@ def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first horizon days after the cutoff as steps, with actuals."""
-    return series.holdout_steps(inputs.model_series(spark, data_dir), KEYS, CAL.holdout_start,
-                                CAL.horizon)
+    return inputs.holdout_steps(spark, data_dir)
 
 
 def _window_mean():
@@ -145,7 +148,7 @@ MODEL_COLUMNS = ("label", "status", "lag_1", "lag_2", "mean", "coef_1", "coef_2"
                  "loglik", "n")
 
 
-def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
+def fitted_models(spark: SparkSession, data_dir: str, keys=None, arrays=None,
                   selected_only: bool = True, origins=None, written: bool = True) -> DataFrame:
     """Exact-likelihood fits of the candidates on every series.
 
@@ -154,9 +157,9 @@ def fitted_models(spark: SparkSession, data_dir: str, keys=None, series_df=None,
     ``written=False`` and gets the unwritten plan.
     """
     keys = KEYS if keys is None else keys
-    if series_df is None:
-        series_df = inputs.model_series(spark, data_dir)
-    w = windows_for(series_df, inputs.specs(spark, data_dir), keys, selected_only, origins)
+    if arrays is None:
+        arrays = inputs.model_arrays(spark, data_dir, until=CAL.cutoff)
+    w = windows_for(arrays, inputs.specs(spark, data_dir), keys, selected_only, origins)
     fits = models.fit_windows(w, keys)
     if not written:
         return fits
@@ -221,28 +224,27 @@ def _report(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> Da
                       "employee_absences_actual", total.alias("employee_absences_forecast"))
 
 
-def forecast_report(spark: SparkSession, data_dir: str, series_df: DataFrame,
+def forecast_report(spark: SparkSession, data_dir: str, arrays: DataFrame,
                     keys: Sequence[str]) -> DataFrame:
-    series_df = staged_series(series_df, "_".join(keys) or "segment")
-    fitted = fitted_models(spark, data_dir, keys, series_df)
-    fc = models.forecast_rows(fitted, keys, CAL.horizon)
-    act = series.holdout_steps(series_df, keys, CAL.holdout_start, CAL.horizon)
-    return _report(act, fc, keys)
+    arrays = staged_series(arrays, "_".join(keys) or "segment")
+    fitted = fitted_models(spark, data_dir, keys, arrays)
+    return _report(holdout_of(arrays, keys), models.forecast_rows(fitted, keys, CAL.horizon), keys)
 
 
 def absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment forecast per holdout step: actual and headcount per absence type."""
-    return forecast_report(spark, data_dir, segment_series_frame(spark, data_dir), [])
+    return forecast_report(spark, data_dir, series.as_arrays(segment_series_frame(spark, data_dir), []), [])
 
 
 def keyed_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, shift and role: holdout actuals and forecast headcounts."""
-    return forecast_report(spark, data_dir, inputs.model_series(spark, data_dir), KEYS)
+    return forecast_report(spark, data_dir, inputs.model_arrays(spark, data_dir), KEYS)
 
 
 def city_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and city: holdout actuals and forecast headcounts."""
-    return forecast_report(spark, data_dir, city_series_frame(spark, data_dir), ["state", "city"])
+    keys = ["state", "city"]
+    return forecast_report(spark, data_dir, series.as_arrays(city_series_frame(spark, data_dir), keys), keys)
 
 
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +262,7 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded forecasts from saved models joined to holdout actuals."""
     fc = forecast_from_saved_models(spark, data_dir)
-    act = series.holdout_steps(inputs.model_series(spark, data_dir), KEYS, CAL.holdout_start,
-                               CAL.horizon)
+    act = inputs.holdout_steps(spark, data_dir)
     return fc.join(act.select(*KEYS, "measure", "step", "actual"),
                    KEYS + ["measure", "step"], "left")
 
@@ -297,12 +298,12 @@ def horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded model forecast against the rounded window mean, per series."""
-    series_df = staged_series(inputs.model_series(spark, data_dir), "keyed")
-    fitted = fitted_models(spark, data_dir, KEYS, series_df)
+    arrays = staged_series(inputs.model_arrays(spark, data_dir), "keyed")
+    fitted = fitted_models(spark, data_dir, KEYS, arrays)
     base = fitted.select(*KEYS, "measure", "origin", "history",
                          headcount(_window_mean()).alias("baseline"))
     fc = models.forecast_rows(fitted, KEYS, CAL.horizon).withColumn("hc", headcount("forecast"))
-    act = series.holdout_steps(series_df, KEYS, CAL.holdout_start, CAL.horizon)
+    act = holdout_of(arrays, KEYS)
     pairs = (act.join(fc.select(*KEYS, "measure", "step", "hc"), KEYS + ["measure", "step"], "inner")
              .join(base.select(*KEYS, "measure", "baseline"), KEYS + ["measure"], "inner"))
     model = evaluate.score(pairs, KEYS + ["measure"], "actual", "hc", with_sse=False)
@@ -317,13 +318,12 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: window history, holdout actuals and forecasts in one long table."""
-    series_df = staged_series(inputs.model_series(spark, data_dir), "keyed")
-    fitted = fitted_models(spark, data_dir, KEYS, series_df)
+    arrays = staged_series(inputs.model_arrays(spark, data_dir), "keyed")
+    fitted = fitted_models(spark, data_dir, KEYS, arrays)
     hist = fitted.select(*KEYS, "measure", "first_day", F.posexplode("history").alias("pos", "value"))
     hist = hist.select(*KEYS, "measure", F.date_add("first_day", F.col("pos")).alias("day"),
                        F.lit("history").alias("kind"), "value")
-    act = series.holdout_steps(series_df.where(F.col("measure").isin(*FORECAST_MEASURES)), KEYS,
-                               CAL.holdout_start, CAL.horizon)
+    act = holdout_of(_forecast_series(arrays), KEYS)
     act = act.select(*KEYS, "measure", "day", F.lit("actual").alias("kind"),
                      F.col("actual").cast("double").alias("value"))
     fc = models.forecast_rows(fitted, KEYS, CAL.horizon).select(
@@ -385,8 +385,8 @@ def fit_ar1_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = inputs.specs(spark, data_dir)
     ar1 = models.candidate_specs(specs).select(
         "measure", F.lit("AR(1)").alias("label"), "window_days", F.array(F.lit(1)).alias("lags"))
-    w = models.series_windows(_forecast_series(inputs.model_series(spark, data_dir)), ar1, KEYS,
-                              [CAL.cutoff])
+    w = models.array_windows(_forecast_series(inputs.model_arrays(spark, data_dir, until=CAL.cutoff)), ar1, KEYS,
+                             [CAL.cutoff])
     fitted = tables.materialize(models.fit_windows(w, KEYS, want_errors=False), "models_ar1")
     return fitted.select(*KEYS, "measure", "status", F.try_element_at("coefs", F.lit(1)).alias("phi"),
                          "mean", "sigma2", "loglik")
@@ -400,7 +400,7 @@ def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ least squares
-def _ols_models(spark: SparkSession, data_dir: str, origins=None, series_df=None,
+def _ols_models(spark: SparkSession, data_dir: str, origins=None, arrays=None,
                 written: bool = True) -> DataFrame:
     """Least-squares fits, written and read back unless ``written`` is false.
 
@@ -411,9 +411,9 @@ def _ols_models(spark: SparkSession, data_dir: str, origins=None, series_df=None
     if origins is None:
         w = keyed_windows(spark, data_dir)
     else:
-        if series_df is None:
-            series_df = inputs.model_series(spark, data_dir, first_origin=min(origins))
-        w = windows_for(series_df, inputs.specs(spark, data_dir), KEYS, True, origins)
+        if arrays is None:
+            arrays = inputs.model_arrays(spark, data_dir, first_origin=min(origins))
+        w = windows_for(arrays, inputs.specs(spark, data_dir), KEYS, True, origins)
     if not written:
         return ols.fit_ols(w)
     return tables.materialize(ols.fit_ols(w), "ols_models" if origins is None else "ols_backtest")
@@ -457,11 +457,10 @@ def month_end_origins(first: dt.date, last: dt.date) -> list[dt.date]:
 def ols_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares candidates refitted at nine month-end origins and scored on 7 days."""
     origins = month_end_origins(dt.date(2021, 6, 30), dt.date(2022, 2, 28))
-    series_df = staged_series(
-        inputs.model_series(spark, data_dir, first_origin=min(origins)), "backtest")
-    m = _ols_models(spark, data_dir, origins, series_df)
+    arrays = staged_series(inputs.model_arrays(spark, data_dir, first_origin=min(origins)), "backtest")
+    m = _ols_models(spark, data_dir, origins, arrays)
     fc = _ols_forecasts(m)
-    act = series_df.select(*KEYS, "measure", "day", F.col("value").alias("actual"))
+    act = series.as_rows(arrays, KEYS).withColumnRenamed("value", "actual")
     pairs = fc.join(act, KEYS + ["measure", "day"], "left")
     scored = evaluate.score(pairs, KEYS + ["measure", "origin"], "actual", "headcount",
                             with_sse=False)

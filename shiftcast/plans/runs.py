@@ -98,17 +98,16 @@ def end_to_end_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
         roster, CAL.train_start, CAL.holdout_end, SERIES_MEASURES))
     specs = inputs.specs(spark, data_dir)
     r.run("models", lambda: models.fit_windows(forecasting.windows_for(
-        built, specs, forecasting.KEYS), forecasting.KEYS), partition_by=["measure"])
+        series.as_arrays(built, forecasting.KEYS), specs, forecasting.KEYS), forecasting.KEYS), partition_by=["measure"])
 
     def segment_forecast() -> DataFrame:
         seg_areas = marts.segment_area_names(areas, SEG)
         seg = (built.where((F.col("role") == SEG.role) & (F.col("shift") == SEG.shift))
                .join(seg_areas, "area", "left_semi")
                .groupBy("measure", "day").agg(F.sum("value").cast("bigint").alias("value")))
-        full = series.gap_fill_long(spark, seg.groupBy("day").pivot("measure", list(SERIES_MEASURES))
-                                    .agg(F.first("value")), [], SERIES_MEASURES,
-                                    CAL.train_start, CAL.holdout_end)
-        fitted = models.fit_windows(forecasting.windows_for(full, specs, []), [])
+        full = series.fill_calendar(seg.groupBy("day").pivot("measure", list(SERIES_MEASURES)).agg(F.first("value")),
+                                    SERIES_MEASURES, CAL.train_start, CAL.holdout_end)
+        fitted = models.fit_windows(forecasting.windows_for(series.as_arrays(full, []), specs, []), [])
         fc = models.forecast_rows(fitted, [], CAL.horizon)
         act = series.holdout_steps(full, [], CAL.holdout_start, CAL.horizon)
         return forecasting._report(act, fc, [])
