@@ -11,6 +11,8 @@ keeps even a hot contract-day to one row per partition before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,19 @@ def current_roster(raw: DataFrame) -> DataFrame:
 
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc("day", "month"))
+
+
+def known_and_final(raw: DataFrame, known_before: dt.datetime, measures: tuple[str, ...]) -> DataFrame:
+    """Daily sums per area, shift, role and day, as known at one moment and as they are now.
+
+    Both the last version loaded before ``known_before`` (with its time zone) and the last
+    one of all are found in one aggregation, so the extract is read once. A day without any
+    earlier version has 0 in every ``*_known`` column.
+    """
+    moment = F.timestamp_micros(F.lit(int(known_before.timestamp() * 1_000_000)).cast("long"))
+    row = F.struct(VERSION, *measures)
+    versions = versioned_roster(raw).groupBy(*NATURAL_KEY).agg(
+        F.max(row).alias("final"), F.max(F.when(F.col("loaded_at") < moment, row)).alias("known"))
+    return versions.groupBy("area", "shift", "role", "day").agg(
+        *(F.coalesce(F.sum(f"{when}.{m}"), F.lit(0)).cast("bigint").alias(f"{m}_{when}")
+          for m in measures for when in ("known", "final")))

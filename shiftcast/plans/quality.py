@@ -8,8 +8,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.config import DEFAULT_CALENDAR, TOTAL_MEASURE
-from shiftcast.operators import clean, current, olap, quality, series
+from shiftcast.config import DEFAULT_CALENDAR, FORECAST_MEASURES, TOTAL_MEASURE
+from shiftcast.operators import clean, current, marts, olap, quality, series
 from shiftcast.plans import inputs
 from shiftcast.sources import extracts, tables
 
@@ -89,6 +89,18 @@ def orphan_areas(spark: SparkSession, data_dir: str) -> DataFrame:
                                 inputs.areas(spark, data_dir))
 
 
+def match_orphan_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan areas with the listed area that differs only in case, accents or spacing."""
+    return quality.match_by_folded_name(orphan_areas(spark, data_dir), inputs.areas(spark, data_dir))
+
+
+def absences_known_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily absences per series as known when training ended, beside their final values."""
+    end = dt.datetime.combine(CAL.holdout_start, dt.time(), dt.timezone.utc)
+    found = current.known_and_final(extracts.roster_extract(spark, data_dir), end, FORECAST_MEASURES)
+    return found.where(marts.in_span("day", CAL.train_start, CAL.cutoff))
+
+
 def absence_rates_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly absence totals and employee-absence rate per area."""
     return olap.rates_by_area_month(current_rows(spark, data_dir))

@@ -582,3 +582,36 @@ BY_JOB.update({
     "roster_quarantine": ROSTER_QUARANTINE,
     "roster_quality_profile": ROSTER_QUALITY_PROFILE,
 })
+
+
+def _latest_versions(loaded: str) -> str:
+    """The last version of each contract-day among the extract's rows that ``loaded`` selects."""
+    return f"SELECT * FROM ({ROSTER_UPSERT_LATEST.replace('FROM c WHERE', f'FROM c WHERE {loaded} AND')}) v"
+
+
+ABSENCES_KNOWN_AT_CUTOFF = f"""
+WITH final AS ({_latest_versions('true')}),
+known AS ({_latest_versions("loaded_at < TIMESTAMP '2022-01-01'")})
+SELECT f.area, f.shift, f.role, f.day, {', '.join(
+    f"CAST(coalesce(sum(k.{m}), 0) AS BIGINT) AS {m}_known, CAST(coalesce(sum(f.{m}), 0) AS BIGINT) AS {m}_final"
+    for m in ("no_shows", "early_leaves", "suspensions"))}
+FROM final f LEFT JOIN known k USING (area, shift, role, day, contract)
+WHERE f.day BETWEEN DATE '2020-01-01' AND DATE '2021-12-31'
+GROUP BY f.area, f.shift, f.role, f.day
+"""
+
+
+def _folded(c: str) -> str:
+    return f"trim(regexp_replace(upper(strip_accents({c})), '[ \\t\\r\\n\u00a0\u202f]+', ' ', 'g'), ' ')"
+
+
+MATCH_ORPHAN_AREAS = f"""
+WITH listed AS (SELECT {_folded('area')} AS name, count(DISTINCT area) AS n, min(area) AS area
+                FROM ({CLEANED_AREAS}) a WHERE area IS NOT NULL GROUP BY 1)
+SELECT o.*, coalesce(l.n, 0) AS candidates,
+       CASE WHEN l.n = 1 THEN 'matched' WHEN l.n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status,
+       CASE WHEN l.n = 1 THEN l.area END AS matched_area
+FROM ({ORPHAN_AREAS}) o LEFT JOIN listed l ON l.name = {_folded('o.area')}
+"""
+
+BY_JOB.update({"absences_known_at_cutoff": ABSENCES_KNOWN_AT_CUTOFF, "match_orphan_areas": MATCH_ORPHAN_AREAS})

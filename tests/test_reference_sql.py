@@ -34,6 +34,8 @@ JOBS = {
     "reserve_dedup_by_id": quality.reserve_dedup_by_id,
     "area_dictionary_duplicates": quality.area_dictionary_duplicates,
     "orphan_areas": quality.orphan_areas,
+    "match_orphan_areas": quality.match_orphan_areas,
+    "absences_known_at_cutoff": quality.absences_known_at_cutoff,
     "absence_rates_by_area_month": quality.absence_rates_by_area_month,
     "weekday_absence_profile": quality.weekday_absence_profile,
     "top_absence_areas": quality.top_absence_areas,
