@@ -93,8 +93,11 @@ def _window_mean():
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window mean and its ceiling as a whole-person naive forecast."""
-    w = keyed_windows(spark, data_dir)
-    return w.select(*KEYS, "measure", _window_mean().alias("window_mean")).withColumn(
+    return baseline_frame(keyed_windows(spark, data_dir))
+
+
+def baseline_frame(windows: DataFrame) -> DataFrame:
+    return windows.select(*KEYS, "measure", _window_mean().alias("window_mean")).withColumn(
         "baseline", headcount("window_mean"))
 
 
@@ -108,7 +111,11 @@ def _quantile(sorted_col: str, p: float):
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles (linear interpolation), mean and maximum of each window."""
-    w = keyed_windows(spark, data_dir).withColumn("s", F.array_sort("history"))
+    return summary_frame(keyed_windows(spark, data_dir))
+
+
+def summary_frame(windows: DataFrame) -> DataFrame:
+    w = windows.withColumn("s", F.array_sort("history"))
     return w.select(*KEYS, "measure", F.array_min("s").alias("min"),
                     _quantile("s", 0.25).alias("q1"), _quantile("s", 0.5).alias("median"),
                     _window_mean().alias("mean"), _quantile("s", 0.75).alias("q3"),
@@ -332,13 +339,9 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- diagnostics
-def _ok_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitted_models(spark, data_dir)
-
-
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized one-step residuals of each fitted selected model."""
-    res = models.residual_arrays(_ok_models(spark, data_dir), KEYS)
+    res = models.residual_arrays(saved_models(spark, data_dir), KEYS)
     return res.select(*KEYS, "measure", "first_day", F.posexplode("residuals").alias("pos", "residual")).select(
         *KEYS, "measure", F.date_add("first_day", F.col("pos")).alias("day"), "residual")
 
@@ -353,23 +356,23 @@ def residual_correlogram_frame(fitted: DataFrame) -> DataFrame:
 
 def residual_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACF and PACF of each fitted model's residuals with 95% bounds."""
-    return residual_correlogram_frame(_ok_models(spark, data_dir))
+    return residual_correlogram_frame(saved_models(spark, data_dir))
 
 
 def coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-tests of each fitted model's free coefficients."""
-    return models.coefficient_rows(_ok_models(spark, data_dir), KEYS).select(
+    return models.coefficient_rows(saved_models(spark, data_dir), KEYS).select(
         *KEYS, "measure", "term", "estimate", "std_error", "z", "p_value")
 
 
 def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, variance, likelihood and information criteria per fitted model."""
-    return models.fit_summary(_ok_models(spark, data_dir), KEYS)
+    return models.fit_summary(saved_models(spark, data_dir), KEYS)
 
 
 def diagnose_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient tests stacked with the residual correlogram, per model."""
-    fitted = _ok_models(spark, data_dir)
+    fitted = saved_models(spark, data_dir)
     coefs = models.coefficient_rows(fitted, KEYS).select(
         *KEYS, "measure", F.lit("coef").alias("kind"), "term", F.lit(None).cast("int").alias("lag"),
         "estimate", "std_error", "z", "p_value", F.lit(None).cast("double").alias("value"),

@@ -29,13 +29,23 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_current_roster(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge raw extract rows into the current-roster table at ``table`` and return it.
 
-    The latest version of each contract-day stays, whichever extract came first.
+    The latest version of each contract-day stays, whichever extract came first. Only the months
+    that have new rows are read and rewritten; a list of folders, one per month, says what is current.
     """
-    number, before = tables.latest_snapshot(spark, table)
-    rows = current.versioned_roster(raw)
-    if before is not None:
-        rows = before.select(*rows.columns).unionByName(rows)
-    return tables.publish_snapshot(current.latest(rows), table, number)
+    month = F.date_format("day", "yyyy-MM")
+    number, folders = tables.current_folders(spark, table)
+    new = current.current_roster(raw)
+    if folders:
+        # The months of an extract are few, whatever its size.
+        new = tables.materialize(new, "new-roster-versions")
+        touched = {r.month for r in new.select(month.alias("month")).distinct().collect()}
+        before = [folders[m] for m in sorted(touched & folders.keys())]
+        if before:
+            new = current.latest(spark.read.parquet(*before).select(*new.columns).unionByName(new))
+    folders = tables.replace_groups(new, table, month, number, folders)
+    if not folders:
+        return spark.createDataFrame([], new.schema)
+    return spark.read.schema(new.schema).parquet(*(folders[m] for m in sorted(folders)))
 
 
 def roster_upsert_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -3,14 +3,13 @@
 State lives in the shared folder: a stage is finished when its marker file
 exists, and its table is written to a staging folder and renamed into place,
 so a stop never leaves a partial table behind and a restart skips finished
-stages. The incremental daily table records the last processed ``loaded_at``.
+stages. The incremental daily table adds newly landed rows to stored sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,73 +115,53 @@ def end_to_end_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ incremental
-def _affected_days(roster_new: DataFrame, reserve_new: DataFrame) -> list[dt.date]:
-    days = (roster_new.select("day").unionByName(reserve_new.select("day"))
-            .where(F.col("day").isNotNull()).distinct())
-    return [r[0] for r in days.collect()]
+def refresh_daily_sums(spark: SparkSession, data_dir: str, table: str, up_to: dt.datetime | None = None) -> int:
+    """Add rows landed since the last run (up to ``up_to``) to the stored sums; return how many sums they made.
 
-
-def refresh_daily_base(spark: SparkSession, data_dir: str, table: str, state: str,
-                       up_to: dt.datetime | None = None) -> int:
-    """Process rows landed after each source's mark (up to ``up_to``); return days refreshed.
-
-    Only days touched by new roster or reserve rows are recomputed, from all
-    rows landed so far; their months are rewritten with the other days kept.
+    ``table`` has one row per source, area and day of the segment's role and shift. Only new
+    rows are read. Each sum carries the last ``loaded_at`` in it, so the sums and the mark
+    from which the next run goes on are published together, and a stopped run adds nothing twice.
     """
-    marks = json.loads(tables.read_text(spark, state) or "{}")  # by source, in microseconds since 1970 UTC
-    raw_roster = extracts.roster_extract(spark, data_dir)
-    raw_reserve = extracts.reserve_extract(spark, data_dir)
+    number, stored = tables.latest_snapshot(spark, table)
+    marks = {} if stored is None else dict(map(tuple, stored.groupBy("source").agg(F.max("loaded_to")).collect()))
 
-    def window(df: DataFrame, source: str) -> DataFrame:
-        cond = F.lit(True)
+    def sums(raw: DataFrame, cleaned, source: str) -> DataFrame:
         if source in marks:
-            cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(marks[source])))
+            raw = raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(marks[source])))
         if up_to is not None:
-            cond = cond & (F.col("loaded_at") <= F.lit(up_to))
-        return df.where(cond)
-
-    landed = (lambda df: df) if up_to is None else (
-        lambda df: df.where(F.col("loaded_at") <= F.lit(up_to)))
-    new_roster, new_reserve = window(raw_roster, "roster"), window(raw_reserve, "reserve")
-    latest = {name: df.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-              for name, df in (("roster", new_roster), ("reserve", new_reserve))}
-    latest = {name: at for name, at in latest.items() if at is not None}
-    if not latest:
-        return 0
-    days = _affected_days(clean.clean_roster(new_roster), clean.clean_reserve(new_reserve))
-    if days:
-        roster = clean.clean_roster(landed(raw_roster)).where(F.col("day").isin(days))
-        reserve = clean.clean_reserve(landed(raw_reserve)).where(F.col("day").isin(days))
-        areas = inputs.areas(spark, data_dir)
-        standby = marts.standby_daily(reserve, areas, SEG)
-        fresh = marts.daily_base(roster, areas, standby, SEG, CAL.train_start, CAL.cutoff)
-        fresh = fresh.withColumn("month", F.trunc("day", "month"))
-        months = sorted({dt.date(d.year, d.month, 1) for d in days})
-        if tables.path_exists(spark, table):
-            old = (spark.read.parquet(table).where(F.col("month").isin(months))
-                   .where(~F.col("day").isin(days)))
-            merged = old.select(*fresh.columns).unionByName(fresh)
-        else:
-            merged = fresh
-        stage = tables.scratch_path(spark, "daily-base-refresh")
-        tables.write_table(merged, stage)
-        staged = spark.read.parquet(stage)
-        if tables.path_exists(spark, table):
-            tables.write_table(staged, table, partition_by=["month"], dynamic=True)
-        else:
-            tables.write_table(staged, table, partition_by=["month"])
-        tables.delete_path(spark, stage)
-    tables.write_text(spark, state, json.dumps(marks | latest))
-    return len(days)
+            raw = raw.where(F.col("loaded_at") <= F.lit(up_to))
+        rows = cleaned(raw).where((F.col("role") == SEG.role) & (F.col("shift") == SEG.shift)
+                                  & F.col("day").isNotNull() & F.col("area").isNotNull())
+        return rows.groupBy(F.lit(source).alias("source"), "area", "day").agg(
+            *(F.sum(c).cast("bigint").alias(c) for c in marts.DAILY_SUM_COLUMNS if c in rows.columns),
+            F.max(F.unix_micros("loaded_at")).alias("loaded_to"))
+
+    new = tables.materialize(
+        sums(extracts.roster_extract(spark, data_dir), clean.clean_roster, "roster").unionByName(
+            sums(extracts.reserve_extract(spark, data_dir), clean.clean_reserve, "reserve"), allowMissingColumns=True),
+        "new-daily-sums")
+    found = new.count()
+    if found:
+        every = new if stored is None else stored.unionByName(new)
+        tables.publish_snapshot(every.groupBy("source", "area", "day").agg(
+            *(F.sum(c).alias(c) for c in marts.DAILY_SUM_COLUMNS), F.max("loaded_to").alias("loaded_to")), table, number)
+    return found
+
+
+def daily_base_of_sums(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The daily table from the stored sums and the area dictionary as it is now."""
+    _, stored = tables.latest_snapshot(spark, table)
+    if stored is None:
+        return spark.createDataFrame([], DAILY_BASE_SCHEMA)
+    rows = stored.withColumns({"role": F.lit(SEG.role), "shift": F.lit(SEG.shift)})
+    areas = inputs.areas(spark, data_dir)
+    standby = marts.standby_daily(rows.where("source = 'reserve'"), areas, SEG)
+    return marts.daily_base(rows.where("source = 'roster'"), areas, standby, SEG, CAL.train_start, CAL.cutoff)
 
 
 def daily_base_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the daily table batch by batch over quarterly runs; return the table."""
-    root = f"{tables.shared_root(spark)}/incremental/daily_base-{_tag(data_dir)}"
-    table, state = f"{root}/table", f"{root}/last_loaded_at"
-    for cut in (dt.datetime(2020, 12, 31), dt.datetime(2021, 6, 30), dt.datetime(2021, 12, 31),
-                None):
-        refresh_daily_base(spark, data_dir, table, state, cut)
-    if not tables.path_exists(spark, table):
-        return spark.createDataFrame([], DAILY_BASE_SCHEMA)
-    return spark.read.parquet(table).select(*marts.DAILY_BASE_OUTPUT)
+    """Keep the daily table up to date run by run, each reading only newly landed rows."""
+    table = f"{tables.shared_root(spark)}/incremental/daily_sums-{_tag(data_dir)}"
+    for cut in (dt.datetime(2020, 12, 31), dt.datetime(2021, 6, 30), dt.datetime(2021, 12, 31), None):
+        refresh_daily_sums(spark, data_dir, table, cut)
+    return daily_base_of_sums(spark, data_dir, table)

@@ -9,11 +9,13 @@ so a lost executor only recomputes from the last written table.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES_CONF = "spark.shiftcast.tables.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -176,6 +178,31 @@ def publish_snapshot(df: DataFrame, table: str, after: int) -> DataFrame:
     return save_and_reload(df, f"{table}/snapshot-{after + 1:09d}")
 
 
+def current_folders(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest list of ``table`` and its entries: for each key, the folder that holds its rows."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/current-*.json")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    lists = sorted(f.getPath().toString() for f in fs.globStatus(hpath) or [])
+    if not lists:
+        return 0, {}
+    return int(lists[-1].rpartition("-")[2][:-5]), json.loads(read_text(spark, lists[-1]))
+
+
+def replace_groups(df: DataFrame, table: str, key: Column, after: int, kept: dict[str, str]) -> dict[str, str]:
+    """Write the rows of some keys (texts) in folders of their own and publish the list that follows number ``after``.
+
+    Folders of other keys are left as they are. Replaced ones stay too, for results that
+    still read them.
+    """
+    spark = df.sparkSession
+    folder = f"{table}/rows-{uuid.uuid4().hex[:12]}"
+    write_table(df.withColumn("_key", key), folder, ["_key"])
+    keys = [r[0] for r in spark.read.schema("_key string").parquet(folder).distinct().collect()]
+    folders = kept | {k: f"{folder}/_key={k}" for k in keys}
+    write_text(spark, f"{table}/current-{after + 1:09d}.json", json.dumps(folders))
+    return folders
+
+
 def content_tag(spark: SparkSession, *paths: str) -> str:
     """A short name for what lies at ``paths`` now: it changes when files are added or replaced."""
     seen = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.operators import models, ols, ts_kernel
 from shiftcast.plans import forecasting, quality, streams
-from shiftcast.sources import delimited, extracts
+from shiftcast.sources import delimited, extracts, tables
 
 
 def test_current_roster_merges_parts_in_any_order(spark, sf_small, tmp_path):
@@ -26,6 +26,19 @@ def test_current_roster_merges_parts_in_any_order(spark, sf_small, tmp_path):
         assert first.count() == n_first  # an earlier result stays readable
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark, sf_small, tmp_path):
+    raw = extracts.roster_extract(spark, sf_small)
+    table = f"{tmp_path}/roster"
+    quality.merge_current_roster(spark, raw, table)
+    _, before = tables.current_folders(spark, table)
+    quality.merge_current_roster(spark, raw.where("day IN ('2021-05-03', '2021-05-04')"), table)
+    number, after = tables.current_folders(spark, table)
+    assert number == 2 and before.keys() == after.keys()
+    assert {m for m in after if after[m] != before[m]} == {"2021-05"}
+    none = quality.merge_current_roster(spark, raw.limit(0), f"{tmp_path}/none")
+    assert none.count() == 0 and "version" in none.columns
+
+
 def test_forecasts_of_two_sources_stay_readable(spark, sf_small, data_root):
     one = forecasting.keyed_absence_forecast(spark, sf_small)
     other = forecasting.keyed_absence_forecast(spark, f"{data_root}/odd")

@@ -16,7 +16,8 @@ def test_end_to_end_rerun_and_restart(spark, sf_small):
     first = rows(runs.end_to_end_forecast_run(spark, sf_small))
     assert first == rows(forecasting.absence_forecast(spark, sf_small))
     # A stop after some stages: drop the last two stage markers and tables.
-    root = f"{tables.shared_root(spark)}/runs/forecast-{runs._tag(sf_small)}"
+    root = f"{tables.shared_root(spark)}/runs/forecast-{runs._content(spark, sf_small)}"
+    assert tables.path_exists(spark, f"{root}/_done/models")
     for stage in ("models", "absence_forecast"):
         tables.delete_path(spark, f"{root}/_done/{stage}")
         tables.delete_path(spark, f"{root}/tables/{stage}")
@@ -28,10 +29,10 @@ def test_incremental_refresh_is_independent_of_run_grouping(spark, sf_small):
     expected = rows(loading.daily_base_frame(spark, sf_small))
     for cuts in ([None], [dt.datetime(2021, 3, 1), None],
                  [dt.datetime(2020, 6, 1), dt.datetime(2020, 6, 2), dt.datetime(2021, 11, 5), None]):
-        root = tables.scratch_path(spark, "incremental-test")
+        table = tables.scratch_path(spark, "incremental-test")
         for cut in cuts:
-            runs.refresh_daily_base(spark, sf_small, f"{root}/table", f"{root}/mark", cut)
-        got = spark.read.parquet(f"{root}/table").select(*loading.marts.DAILY_BASE_OUTPUT)
-        assert rows(got) == expected
-        # A rerun with nothing new changes nothing.
-        assert runs.refresh_daily_base(spark, sf_small, f"{root}/table", f"{root}/mark", None) == 0
+            runs.refresh_daily_sums(spark, sf_small, table, cut)
+        assert rows(runs.daily_base_of_sums(spark, sf_small, table)) == expected
+    # Rows of other roles may have landed last; once they are read, a rerun adds nothing.
+    assert runs.refresh_daily_sums(spark, sf_small, table, None) == 0
+    assert rows(runs.daily_base_of_sums(spark, sf_small, table)) == expected
