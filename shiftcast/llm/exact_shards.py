@@ -119,3 +119,13 @@ def shuffled_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) -> Dat
             .withColumn("shard", F.size(F.filter("cuts", lambda c: c <= F.col("place"))))
             .drop("part", "place", "cuts"))
     return numbered(sent, "shard", F.xxhash64("doc_id", F.lit(seed + 2)), "slot", n_rows)
+
+
+def slots_in_order(dealt: DataFrame, order: str) -> DataFrame:
+    """Add ``slot``: each row's place in its ``shard`` by ``order``, whole numbers from 0; ties go by a hash.
+
+    The numbers should be spread about evenly, so that ranges of them have similar sizes.
+    """
+    n_rows, highest = dealt.agg(F.count("*"), F.max(order)).first()
+    step = (1 << 62) // ((highest or 0) + 1)
+    return numbered(dealt, "shard", F.col(order) * step + F.pmod(F.xxhash64("doc_id"), F.lit(step)), "slot", n_rows)

@@ -118,6 +118,10 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def _predicted(languages: list[str], idf: np.ndarray, weights: np.ndarray, temperature: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
+
+        def out() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
+
         for batch, row, counts, letter in ngram_counts(batches):
             best, score = UNKNOWN, 0.0
             if letter and languages:
@@ -125,14 +129,16 @@ def _predicted(languages: list[str], idf: np.ndarray, weights: np.ndarray, tempe
                 p = _softmax(x @ weights[at] / temperature)
                 best, score = languages[int(p.argmax())], float(p.max())
             rows.append((batch.column("doc_id")[row].as_py(), batch.column("held_out")[row].as_py(), best, score))
-            if len(rows) == 10_000:
-                yield pa.record_batch([*map(pa.array, zip(*rows))], _NAMES)
-                rows = []
+            if len(rows) == BATCH_ROWS:
+                yield out()
+                rows.clear()
         if rows:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
+            yield out()
     return run
 
 
+#: Results that a task passes on at once.
+BATCH_ROWS = 10_000
 _NAMES = ["doc_id", "held_out", "lang_pred", "score"]
 _TYPES = [pa.int64(), pa.bool_(), pa.string(), pa.float64()]
 

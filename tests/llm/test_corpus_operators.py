@@ -159,6 +159,12 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert language_id.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_languages_of_many_rows_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BATCH_ROWS", 10)
+    docs = spark.createDataFrame([(None, "the and of that", None)] * 35, "doc_id long, text string, lang string").coalesce(1)
+    assert [r.lang_pred for r in language_id.identify_languages(docs).collect()] == ["und"] * 35
+
+
 def test_questions_asked_again_with_other_values(spark):
     item = "A train leaves the old station at 40 km per hour while Anna walks 12 miles along the river before noon."
     again = item.replace("40", "65").replace("Anna", "Robert").replace("12", "9")

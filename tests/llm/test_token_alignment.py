@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from shiftcast.llm import token_alignment
+from shiftcast.llm.word_bpe import split_words
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,13 @@ def test_the_hash_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 48, 20_000))
     levels = token_alignment.perfect_hash(keys)
     assert sorted(token_alignment.hashed_places(levels, keys).tolist()) == list(range(len(keys)))
+
+
+def test_words_are_aligned_in_small_lists(files, monkeypatch):
+    pair = token_alignment._loaded(*files)
+    words = sorted({w for t in odd_texts()[:300] for w in split_words(" " + t)})
+    whole = token_alignment._Words(pair, words)
+    monkeypatch.setattr(token_alignment, "ENCODED", 7)
+    parts = token_alignment._Words(pair, words)
+    assert whole.groups == parts.groups and (whole.figures == parts.figures).all()
+    assert all((getattr(whole, c) == getattr(parts, c)).all() for c in ("pairs", "times", "n_pairs"))

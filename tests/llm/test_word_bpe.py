@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from shiftcast.llm import word_bpe
@@ -48,3 +49,25 @@ def test_decoding_gives_the_text_back(spark, definition):
     tokenizer = word_bpe.load_tokenizer(definition)
     assert [r.text for r in word_bpe.decode(loose, vocabulary).orderBy("k").collect()] == [
         "Hello world", tokenizer.decode([447], skip_special_tokens=False), "", None]
+
+
+def test_texts_are_put_together_from_several_blocks(definition, monkeypatch):
+    """The three steps by hand, with small blocks and batches."""
+    texts = odd_texts()[:300]
+    monkeypatch.setattr(word_bpe, "BLOCK_WORDS", 40)
+    monkeypatch.setattr(word_bpe, "BATCH_TOKENS", 100)
+    monkeypatch.setattr(word_bpe, "HELD_WORDS", 5)
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: type("Task", (), {"partitionId": lambda self: 3})())
+
+    def by(batches, *keys):
+        table = pa.Table.from_batches(batches)
+        return iter(table.sort_by([(k, "ascending") for k in keys]).to_batches(max_chunksize=7))
+
+    docs = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    lists = list(word_bpe._split(iter([docs.slice(0, 170), docs.slice(170)])))
+    assert len({b for x in lists for b in x.column("block").to_pylist()}) > 5
+    encoded = list(word_bpe._encoded(definition)(by(lists, "part")))
+    found = [r for b in word_bpe._joined(by(encoded, "block", "part")) for r in b.to_pylist()]
+    tokenizer = word_bpe.load_tokenizer(definition)
+    assert sorted((r["doc_id"], r["ids"]) for r in found) == [
+        (k, tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)]
