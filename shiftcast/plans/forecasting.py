@@ -396,10 +396,10 @@ def fit_ar1_ml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_subset_ar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fixed-lag candidate of the spec table fitted to every series."""
+    """Every fixed-lag candidate of the spec table fitted to every series; a constant window has its mean alone."""
     fitted = fitted_models(spark, data_dir, selected_only=False)
-    return fitted.select(*KEYS, "measure", "label", "status", "lags", "coefs", "mean", "sigma2",
-                         "loglik", "n")
+    rest = [F.when(F.col("status") != "constant", F.col(c)).alias(c) for c in ("lags", "coefs", "sigma2", "loglik", "n")]
+    return fitted.select(*KEYS, "measure", "label", "status", *rest[:2], "mean", *rest[2:])
 
 
 # ------------------------------------------------------------ least squares
@@ -423,11 +423,16 @@ def _ols_models(spark: SparkSession, data_dir: str, origins=None, arrays=None,
 
 
 def fit_subset_ar_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares fit of each selected fixed-lag candidate, closed form."""
+    """Least-squares fit of each selected fixed-lag candidate, closed form.
+
+    A constant window has its mean alone, one without a unique fit has no values at all.
+    """
     m = models.model_columns(_ols_models(spark, data_dir, written=False))
+    fitted = ~F.col("status").isin("constant", "singular")
     return m.select(*KEYS, "measure", "status",
                     F.when(F.col("status") == "ok", F.col("n_used")).alias("n_used"),
-                    "lag_1", "lag_2", "const", "coef_1", "coef_2", "mean")
+                    F.when(fitted, F.col("lag_1")).alias("lag_1"), F.when(fitted, F.col("lag_2")).alias("lag_2"),
+                    "const", "coef_1", "coef_2", "mean")
 
 
 def _ols_forecasts(m: DataFrame) -> DataFrame:

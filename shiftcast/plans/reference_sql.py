@@ -358,7 +358,7 @@ fit AS (SELECT area, shift, role, measure, any_value(l1) AS l1, count(*) AS n,
 SELECT f.area, f.shift, f.role, f.measure,
        CASE WHEN st.constant THEN 'constant' WHEN f.det = 0 THEN 'singular' ELSE 'ok' END AS status,
        CASE WHEN NOT st.constant AND f.det <> 0 THEN CAST(f.n AS INTEGER) END AS n_used,
-       f.l1 AS lag_1, CAST(NULL AS INTEGER) AS lag_2,
+       CASE WHEN NOT st.constant AND f.det <> 0 THEN f.l1 END AS lag_1, CAST(NULL AS INTEGER) AS lag_2,
        CASE WHEN NOT st.constant AND f.det <> 0 THEN f.c END AS const,
        CASE WHEN NOT st.constant AND f.det <> 0 THEN f.b END AS coef_1,
        CAST(NULL AS DOUBLE) AS coef_2,
@@ -455,7 +455,8 @@ FROM fc JOIN base b ON {_same("b", "fc")}
 _CUTOFF_WINDOWS = f"SELECT w.*, DATE '2021-12-31' AS origin FROM ({_WINDOWS}) w"
 
 FIT_SUBSET_AR_OLS = f"""
-SELECT area, shift, role, measure, status, n_used, lag_1, lag_2, const, coef_1, coef_2, mean
+SELECT area, shift, role, measure, status, n_used, CASE WHEN status = 'ok' THEN lag_1 END AS lag_1,
+       CASE WHEN status = 'ok' THEN lag_2 END AS lag_2, const, coef_1, coef_2, mean
 FROM ({_ols_fits(_CUTOFF_WINDOWS)}) f
 """
 
