@@ -15,7 +15,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES_CONF = "spark.shiftcast.tables.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
