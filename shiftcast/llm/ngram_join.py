@@ -1,8 +1,8 @@
 """Near-duplicate documents by an exact Jaccard join on word n-grams.
 
 The n-grams have one global order: by hash, with frequent ones last. Two sets
-that are similar enough share an n-gram among the first of both, so only those
-are compared at first. The order is then cut into fragments; overlaps are
+that are similar enough share an n-gram among the first of both, early enough to
+leave the others that they must share, so only those are compared. The order is then cut into fragments; overlaps are
 counted in each fragment separately and summed per pair (vertical partitioning).
 
 Documents with equal sets count as one throughout. Groups of near copies are
@@ -40,8 +40,8 @@ _SETS = T.StructType([
     T.StructField("often_n", T.ArrayType(T.LongType()))])
 _LISTS = T.StructType([
     T.StructField("bucket", T.IntegerType()), T.StructField("ngrams", T.BinaryType()),
-    T.StructField("sets", T.BinaryType()), T.StructField("sizes", T.BinaryType())])
-_POSTINGS = "ngram bigint, set_id bigint, n bigint"
+    T.StructField("sets", T.BinaryType()), T.StructField("sizes", T.BinaryType()), T.StructField("places", T.BinaryType())])
+_POSTINGS = "ngram bigint, set_id bigint, n int, place int"
 _FRAGMENTS = T.StructType([
     T.StructField("set_id", T.LongType()), T.StructField("fragment", T.IntegerType()),
     T.StructField("ngrams", T.ArrayType(T.LongType()))])
@@ -99,14 +99,15 @@ def _prefix_lists(ranked: np.ndarray, ranks: np.ndarray, buckets: int):
     """Each set's first n-grams, packed by bucket of the n-gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), ("ngrams", pa.binary()), ("sets", pa.binary()),
-                            ("sizes", pa.binary())])
+                            ("sizes", pa.binary()), ("places", pa.binary())])
         held, n_held, seen = [], 0, set()
 
         def out() -> pa.RecordBatch:
             grams = np.concatenate([g for g, _, _ in held])
             lengths = [len(g) for g, _, _ in held]
             ids = np.repeat(np.array([i for _, i, _ in held], np.int64), lengths)
-            sizes = np.repeat(np.array([n for _, _, n in held], np.int64), lengths)
+            sizes = np.repeat(np.array([n for _, _, n in held], np.int32), lengths)
+            places = np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])
             bucket = (grams % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -114,7 +115,7 @@ def _prefix_lists(ranked: np.ndarray, ranks: np.ndarray, buckets: int):
             parts = [order[cuts[b]:cuts[b + 1]] for b in full]
             return pa.record_batch([pa.array(full.astype(np.int32))]
                                    + [pa.array([a[p].tobytes() for p in parts], pa.binary())
-                                      for a in (grams, ids, sizes)], schema)
+                                      for a in (grams, ids, sizes, places)], schema)
 
         for _, _, sets in _shingled(batches):
             for grams in sets:
@@ -141,24 +142,25 @@ def prefix_length(n: int) -> int:
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lists of a task's buckets, without n-grams that only one set has."""
-    columns = ([], [], [])
+    types = {"ngrams": np.int64, "sets": np.int64, "sizes": np.int32, "places": np.int32}
+    columns = {name: [] for name in types}
     for batch in batches:
-        for held, name in zip(columns, ("ngrams", "sets", "sizes")):
-            held += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(name)]
-    if not columns[0]:
+        for name, held in columns.items():
+            held += [np.frombuffer(x.as_buffer(), types[name]) for x in batch.column(name)]
+    if not columns["ngrams"]:
         return
-    grams, ids, sizes = map(np.concatenate, columns)
+    grams, ids, sizes, places = map(np.concatenate, columns.values())
     order = np.lexsort((ids, grams))
-    grams, ids, sizes = grams[order], ids[order], sizes[order]
-    once = np.ones(len(grams), bool)
-    once[1:] = (grams[1:] != grams[:-1]) | (ids[1:] != ids[:-1])
-    grams, ids, sizes = grams[once], ids[once], sizes[once]
-    same = np.zeros(len(grams) + 1, bool)
-    same[1:-1] = grams[1:] == grams[:-1]
-    keep = np.flatnonzero(same[:-1] | same[1:])
+    same_gram = grams[order[1:]] == grams[order[:-1]]
+    # Several tasks may have met the same set.
+    first = np.r_[True, ~same_gram | (ids[order[1:]] != ids[order[:-1]])]
+    order = order[first]
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = grams[order[1:]] == grams[order[:-1]]
+    keep = order[same[:-1] | same[1:]]
     for at in range(0, len(keep), 100_000):
         k = keep[at:at + 100_000]
-        yield pa.record_batch([pa.array(grams[k]), pa.array(ids[k]), pa.array(sizes[k])], ["ngram", "set_id", "n"])
+        yield pa.record_batch([pa.array(x[k]) for x in (grams, ids, sizes, places)], ["ngram", "set_id", "n", "place"])
 
 
 def _fragmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,20 +177,48 @@ def _fragmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["set_id", "fragment", "ngrams"])
 
 
+def _prefix(n: str) -> Column:
+    """``prefix_length`` of a column of sizes."""
+    return F.col(n) - F.ceil(PERCENT * F.col(n) / 100) + 1
+
+
+def _needed() -> Column:
+    """So many n-grams must two sets of sizes n_a and n_b share."""
+    return F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT))
+
+
+def _possible() -> Column:
+    """From the first n-gram that they share, at places at_a and at_b, both sets have enough n-grams left."""
+    return (F.col("n_a") - F.col("at_a") >= _needed()) & (F.col("n_b") - F.col("at_b") >= _needed())
+
+
+def _promising(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that share enough of their first n-grams."""
+    of_a = postings.select(F.col("set_id").alias("a"), "ngram")
+    of_b = postings.select(F.col("set_id").alias("b"), "ngram")
+    beyond = F.greatest(*[F.col(n) - _prefix(n) for n in ("n_a", "n_b")])
+    return (pairs.join(of_a, "a").join(of_b, ["b", "ngram"]).groupBy("a", "n_a", "b", "n_b").count()
+            .where(F.col("count") + beyond >= _needed()).select("a", "n_a", "b", "n_b"))
+
+
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, n_a, b, n_b: set ids and sizes) that are similar enough."""
+    """Those of ``pairs`` (a, n_a, b, n_b: set ids and sizes) that are similar enough, as a written table."""
+    spark = docs.sparkSession
     members = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct()
     one = (sets.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     cut = (docs.join(one, "doc_id").select("set_id", "text").mapInArrow(_fragmented, _FRAGMENTS)
            .dropDuplicates(["set_id", "fragment"]))
-    cut = tables.save_and_reload(cut, tables.scratch_path(docs.sparkSession, "fragments"))
+    fragments = tables.scratch_path(spark, "fragments")
+    cut = tables.save_and_reload(cut, fragments)
     left = cut.select(F.col("set_id").alias("a"), "fragment", F.col("ngrams").alias("of_a"))
     right = cut.select(F.col("set_id").alias("b"), "fragment", F.col("ngrams").alias("of_b"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("overlap")))
     both = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
-    return (both.where(100 * F.col("overlap") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("overlap")))
-            .select("a", "b"))
+    linked = both.where(100 * F.col("overlap") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("overlap"))).select("a", "b")
+    linked = tables.save_and_reload(linked, tables.scratch_path(spark, "links"))
+    tables.delete_path(spark, fragments)
+    return linked
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -222,40 +252,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lists = docs.select("text").mapInArrow(_prefix_lists(ranked, ranks, buckets), _LISTS)
     postings = written(lists.repartition(buckets, "bucket").mapInArrow(_shared, _POSTINGS), "postings")
 
-    def prefix(n: str) -> Column:
-        return F.col(n) - F.ceil(PERCENT * F.col(n) / 100) + 1
-
-    similar_size = ((100 * F.col("n_a") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_a")))
-
     # First every set is compared with one partner. Among near copies, the text that they were
     # made from shares the largest part of its first n-grams, so that one heads their lists.
-    share = postings.groupBy("set_id", "n").agg(F.count("*").alias("k")).select("set_id", (F.col("k") / prefix("n")).alias("share"))
+    share = postings.groupBy("set_id", "n").agg(F.count("*").alias("k")).select("set_id", (F.col("k") / _prefix("n")).alias("share"))
     heads = (postings.join(share, "set_id")
-             .groupBy("ngram").agg(F.max(F.struct("share", "set_id", "n")).alias("head")))
+             .groupBy("ngram").agg(F.max(F.struct("share", "set_id", "n", "place")).alias("head")))
     first = (postings.join(heads, "ngram")
-             .select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("head.set_id").alias("b"),
-                     F.col("head.n").alias("n_b"))
-             .where((F.col("a") != F.col("b")) & similar_size)
+             .select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("at_a"),
+                     F.col("head.set_id").alias("b"), F.col("head.n").alias("n_b"), F.col("head.place").alias("at_b"))
+             .where((F.col("a") != F.col("b")) & _possible())
              .groupBy("a", "n_a", "b", "n_b").count()
              .groupBy("a", "n_a").agg(F.max(F.struct("count", "b", "n_b")).alias("x"))
              .select("a", "n_a", "x.b", "x.n_b"))
-    linked = written(_links(docs, sets, written(first, "pairs")), "links")
+    linked = _links(docs, sets, written(_promising(first, postings), "pairs"))
     groups = written(connected_components(linked), "groups")
 
-    # Then all sets that are still apart and share enough of their first n-grams.
+    # Then all sets that are still apart.
     apart = (postings.join(groups, postings.set_id == groups.node, "left")
-             .select("ngram", "set_id", "n", F.coalesce("component", "set_id").alias("g")))
+             .select("ngram", "set_id", "n", "place", F.coalesce("component", "set_id").alias("g")))
     mixed = apart.groupBy("ngram").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
     apart = apart.join(mixed.select("ngram"), "ngram", "left_semi")
-    beyond = F.greatest(*[F.col(n) - prefix(n) for n in ("n_a", "n_b")])
-    rest = (apart.select("ngram", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("g").alias("g_a"))
-            .join(apart.select("ngram", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("g").alias("g_b")),
-                  "ngram")
-            .where((F.col("a") < F.col("b")) & (F.col("g_a") != F.col("g_b")) & similar_size)
-            .groupBy("a", "n_a", "b", "n_b").count()
-            .where((100 + PERCENT) * (F.col("count") + beyond) >= PERCENT * (F.col("n_a") + F.col("n_b")))
-            .select("a", "n_a", "b", "n_b"))
-    more = _links(docs, sets, written(rest, "pairs"))
+    a, b = (apart.select("ngram", *[F.col(c).alias(f"{name}_{x}") for c, name in (("n", "n"), ("place", "at"), ("g", "g"))],
+                         F.col("set_id").alias(x)) for x in "ab")
+    rest = (a.join(b, "ngram").where((F.col("a") < F.col("b")) & (F.col("g_a") != F.col("g_b")) & _possible())
+            .select("a", "n_a", "b", "n_b").distinct())
+    more = _links(docs, sets, written(_promising(rest, postings), "pairs"))
     joined = written(connected_components(linked.union(more)), "groups")
 
     of_set = (sets.groupBy("set_id").agg(F.min("doc_id").alias("least"))
