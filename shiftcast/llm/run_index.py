@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.llm import words
+from shiftcast.llm import ranks, words
 from shiftcast.session import ship_package
 from shiftcast.sources import tables
 
@@ -38,8 +38,8 @@ FINE_WINDOWS = 4
 CORE_BYTES = MIN_BYTES - FINE_WINDOWS + 1
 
 _NO_ID = -(1 << 63)
-#: A place is a start in its text; rows that share their id have a hash of the text above it.
-_START_BITS = 40
+#: A place is a start in its text; texts that share their id are numbered above it.
+_START_BITS = 31
 _START = (1 << _START_BITS) - 1
 #: Above a segment's number of windows: set when a window may stand twice in the segment itself.
 _PERIODIC = 1 << 7
@@ -414,14 +414,19 @@ def repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
                         F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
     shared_ids = not texts.groupBy("id").count().where("count > 1").isEmpty()
-    twin = F.pmod(F.xxhash64("text"), F.lit(1 << 22)) if shared_ids else F.lit(0)
-    texts = texts.withColumn("twin", twin.cast("long"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // 32 // BLOCK_SEGMENTS)
 
     def written(df: DataFrame, name: str) -> DataFrame:
         return tables.save_and_reload(df, tables.scratch_path(spark, name))
 
+    if shared_ids:
+        texts = texts.withColumn("hash", F.xxhash64("text"))
+        different = texts.select("id", "hash").distinct()
+        twins = written(ranks.numbered(different, "id", F.col("hash"), "twin", different.count()), "twins")
+        texts = texts.join(twins, ["id", "hash"]).select("id", "text", F.col("twin").cast("long").alias("twin"))
+    else:
+        texts = texts.withColumn("twin", F.lit(0).cast("long"))
     key = ["id", "twin"]
     once = texts.dropDuplicates(key) if shared_ids else texts
     cut = written(once.mapInArrow(_cut(buckets), _SEGMENTS), "segments")

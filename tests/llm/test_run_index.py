@@ -78,5 +78,16 @@ def test_repeated_rows_and_null_ids(spark):
     assert removed == [(0, 0), (1, 0), (1, 0), (2, len(text))]
 
 
+def test_many_texts_without_an_id(spark):
+    """Invented texts that share a passage: each is cut by its own places, in the order of the texts' hashes."""
+    passage = "one passage that all of these texts share, long enough to be removed from all but one of them, wherever it stands"
+    texts = ["".join(chr(97 + int(c)) for c in str(k * 7919)) + passage for k in range(8000)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    ordered = [r.text for r in docs.orderBy(run_index.F.xxhash64(run_index.F.encode("text", "UTF-8"))).collect()]
+    removed = run_index.repeated_passages(docs).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in removed) == sorted(
+        brute_force(list(enumerate(ordered))).values())
+
+
 def test_empty_table(spark):
     assert run_index.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
