@@ -16,7 +16,7 @@ from shiftcast.config import (DEFAULT_CALENDAR, DEFAULT_SEGMENT, FORECAST_MEASUR
                               SERIES_KEYS, SERIES_MEASURES)
 from shiftcast.functions.correlogram import acf_array, bound, max_lag, pacf_array
 from shiftcast.functions.metrics import headcount
-from shiftcast.operators import evaluate, models, ols, series
+from shiftcast.operators import coherent, evaluate, models, ols, series
 from shiftcast.plans import inputs
 from shiftcast.plans.loading import standby_daily_frame
 from shiftcast.sources import extracts, tables
@@ -254,6 +254,18 @@ def city_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_report(spark, data_dir, series.as_arrays(city_series_frame(spark, data_dir), keys), keys)
 
 
+def coherent_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts per key, per area and for the whole company that add up, beside the actuals."""
+    keys = list(coherent.LEVEL_KEYS)
+    arrays = staged_series(coherent.with_sums(_forecast_series(inputs.model_arrays(spark, data_dir))), "levels")
+    fitted = fitted_models(spark, data_dir, keys, arrays)
+    base = models.forecast_rows(fitted, keys, CAL.horizon).select(*keys, "measure", "step", F.col("forecast").alias("base"))
+    found = coherent.reconciled(tables.materialize(base, "level_forecasts")).alias("f")
+    actual = holdout_of(arrays, keys).alias("a")
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"a.{c}")) for c in (*keys, "measure", "step")]
+    return actual.join(found, same, "left").select(*[f"a.{c}" for c in (*keys, "measure", "step", "day", "actual")], "base", "forecast")
+
+
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and MAPE of the segment's rounded forecasts per type and for the total."""
     rep = absence_forecast(spark, data_dir)
