@@ -32,6 +32,8 @@ SEGMENT_WINDOWS = 64
 BLOCK_SEGMENTS = 1_000_000
 #: Bytes that one index covers.
 INDEX_BYTES = 2 << 20
+#: Segments by which an index may go beyond that.
+INDEX_STEP = 1000
 #: Anchors with more different segments are cut finer, so that no task gets all of them.
 CROWDED = 2000
 FINE_WINDOWS = 4
@@ -308,7 +310,7 @@ def earlier_matches(texts: list[bytes], min_length: int = MIN_BYTES) -> tuple[np
     """
     sizes = np.array([len(t) + 1 for t in texts])
     stops = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
+    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
     symbols[stops - 1] = 0
     ends = np.repeat(stops - 1, sizes)
     order = suffix_order(symbols, ends, int(sizes.max()))
@@ -344,7 +346,7 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(len(starts), np.int64)
         yield from _span_batches(ids[order][text], places[order][text] + starts - firsts[text], stops - starts, none, none)
 
-    for batch in batches:
+    for batch in (b.slice(k, INDEX_STEP) for b in batches for k in range(0, b.num_rows, INDEX_STEP)):
         settled = pa.Table.from_batches([batch]).filter(batch.column("bytes").is_null())
         none = np.zeros(len(settled), np.int64)
         yield from _span_batches(settled["id"].to_numpy(), settled["place"].to_numpy(), settled["windows"].to_numpy(), none, none)
