@@ -13,7 +13,8 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [forecasting.ols_rolling_backtest, diagnostics.choose_candidate_by_backtest])
+@pytest.mark.parametrize("job", [
+    forecasting.ols_rolling_backtest, diagnostics.rolling_origin_backtest, diagnostics.choose_candidate_by_backtest])
 def test_backtests_broadcast_no_series(spark, sf_small, job):
     joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan(job(spark, sf_small)))
     assert all(re.fullmatch(r"measure#\d+", on) for on in joins)  # the candidates' table alone
