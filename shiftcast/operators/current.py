@@ -3,10 +3,11 @@
 A version is ordered by (loaded_at, batch_id, raw count texts, remarks): a
 later arrival wins, and ties between different rows are broken by the raw
 texts so the result never depends on input order or on how the batches were
-grouped. Merging is ``max_by`` over that version per natural key, which is
+grouped. Merging is the greatest version per natural key, which is
 associative and idempotent, so the same function serves a one-shot load, an
-incremental merge and a streaming micro-batch. Spark's partial aggregation
-keeps even a hot contract-day to one row per partition before the shuffle.
+incremental merge and a streaming micro-batch. A version holds the raw texts of
+all counts, so only keys and versions are shuffled, once and unsorted, and the
+typed columns are worked out from the versions that stay.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.operators.clean import clean_roster
+from shiftcast.operators.clean import clean_roster, count_columns, with_totals
 
 NATURAL_KEY = ("day", "area", "shift", "role", "contract")
 TIE_BREAK_TEXTS = ("posts", "no_shows", "vacations", "early_leaves", "trainings",
@@ -37,9 +38,11 @@ def versioned_roster(raw: DataFrame) -> DataFrame:
 
 def latest(versioned: DataFrame) -> DataFrame:
     """Keep the greatest version per natural key (columns and order unchanged)."""
-    payload = F.struct(*(F.col(c) for c in versioned.columns))
-    best = versioned.groupBy(*NATURAL_KEY).agg(F.max_by(payload, F.col(VERSION)).alias("_r"))
-    return best.select("_r.*")
+    keyed = versioned.select(*NATURAL_KEY, VERSION).repartition(*NATURAL_KEY)
+    best = keyed.groupBy(*NATURAL_KEY).agg(F.max(VERSION).alias(VERSION))
+    texts = best.select(*NATURAL_KEY, VERSION, f"{VERSION}.loaded_at", f"{VERSION}.batch_id",
+                        *(F.col(f"{VERSION}.raw_{c}").alias(c) for c in TIE_BREAK_TEXTS))
+    return with_totals(texts.withColumns(count_columns())).select(*versioned.columns)
 
 
 def current_roster(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from shiftcast.operators import current
 from shiftcast.plans import diagnostics, forecasting
+from shiftcast.sources import extracts
 
 
 def plan(df) -> str:
@@ -18,3 +20,9 @@ def plan(df) -> str:
 def test_backtests_broadcast_no_series(spark, sf_small, job):
     joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan(job(spark, sf_small)))
     assert all(re.fullmatch(r"measure#\d+", on) for on in joins)  # the candidates' table alone
+
+
+def test_versions_are_shuffled_unsorted(spark, sf_small):
+    found = plan(current.current_roster(extracts.roster_extract(spark, sf_small)))
+    below = found[found.index("Exchange"):]
+    assert "Aggregate" not in below and "Sort" not in below
