@@ -55,7 +55,13 @@ def approx_daily_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def approx_distinct_contracts(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rows = current.where(F.col("day").isNotNull() & F.col("area").isNotNull())
-    return rows.groupBy("area", F.trunc("day", "month").alias("month")).agg(
+    """Rows and approximate distinct contracts per area and month.
+
+    A sketch takes more room than the contracts of most groups, so rows are brought together
+    first and no partial sketches are shuffled.
+    """
+    rows = current.where(F.col("day").isNotNull() & F.col("area").isNotNull()).select(
+        "area", F.trunc("day", "month").alias("month"), "contract").repartition("area", "month")
+    return rows.groupBy("area", "month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("contract", rsd).alias("contracts"))

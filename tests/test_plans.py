@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shiftcast.operators import current
-from shiftcast.plans import diagnostics, forecasting
+from shiftcast.plans import diagnostics, forecasting, quality
 from shiftcast.sources import extracts
 
 
@@ -26,3 +26,9 @@ def test_versions_are_shuffled_unsorted(spark, sf_small):
     found = plan(current.current_roster(extracts.roster_extract(spark, sf_small)))
     below = found[found.index("Exchange"):]
     assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_distinct_contracts_read_only_keys(spark, sf_small):
+    found = plan(quality.approx_distinct_contracts(spark, sf_small))
+    assert "remarks" not in found
+    assert "approx_count_distinct" not in found[found.index("Exchange"):]
