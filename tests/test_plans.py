@@ -7,6 +7,7 @@ import re
 import pytest
 
 from shiftcast.operators import current
+from shiftcast.operators import quality as checks
 from shiftcast.plans import diagnostics, forecasting, quality
 from shiftcast.sources import extracts
 
@@ -32,3 +33,8 @@ def test_distinct_contracts_read_only_keys(spark, sf_small):
     found = plan(quality.approx_distinct_contracts(spark, sf_small))
     assert "remarks" not in found
     assert "approx_count_distinct" not in found[found.index("Exchange"):]
+
+
+def test_repeats_are_shuffled_before_they_are_compared(spark, sf_small):
+    found = plan(checks.exact_dedup(extracts.roster_extract(spark, sf_small)))
+    assert found.count("Exchange") == 1 and "Aggregate" not in found[found.index("Exchange"):]
