@@ -9,7 +9,8 @@ import pytest
 from shiftcast.operators import current
 from shiftcast.operators import quality as checks
 from shiftcast.plans import diagnostics, forecasting, quality
-from shiftcast.sources import extracts
+from shiftcast.sources import extracts, tables
+from shiftcast.streaming import jobs
 
 
 def plan(df) -> str:
@@ -38,3 +39,12 @@ def test_distinct_contracts_read_only_keys(spark, sf_small):
 def test_repeats_are_shuffled_before_they_are_compared(spark, sf_small):
     found = plan(checks.exact_dedup(extracts.roster_extract(spark, sf_small)))
     assert found.count("Exchange") == 1 and "Aggregate" not in found[found.index("Exchange"):]
+
+
+def test_first_batch_is_written_once(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(sinks, "_replace_partitions", None)
+    raw = extracts.roster_extract(spark, sf_small)
+    source = jobs.stream_source(spark, sf_small, raw.schema, "roster_extract.parquet")
+    folder = tables.scratch_path(spark, "first-batch")
+    jobs.stream_current_roster(spark, source, f"{folder}/table", f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/table").count() == current.current_roster(raw).count()
