@@ -96,8 +96,13 @@ def end_to_end_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     built = r.run("build_series", lambda: series.build_series(
         roster, CAL.train_start, CAL.holdout_end, SERIES_MEASURES))
     specs = inputs.specs(spark, data_dir)
-    r.run("models", lambda: models.fit_windows(forecasting.windows_for(
-        series.as_arrays(built, forecasting.KEYS), specs, forecasting.KEYS), forecasting.KEYS), partition_by=["measure"])
+
+    def fits() -> DataFrame:
+        first = CAL.cutoff - dt.timedelta(days=inputs.longest_window(spark, data_dir) - 1)
+        arrays = series.as_arrays(built.where(marts.in_span("day", first, CAL.cutoff)), forecasting.KEYS)
+        return models.fit_windows(forecasting.windows_for(arrays, specs, forecasting.KEYS), forecasting.KEYS)
+
+    r.run("models", fits, partition_by=["measure"])
 
     def segment_forecast() -> DataFrame:
         seg_areas = marts.segment_area_names(areas, SEG)

@@ -8,9 +8,9 @@ import pytest
 
 from shiftcast.operators import current
 from shiftcast.operators import quality as checks
-from shiftcast.plans import diagnostics, forecasting, quality
+from shiftcast.plans import diagnostics, forecasting, quality, runs
 from shiftcast.sources import extracts, tables
-from shiftcast.streaming import jobs
+from shiftcast.streaming import jobs, sinks
 
 
 def plan(df) -> str:
@@ -48,3 +48,18 @@ def test_first_batch_is_written_once(spark, sf_small, monkeypatch):
     folder = tables.scratch_path(spark, "first-batch")
     jobs.stream_current_roster(spark, source, f"{folder}/table", f"{folder}/checkpoint")
     assert spark.read.parquet(f"{folder}/table").count() == current.current_roster(raw).count()
+
+
+def test_run_fits_on_window_days_only(spark, data_root, monkeypatch):
+    sizes = []
+    windows_for = forecasting.windows_for
+
+    def seen(arrays, specs, keys, *rest):
+        if keys:
+            sizes.append(arrays.selectExpr("max(size(values))").first()[0])
+        return windows_for(arrays, specs, keys, *rest)
+
+    monkeypatch.setattr(forecasting, "windows_for", seen)
+    monkeypatch.setattr(runs, "_content", lambda *_: "window-days")
+    runs.end_to_end_forecast_run(spark, f"{data_root}/sf0.001")
+    assert sizes == [90]
