@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shiftcast.operators import ar_kernel, simplex, ts_kernel
+from shiftcast.plans import diagnostics
 
 
 def made_up_series(n: int) -> list[np.ndarray]:
@@ -59,3 +60,11 @@ def test_many_series_share_their_steps(monkeypatch):
             b[k] for k in ("status", "p", "d", "q", "constant", "models_tried")]
         if a["forecast"]:
             assert a["forecast"] == pytest.approx(b["forecast"], abs=1e-6)
+
+
+def test_windows_of_a_study_are_spread(spark, monkeypatch):
+    rows = [(f"area {k}", "day", "guard", "no_shows", [float(k)] * 3) for k in range(60)]
+    few = spark.createDataFrame(rows, "area string, shift string, role string, measure string, history array<double>").coalesce(1)
+    monkeypatch.setattr(diagnostics.forecasting, "keyed_windows", lambda *_: few)
+    found = diagnostics.study_windows(spark, "")
+    assert len(found.inputFiles()) > 4 and found.count() == 60
