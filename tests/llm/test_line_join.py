@@ -62,5 +62,19 @@ def test_repeated_rows_and_null_ids(spark):
         (0, 0), (1, 0), (1, 0), (2, 1)]
 
 
+def test_white_space_and_case(spark):
+    docs = spark.createDataFrame([(1, "one two  three\tfour five"), (2, " ONE\x0btwo\fthree four\r \t five\r")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_join.repeated_lines(docs).collect()} == {1: [], 2: [0]}
+
+
+def test_only_words_with_fitting_lines_are_compared_further(spark):
+    # Word 1 has one line, word 2 an earlier and a later one, word 3 also one that is much longer, word 4 three alike.
+    rows = [(1, 0, 5, 0, 0, 1), (1, 0, 5, 0, 1, 2), (2, 0, 5, 0, 1, 2), (1, 0, 5, 0, 2, 3), (2, 0, 20, 0, 2, 3), (3, 0, 90, 0, 2, 3),
+            (1, 0, 50, 0, 0, 4), (2, 0, 50, 0, 0, 4), (3, 0, 51, 0, 0, 4)]
+    postings = spark.createDataFrame(rows, "id long, line int, n int, bits long, place int, word int")
+    found = line_join._with_earliest(postings).select("word", "id", "of_id", "more").collect()
+    assert sorted(tuple(r) for r in found) == [(4, 2, 1, True), (4, 3, 1, True)]
+
+
 def test_empty_table(spark):
     assert line_join.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
