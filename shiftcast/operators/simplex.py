@@ -70,9 +70,12 @@ class Simplexes:
         values = np.take_along_axis(values, order, axis=1)
         points = s["points"][rows[:, None], order]
         each, corner = np.arange(len(rows)), np.arange(corners)
-        spread = np.where((corner <= last[:, None])[:, :, None], np.abs(points - points[:, :1]), 0.0).max(axis=(1, 2))
         with np.errstate(invalid="ignore"):
-            on = ~((spread < self.xtol) & (np.abs(values[each, last] - values[:, 0]) < s["ftol"][rows]))
+            on = ~(np.abs(values[each, last] - values[:, 0]) < s["ftol"][rows])
+        level = np.flatnonzero(~on)
+        if len(level):
+            apart = np.abs(points[level] - points[level, :1]).max(axis=2)
+            on[level] = ~(np.where(corner <= last[level, None], apart, 0.0).max(axis=1) < self.xtol)
         if not on.all():
             stopped = ~on
             s["values"][rows[stopped], :corners], s["points"][rows[stopped], :corners] = values[stopped], points[stopped]

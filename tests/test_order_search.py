@@ -68,3 +68,38 @@ def test_windows_of_a_study_are_spread(spark, monkeypatch):
     monkeypatch.setattr(diagnostics.forecasting, "keyed_windows", lambda *_: few)
     found = diagnostics.study_windows(spark, "")
     assert len(found.inputFiles()) > 4 and found.count() == 60
+
+
+def test_moves_of_a_search_are_fitted_together():
+    """An invented series whose values follow the one before."""
+    noise = np.random.default_rng(6).normal(size=91)
+    x = noise[1:] + 0.5 * noise[:-1]
+    for t in range(1, 90):
+        x[t] += 0.6 * x[t - 1]
+    search = ts_kernel._order_search(x, 7, 5, 5)
+    asked, rounds = next(search), []
+    try:
+        while True:
+            asked = search.send([ts_kernel.fit_arma_css(*request) for request in asked])
+            rounds.append(len(asked))
+    except StopIteration as end:
+        assert end.value["status"] == "ok" and max(rounds) > 3
+
+
+def test_errors_of_unlike_series_at_once():
+    """Made-up series of three lengths and all orders, each scored as it would be alone."""
+    rng = np.random.default_rng(8)
+    n, longest, most = 60, 50, 3
+    size, p, q = rng.choice([30, 41, 50], n), rng.integers(0, 4, n), rng.integers(0, 4, n)
+    values, points = np.zeros((n, longest)), np.zeros((n, 1 + 2 * most))
+    for k in range(n):
+        values[k, longest - size[k]:] = rng.normal(size=size[k])
+        points[k, 0] = rng.normal()
+        points[k, 1:1 + p[k]], points[k, 1 + most:1 + most + q[k]] = rng.uniform(-0.3, 0.3, p[k]), rng.uniform(-0.3, 0.3, q[k])
+    points[7, 1:4], p[7] = [1.5, 0.0, 0.0], 3
+    state = {"w": values, "size": size, "p": p, "q": q, "skip": np.full(n, 4), "scale": np.full(n, 2.0)}
+    found = ts_kernel._mean_squares(state, np.arange(n), points)
+    for k in range(n):
+        ss, m = ts_kernel._css(values[k, longest - size[k]:], 2.0 * points[k, 0], points[k, 1:1 + p[k]],
+                               points[k, 1 + most:1 + most + q[k]], 4)
+        assert found[k] == (np.inf if k == 7 else pytest.approx(ss / m, rel=1e-12))
